@@ -9,11 +9,19 @@ write tables do so under the session's shared work folder (see
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from gridlens.operators import events as ev
 from gridlens.operators import features as ft
+from gridlens.operators import holidays as hol
+from gridlens.operators import quality as q
 from gridlens.operators import reports as rp
+from gridlens.plans import holiday_load, ingest, maintenance, report_suite, views
+from gridlens.plans.store import TableStore
+from gridlens.session import new_run_dir
 from gridlens.settings import DEFAULT_SETTINGS
+from gridlens.sources import chunks, holiday_file, payloads, period
+from gridlens.sources.catalog import active_series
 from gridlens.sources.tables import Tables
 
 
@@ -170,3 +178,154 @@ def approx_residual_load_deciles_job(spark: SparkSession, tables_dir: str) -> Da
 
 def negative_price_zone_ranking_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rp.negative_price_zone_ranking(_system(spark, tables_dir), _events(spark, tables_dir))
+
+
+# Quality -------------------------------------------------------------------
+
+def measurement_quality_issues_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return q.measurement_quality_issues(Tables(spark, tables_dir).measurements)
+
+
+def missing_hourly_measurements_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return q.missing_hourly_measurements(Tables(spark, tables_dir).measurements)
+
+
+def data_quality_report_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return q.data_quality_report(t.measurements, t.raw_imports)
+
+
+def check_constraints_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return q.check_constraints(t.raw_imports, t.measurements, t.holidays)
+
+
+# Sources -------------------------------------------------------------------
+
+# Period used by the period jobs: it starts at an ambiguous autumn wall time
+# and ends at a nonexistent spring one, both read as Berlin local time.
+PERIOD_START = "2025-10-26 02:30"
+PERIOD_END = "2026-03-29 02:30"
+
+
+def active_series_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return active_series(Tables(spark, tables_dir).series_catalog)
+
+
+def chunk_index_entries_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return chunks.chunk_index_entries(Tables(spark, tables_dir).chunk_index)
+
+
+def select_chunks_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    entries = chunks.chunk_index_entries(Tables(spark, tables_dir).chunk_index)
+    return chunks.select_chunks(entries, PERIOD_START, PERIOD_END)
+
+
+def latest_chunk_payloads_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return chunks.latest_chunk_payloads(Tables(spark, tables_dir).chunk_payloads)
+
+
+def raw_import_records_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return chunks.raw_import_records(chunks.latest_chunk_payloads(t.chunk_payloads), t.series_catalog)
+
+
+def extract_measurements_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Measurement rows of every fetched payload; payloads without a series are reported."""
+    t = Tables(spark, tables_dir)
+    store = TableStore(spark, new_run_dir(spark, "extract_measurements"))
+    store.append("payload_quarantine", payloads.payloads_without_series(t.chunk_payloads))
+    return payloads.extract_measurements(t.chunk_payloads, t.series_catalog)
+
+
+def validate_payloads_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return payloads.validate_payloads(Tables(spark, tables_dir).chunk_payloads)
+
+
+def filter_period_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return period.filter_period(Tables(spark, tables_dir).measurements, PERIOD_START, PERIOD_END)
+
+
+def load_holidays_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return holiday_file.load_holidays(Tables(spark, tables_dir).holiday_csv)
+
+
+def validate_holidays_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return holiday_file.validate_holidays(Tables(spark, tables_dir).holiday_csv)
+
+
+def generate_holidays_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return hol.generate_holidays(Tables(spark, tables_dir).holiday_rules)
+
+
+# Loads and maintenance -----------------------------------------------------
+
+def _store(spark: SparkSession, tables_dir: str, purpose: str, *names: str) -> TableStore:
+    t = Tables(spark, tables_dir)
+    return TableStore(spark, new_run_dir(spark, purpose), {n: getattr(t, n) for n in names})
+
+
+def insert_raw_imports_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    store = _store(spark, tables_dir, "insert_raw_imports", "raw_imports")
+    records = chunks.raw_import_records(chunks.latest_chunk_payloads(t.chunk_payloads), t.series_catalog)
+    return ingest.insert_raw_imports(store, records)
+
+
+def insert_measurements_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    store = _store(spark, tables_dir, "insert_measurements", "measurements")
+    return ingest.insert_measurements(store, payloads.explode_payloads(t.chunk_payloads, t.series_catalog))
+
+
+def ingest_series_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    store = _store(spark, tables_dir, "ingest_series", "raw_imports", "measurements")
+    return ingest.ingest_series(store, t.series_catalog, t.chunk_index, t.chunk_payloads)
+
+
+def resume_ingest_after_stop_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    store = _store(spark, tables_dir, "resume_ingest", "raw_imports", "measurements")
+    return ingest.resume_ingest(store, t.series_catalog, t.chunk_index, t.chunk_payloads)
+
+
+def upsert_holidays_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    store = _store(spark, tables_dir, "upsert_holidays", "holidays")
+    typed = holiday_file.load_holidays(holiday_load.with_file_order(t.holiday_csv), keep=("file_order",))
+    return holiday_load.upsert_holidays(store, typed)[0]
+
+
+def ingest_holidays_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    store = _store(spark, tables_dir, "ingest_holidays", "holidays")
+    return holiday_load.ingest_holidays(store, t.holiday_csv)[0]
+
+
+def build_holiday_calendar_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    path = new_run_dir(spark, "holiday_calendar") + "/holidays_csv"
+    return holiday_load.build_holiday_calendar(spark, Tables(spark, tables_dir).holiday_rules, path)
+
+
+# Deleting chunks that start before this local time (and their measurements).
+DELETE_CUTOFF = "2025-10-27 00:00"
+
+
+def delete_raw_imports_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    store = _store(spark, tables_dir, "delete_raw_imports", "raw_imports", "measurements")
+    out = maintenance.delete_raw_imports(store, DELETE_CUTOFF)
+    return out.select(F.col("id").cast("long").alias("id"), *[c for c in out.columns if c != "id"])
+
+
+def publish_analysis_views_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    views.publish_analysis_views(
+        spark, {"raw_imports": t.raw_imports, "measurements": t.measurements, "holidays": t.holidays})
+    return views.view_row_counts(spark)
+
+
+def negative_price_report_suite_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return report_suite.run_report_suite(spark, t.measurements, t.holidays,
+                                         new_run_dir(spark, "report_suite"))

@@ -56,3 +56,18 @@ def work_root(spark: SparkSession) -> str:
 def new_run_dir(spark: SparkSession, purpose: str) -> str:
     """A fresh folder under the work root for one run of one job."""
     return f"{work_root(spark)}/{purpose}/run-{uuid.uuid4().hex[:12]}"
+
+
+def ensure_checkpoint_dir(spark: SparkSession) -> str:
+    """Make reliable checkpoints possible and return their folder.
+
+    Uses the folder the session names in ``spark.checkpoint.dir``; only when
+    none is set does it set one under the shared work root.
+    """
+    sc = spark.sparkContext
+    current = sc._jsc.sc().getCheckpointDir()
+    if current.isDefined():
+        return current.get()
+    folder = spark.conf.get("spark.checkpoint.dir", None) or f"{work_root(spark)}/checkpoints"
+    sc.setCheckpointDir(folder)
+    return folder
