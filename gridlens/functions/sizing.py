@@ -5,16 +5,25 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest number of rows a dimension may have to be shipped to every task.
-DEFAULT_BROADCAST_ROW_LIMIT = 200_000
+# Largest estimated size of a side that is shipped whole to every task.
+DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
 
 
-def broadcast_if_small(df: DataFrame, row_limit: int = DEFAULT_BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Mark ``df`` for broadcast when it holds at most ``row_limit`` rows.
+def estimated_bytes(df: DataFrame) -> int:
+    """Catalyst's size estimate of ``df``'s optimised plan, without running a job.
 
-    The count is one cheap action over a dimension table.  Above the limit
-    the frame is returned unmarked and Spark falls back to a shuffled join
-    (AQE may still broadcast from runtime statistics).
+    For file sources the estimate starts from the files' size scaled to the
+    selected columns, and aggregates do not shrink it, so for a dimension
+    derived from a table it is an upper bound.
     """
-    limited = df.limit(row_limit + 1).count()
-    return F.broadcast(df) if limited <= row_limit else df
+    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
+def broadcast_if_small(df: DataFrame, max_bytes: int = DEFAULT_BROADCAST_BYTES) -> DataFrame:
+    """Mark ``df`` for broadcast when its estimated size is at most ``max_bytes``.
+
+    Above the limit the frame is returned unmarked and Spark plans a
+    shuffled join; AQE can still broadcast it if its real size turns out to
+    be small.
+    """
+    return F.broadcast(df) if estimated_bytes(df) <= max_bytes else df

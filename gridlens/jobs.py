@@ -329,3 +329,27 @@ def negative_price_report_suite_job(spark: SparkSession, tables_dir: str) -> Dat
     t = Tables(spark, tables_dir)
     return report_suite.run_report_suite(spark, t.measurements, t.holidays,
                                          new_run_dir(spark, "report_suite"))
+
+
+# Streaming -----------------------------------------------------------------
+
+def live_negative_price_events_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Run live event detection over the stored measurements read as a stream.
+
+    The closed events are appended to a Parquet sink in a run folder, which
+    is read back once the stream has processed everything available.
+    """
+    from gridlens.sources.tables import table_path
+    from gridlens.streaming import read_parquet_stream
+    from gridlens.streaming.live_events import live_negative_price_events
+
+    run = new_run_dir(spark, "live_negative_price_events")
+    schema = Tables(spark, tables_dir).measurements.schema
+    stream = read_parquet_stream(spark, table_path(tables_dir, "measurements"), schema)
+    query = (
+        live_negative_price_events(stream).writeStream.format("parquet").outputMode("append")
+        .option("path", f"{run}/events").option("checkpointLocation", f"{run}/checkpoint")
+        .trigger(availableNow=True).start()
+    )
+    query.awaitTermination()
+    return spark.read.parquet(f"{run}/events")
