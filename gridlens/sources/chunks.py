@@ -73,11 +73,23 @@ def select_chunks(entries: DataFrame, start: datetime | str, end: datetime | str
     return entries.withColumn("_next", nxt).filter(keep).select(*CHUNK_KEY)
 
 
+def url_matches_chunk() -> F.Column:
+    """True when a fetch row's URL is the payload URL of its own chunk, whatever the base."""
+    expected = F.format_string("/%s/%s/%s_%s_%s_%d.json", "source_series_id", "region", "source_series_id",
+                               "region", "resolution", "chunk_timestamp_ms")
+    return F.col("source_url").endswith(expected)
+
+
 def latest_chunk_payloads(chunk_payloads: DataFrame) -> DataFrame:
-    """The most recent fetch of every chunk; ties on time take the greatest payload."""
+    """The most recent fetch of every chunk; ties on time take the greatest payload.
+
+    Rows whose URL is not the payload URL of their own chunk are mislabelled
+    fetches and are never picked.
+    """
     order = Window.partitionBy(*CHUNK_KEY).orderBy(F.col("fetched_at").desc(), F.col("payload").desc())
     return (
-        chunk_payloads.withColumn("_rank", F.row_number().over(order))
+        chunk_payloads.filter(url_matches_chunk())
+        .withColumn("_rank", F.row_number().over(order))
         .filter(F.col("_rank") == 1)
         .select(*CHUNK_KEY, "fetched_at", "source_url", "payload")
     )
