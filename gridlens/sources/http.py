@@ -3,9 +3,10 @@
 Downloads run in executor Python workers through ``mapInPandas``: the
 manifest of URLs is a DataFrame, repartitioned so that at most
 ``max_parallel_fetches`` tasks talk to the service at once.  Each request
-has a timeout; a failed request is recorded with its status, and the load
-refuses to continue when any failed, as a partial index or chunk must not
-be mistaken for a complete one.
+has a timeout; a failed request is recorded with its status and error.  By
+default the load then refuses to continue, as a partial index or chunk set
+must not be mistaken for a complete one; with ``on_error="record"`` the
+failures are landed next to the successes for a later retry.
 """
 
 from __future__ import annotations
@@ -73,13 +74,16 @@ def _require_success(fetched: DataFrame, what: str) -> None:
 def fetch_payloads_http(spark: SparkSession, catalog: DataFrame, base_url: str, land_dir: str,
                         start: datetime | str | None = None, end: datetime | str | None = None,
                         timeout: float = DEFAULT_TIMEOUT_SECONDS, max_parallel_fetches: int = 8,
-                        settings: MarketSettings = DEFAULT_SETTINGS) -> DataFrame:
+                        on_error: str = "fail", settings: MarketSettings = DEFAULT_SETTINGS) -> DataFrame:
     """Fetch the index of every active series, then every selected chunk, and land both.
 
     Index rows land in ``<land_dir>/chunk_index`` and payloads in
     ``<land_dir>/chunk_payloads``, in the layout of the stored fetch tables.
-    Returns the landed payload rows.
+    Returns the landed payload rows, with ``fetch_error`` set on failed ones
+    when ``on_error`` is ``"record"``.
     """
+    if on_error not in ("fail", "record"):
+        raise ValueError("on_error must be 'fail' or 'record'")
     base = base_url.rstrip("/")
     series = active_series(catalog).select(*SERIES_KEY).distinct()
     index_manifest = series.withColumn("source_url", F.format_string(
@@ -88,8 +92,9 @@ def fetch_payloads_http(spark: SparkSession, catalog: DataFrame, base_url: str,
     index.select(*SERIES_KEY, "fetched_at", F.col("body").alias("index_json"), "http_status", "fetch_error") \
         .write.parquet(f"{land_dir}/chunk_index")
     landed_index = spark.read.parquet(f"{land_dir}/chunk_index")
-    _require_success(landed_index, "index fetch")
-    entries = chunk_index_entries(landed_index.drop("http_status", "fetch_error"))
+    if on_error == "fail":
+        _require_success(landed_index, "index fetch")
+    entries = chunk_index_entries(landed_index.filter(F.col("fetch_error").isNull()).drop("http_status", "fetch_error"))
     selected = select_chunks(entries, start, end, settings) if start is not None else entries.select(*CHUNK_KEY)
     payload_manifest = selected.withColumn("source_url", F.format_string(
         f"{base}/%s/%s/%s_%s_%s_%d.json", "source_series_id", "region", "source_series_id", "region",
@@ -98,5 +103,6 @@ def fetch_payloads_http(spark: SparkSession, catalog: DataFrame, base_url: str,
     payloads.select("source_url", *CHUNK_KEY, "fetched_at", "http_status", F.col("body").alias("payload"),
                     "fetch_error").write.parquet(f"{land_dir}/chunk_payloads")
     landed = spark.read.parquet(f"{land_dir}/chunk_payloads")
-    _require_success(landed, "payload fetch")
-    return landed.drop("fetch_error")
+    if on_error == "fail":
+        _require_success(landed, "payload fetch")
+    return landed
