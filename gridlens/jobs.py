@@ -90,7 +90,8 @@ def assign_event_ids_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def negative_price_event_hours_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _event_hours(spark, tables_dir)
+    return _event_hours(spark, tables_dir).select(
+        *ev.ZONE, "observation_timestamp", "event_id", "event_hour_index", "day_ahead_price")
 
 
 def negative_price_events_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -305,7 +306,8 @@ def ingest_holidays_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def build_holiday_calendar_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     path = new_run_dir(spark, "holiday_calendar") + "/holidays_csv"
-    return holiday_load.build_holiday_calendar(spark, Tables(spark, tables_dir).holiday_rules, path)
+    calendar = holiday_load.build_holiday_calendar(spark, Tables(spark, tables_dir).holiday_rules, path)
+    return calendar.orderBy("holiday_date", "region", "holiday_name")
 
 
 # Deleting chunks that start before this local time (and their measurements).

@@ -1,4 +1,4 @@
--- uses: negative_price_event_hours
+-- uses: negative_price_event_feature_hours
 SELECT region, resolution, CAST(event_id AS BIGINT) AS event_id,
   min(observation_timestamp) AS event_start_utc,
   max(observation_timestamp) AS event_last_hour_utc,
@@ -49,5 +49,5 @@ SELECT region, resolution, CAST(event_id AS BIGINT) AS event_id,
   CAST(avg(forecast_error_residual_load) AS DOUBLE) AS avg_forecast_error_residual_load,
   CAST(avg(abs_forecast_error_residual_load) AS DOUBLE) AS mae_forecast_error_residual_load,
   CAST(max(abs_forecast_error_residual_load) AS DECIMAL(38,6)) AS max_abs_forecast_error_residual_load
-FROM negative_price_event_hours
+FROM negative_price_event_feature_hours
 GROUP BY region, resolution, event_id
