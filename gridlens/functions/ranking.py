@@ -14,6 +14,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from gridlens.session import ensure_checkpoint_dir
+
 
 def exact_rank(df: DataFrame, group_cols: Sequence[str], order_cols: Sequence[str],
                rank_col: str = "row_rank", size_col: str = "group_size") -> DataFrame:
@@ -22,12 +24,14 @@ def exact_rank(df: DataFrame, group_cols: Sequence[str], order_cols: Sequence[st
     ``order_cols`` must make the order total within a group, so that the
     sort, and with it every rank, is the same on every attempt.
     """
+    ensure_checkpoint_dir(df.sparkSession)
     keys = [*group_cols, *order_cols]
     tagged = (
         df.repartitionByRange(*keys)
         .sortWithinPartitions(*keys)
         .withColumn("_task", F.spark_partition_id())
         .withColumn("_row_id", F.monotonically_increasing_id())
+        .checkpoint(eager=True)
     )
     per_task = tagged.groupBy("_task", *group_cols).agg(
         F.count(F.lit(1)).alias("_task_rows"), F.min("_row_id").alias("_first_row_id")

@@ -125,8 +125,7 @@ def negative_hours_by_month_hour_job(spark: SparkSession, tables_dir: str) -> Da
 
 
 def month_hour_matrix_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    system = _system(spark, tables_dir)
-    return rp.month_hour_matrix(system, ft.negative_price_hours(system))
+    return rp.month_hour_matrix(_system(spark, tables_dir))
 
 
 def negative_share_by_calendar_type_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -150,7 +149,7 @@ def wind_solar_share_by_year_job(spark: SparkSession, tables_dir: str) -> DataFr
 
 
 def hours_and_events_by_year_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return rp.hours_and_events_by_year(_negative(spark, tables_dir), _events(spark, tables_dir))
+    return rp.hours_and_events_by_year(_event_hours(spark, tables_dir))
 
 
 def event_duration_distribution_job(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -5,6 +5,11 @@ zone would run each zone, however large, in one task, so the scan is split
 into fixed time buckets: rows are windowed per (zone, bucket), and a small
 table with one row per bucket carries the run count and the open run's
 start from one bucket to the next.
+
+The windowed rows feed both that bucket table and the final join, so they
+are written once as a reliable checkpoint; otherwise Spark would compute the
+whole upstream plan (scan and pivot) twice.  Negative hours are a small
+share of all hours, so the checkpoint is cheap next to a second scan.
 """
 
 from __future__ import annotations
@@ -15,6 +20,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridlens.operators.features import STORED_VALUE, EXACT
+from gridlens.session import ensure_checkpoint_dir
 from gridlens.settings import DEFAULT_SETTINGS, MarketSettings
 
 ZONE = ["region", "resolution"]
@@ -33,7 +39,8 @@ def _season(month):
 
 def number_runs(rows: DataFrame, zone_cols: Sequence[str] = ZONE,
                 ts_col: str = "observation_timestamp", step_seconds: int = HOUR_SECONDS,
-                bucket_days: int = DEFAULT_SETTINGS.time_bucket_days) -> DataFrame:
+                bucket_days: int = DEFAULT_SETTINGS.time_bucket_days,
+                checkpoint: bool = True) -> DataFrame:
     """Add ``event_id`` and ``event_hour_index`` to rows that are all in runs.
 
     A row starts a run unless the previous row of its zone is exactly one
@@ -57,6 +64,9 @@ def number_runs(rows: DataFrame, zone_cols: Sequence[str] = ZONE,
         .withColumn("_starts_so_far", F.sum(F.col("_starts_here").cast("long")).over(so_far))
         .withColumn("_last_start", F.max(F.when(F.col("_starts_here"), F.col("_us"))).over(so_far))
     )
+    if checkpoint:
+        ensure_checkpoint_dir(rows.sparkSession)
+        scanned = scanned.checkpoint(eager=True)
     buckets = scanned.groupBy(*zone, "_bucket").agg(
         F.min("_us").alias("_first"),
         F.max("_us").alias("_last"),

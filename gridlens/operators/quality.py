@@ -8,7 +8,7 @@ up per series together with duplicate keys and orphans, and
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridlens.settings import DEFAULT_SETTINGS, MarketSettings
@@ -48,19 +48,23 @@ def missing_hourly_measurements(measurements: DataFrame, week_hours: int = 168,
                                 settings: MarketSettings = DEFAULT_SETTINGS) -> DataFrame:
     """Every expected series-hour without a stored row, between each region's hourly bounds.
 
-    The hour grid is generated in two steps, weeks then hours, with a
-    repartition in between, so no single row expands to the whole range.
+    One aggregation gives every series' first and last hour; a window over
+    that small table widens them to the region's bounds (nuclear rows count
+    for the bounds but are not expected).  The hour grid is generated in two
+    steps, weeks then hours, with a repartition in between, so no single row
+    expands to the whole range.
     A row with a null value counts as present, and the match ignores the
     series name.
     """
     hourly = measurements.filter(F.col("resolution") == settings.hourly_resolution)
-    bounds = hourly.groupBy("region").agg(
-        F.min("observation_timestamp").alias("_lo"), F.max("observation_timestamp").alias("_hi"))
+    series_cols = ["source_system", "source_series_id", "series_name", "region", "resolution"]
+    region = Window.partitionBy("region")
     expected = (
-        hourly.filter(F.col("series_name") != SKIPPED_SERIES)
-        .select("source_system", "source_series_id", "series_name", "region", "resolution")
-        .distinct()
-        .join(bounds, on="region")
+        hourly.groupBy(*series_cols)
+        .agg(F.min("observation_timestamp").alias("_lo"), F.max("observation_timestamp").alias("_hi"))
+        .withColumn("_lo", F.min("_lo").over(region))
+        .withColumn("_hi", F.max("_hi").over(region))
+        .filter(F.col("series_name") != SKIPPED_SERIES)
         .withColumn("_lo_us", F.unix_micros("_lo"))
         .withColumn("_n", ((F.unix_micros("_hi") - F.col("_lo_us")) / HOUR_MICROS).cast("long"))
     )

@@ -43,23 +43,24 @@ def negative_hours_by_month_hour(negative_hours: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("negative_price_hours"))
 
 
-def month_hour_matrix(system: DataFrame, negative_hours: DataFrame) -> DataFrame:
+def month_hour_matrix(system: DataFrame) -> DataFrame:
     """A zero-filled 12 x 24 matrix of negative-price hour counts per region.
 
-    The month grid is generated per region with ``explode(sequence(1, 12))``
-    and the hour columns are conditional counts, so no pivot pass and no
-    cross join is needed.
+    One aggregation over the hourly rows counts negative hours per region,
+    month and local hour (every region with hours appears).  The months of a
+    region are then gathered into a map of at most twelve entries and read
+    back for months 1 to 12, so no second pass and no join is needed.
     """
-    hours = [
-        F.count_if(F.col("local_hour") == h).alias(f"hour_{h}") for h in range(24)
-    ]
-    counts = negative_hours.groupBy("region", "month").agg(*hours)
-    grid = system.select("region").distinct().select(
-        "region", F.explode(F.sequence(F.lit(1), F.lit(12))).alias("month"))
-    filled = grid.join(counts, on=["region", "month"], how="left")
+    negative = _price() < 0
+    counts = system.groupBy("region", "month").agg(
+        *[F.count_if(negative & (F.col("local_hour") == h)).alias(f"hour_{h}") for h in range(24)])
+    by_region = counts.groupBy("region").agg(F.map_from_entries(F.collect_list(F.struct(
+        "month", F.array(*[F.col(f"hour_{h}") for h in range(24)])))).alias("_months"))
+    filled = by_region.select("region", F.explode(F.sequence(F.lit(1), F.lit(12))).alias("month"), "_months")
+    row = F.element_at(F.col("_months"), F.col("month"))
     return filled.select(
         "region", F.col("month").cast("int"),
-        *[F.coalesce(F.col(f"hour_{h}"), F.lit(0)).cast("long").alias(f"hour_{h}") for h in range(24)],
+        *[F.coalesce(row[h], F.lit(0)).cast("long").alias(f"hour_{h}") for h in range(24)],
     )
 
 
@@ -115,7 +116,7 @@ def residual_load_box_stats(grouped: DataFrame) -> DataFrame:
         (F.col("q1") - 1.5 * F.col("iqr")).alias("_low_fence"),
         (F.col("q3") + 1.5 * F.col("iqr")).alias("_high_fence"),
     )
-    values = grouped.withColumn("_x", x).join(broadcast_if_small(fences), on=group)
+    values = ranked.select(*group, "_x").join(broadcast_if_small(fences), on=group)
     whiskers = values.groupBy(*group).agg(
         F.min(F.when(F.col("_x") >= F.col("_low_fence"), F.col("_x"))).alias("lower_whisker"),
         F.max(F.when(F.col("_x") <= F.col("_high_fence"), F.col("_x"))).alias("upper_whisker"),
@@ -157,15 +158,16 @@ def wind_solar_share_by_year(negative_hours: DataFrame) -> DataFrame:
     return wide.unpivot(["region", "year"], ["Solar share", "Wind share"], "generation_type", "share")
 
 
-def hours_and_events_by_year(negative_hours: DataFrame, events: DataFrame) -> DataFrame:
-    """Negative hours by their own year beside events by start year, zero-filled, long form."""
-    hours = negative_hours.groupBy("region", "year").agg(F.count(F.lit(1)).alias("hours"))
-    starts = events.groupBy("region", F.col("start_year").alias("year")).agg(
-        F.count(F.lit(1)).alias("events"))
-    wide = hours.join(starts, on=["region", "year"], how="full").select(
-        "region", "year",
-        F.coalesce("hours", F.lit(0)).cast("long").alias("Negative price hours"),
-        F.coalesce("events", F.lit(0)).cast("long").alias("Negative price events"),
+def hours_and_events_by_year(event_hours: DataFrame) -> DataFrame:
+    """Negative hours by their own year beside events by start year, zero-filled, long form.
+
+    Both counts come from one aggregation over the numbered negative hours:
+    an event is counted in the year of its first hour (``event_hour_index``
+    1), while every hour counts in its own year.
+    """
+    wide = event_hours.groupBy("region", "year").agg(
+        F.count(F.lit(1)).cast("long").alias("Negative price hours"),
+        F.count_if(F.col("event_hour_index") == 1).cast("long").alias("Negative price events"),
     )
     return wide.unpivot(["region", "year"], ["Negative price hours", "Negative price events"],
                         "metric", "count")

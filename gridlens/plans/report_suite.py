@@ -16,20 +16,20 @@ from gridlens.operators import reports as rp
 from gridlens.settings import DEFAULT_SETTINGS, MarketSettings
 
 
-def report_frames(system: DataFrame, events: DataFrame,
+def report_frames(system: DataFrame, event_hours: DataFrame, events: DataFrame,
                   settings: MarketSettings = DEFAULT_SETTINGS) -> dict[str, DataFrame]:
     negative = ft.negative_price_hours(system, settings)
     grouped = rp.residual_load_by_price_group(system)
     return {
         "negative_hours_per_year": rp.negative_hours_per_year(system),
         "negative_hours_by_month_hour": rp.negative_hours_by_month_hour(negative),
-        "month_hour_matrix": rp.month_hour_matrix(system, negative),
+        "month_hour_matrix": rp.month_hour_matrix(system),
         "negative_share_by_calendar_type": rp.negative_share_by_calendar_type(system),
         "residual_load_by_price_group": grouped,
         "residual_load_box_stats": rp.residual_load_box_stats(grouped),
         "negative_share_by_residual_load_decile": rp.negative_share_by_residual_load_decile(system, settings),
         "wind_solar_share_by_year": rp.wind_solar_share_by_year(negative),
-        "hours_and_events_by_year": rp.hours_and_events_by_year(negative, events),
+        "hours_and_events_by_year": rp.hours_and_events_by_year(event_hours),
         "event_duration_distribution": rp.event_duration_distribution(events),
         "yearly_event_duration": rp.yearly_event_duration(events),
         "duration_vs_price_integral": rp.duration_vs_price_integral(events),
@@ -40,14 +40,16 @@ def report_frames(system: DataFrame, events: DataFrame,
 def run_report_suite(spark: SparkSession, measurements: DataFrame, holidays: DataFrame, out_dir: str,
                      settings: MarketSettings = DEFAULT_SETTINGS) -> DataFrame:
     """Write the shared inputs and every report under ``out_dir``; returns rows per report."""
-    system_path, events_path = f"{out_dir}/_shared/hourly_system_features", f"{out_dir}/_shared/events"
-    ft.hourly_system_features(measurements, holidays, settings).write.parquet(system_path)
-    system = spark.read.parquet(system_path)
-    hours = ev.negative_price_event_hours(ft.negative_price_hours(system, settings), settings)
-    ev.negative_price_events(hours).write.parquet(events_path)
-    events = spark.read.parquet(events_path)
+    shared = f"{out_dir}/_shared"
+    ft.hourly_system_features(measurements, holidays, settings).write.parquet(f"{shared}/hourly_system_features")
+    system = spark.read.parquet(f"{shared}/hourly_system_features")
+    ev.negative_price_event_hours(ft.negative_price_hours(system, settings), settings).write.parquet(
+        f"{shared}/event_hours")
+    hours = spark.read.parquet(f"{shared}/event_hours")
+    ev.negative_price_events(hours).write.parquet(f"{shared}/events")
+    events = spark.read.parquet(f"{shared}/events")
     summary = None
-    for name, df in report_frames(system, events, settings).items():
+    for name, df in report_frames(system, hours, events, settings).items():
         path = f"{out_dir}/{name}"
         df.write.parquet(path)
         written = spark.read.parquet(path).agg(F.count(F.lit(1)).alias("row_count")).select(

@@ -134,8 +134,8 @@ def test_new_year_event_counts(spark):
     summary = ev.yearly_negative_price_event_summary(e).collect()
     assert [(r.year, r.negative_price_hours, r.number_of_negative_price_events) for r in summary] == [(2022, 2, 1)]
     neg = ft.negative_price_hours(system(spark, m))
-    long = {(r.year, r.metric): r["count"] for r in rp.hours_and_events_by_year(neg, ev.negative_price_events(
-        ev.negative_price_event_hours(neg))).collect()}
+    long = {(r.year, r.metric): r["count"] for r in rp.hours_and_events_by_year(
+        ev.negative_price_event_hours(neg)).collect()}
     assert long == {(2022, "Negative price hours"): 1, (2022, "Negative price events"): 1,
                     (2023, "Negative price hours"): 1, (2023, "Negative price events"): 0}
 
