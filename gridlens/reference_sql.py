@@ -18,8 +18,8 @@ _SQL_DIRS = [
 ]
 
 
-def _path(name: str) -> Path:
-    for d in _SQL_DIRS:
+def _path(name: str, extra_dirs: tuple[Path, ...] = ()) -> Path:
+    for d in (*extra_dirs, *_SQL_DIRS):
         p = d / f"{name}.sql"
         if p.exists():
             return p
@@ -31,8 +31,8 @@ def available() -> list[str]:
     return sorted(p.stem for d in _SQL_DIRS if d.exists() for p in d.glob("*.sql"))
 
 
-def _parse(name: str) -> tuple[list[str], str]:
-    text = _path(name).read_text()
+def _parse(name: str, extra_dirs: tuple[Path, ...] = ()) -> tuple[list[str], str]:
+    text = _path(name, extra_dirs).read_text()
     uses: list[str] = []
     body = []
     for line in text.splitlines():
@@ -43,21 +43,24 @@ def _parse(name: str) -> tuple[list[str], str]:
     return uses, "\n".join(body).strip()
 
 
-def reference_sql(name: str) -> str:
-    """The self-contained reference statement of query ``name``."""
+def reference_sql(name: str, extra_dirs: tuple[Path, ...] = ()) -> str:
+    """The self-contained reference statement of query ``name``.
+
+    ``extra_dirs`` are searched first, for statements kept outside the package.
+    """
     order: list[str] = []
 
     def visit(n: str) -> None:
-        for dep in _parse(n)[0]:
+        for dep in _parse(n, extra_dirs)[0]:
             if dep not in order:
                 visit(dep)
                 order.append(dep)
 
     visit(name)
-    _, body = _parse(name)
+    _, body = _parse(name, extra_dirs)
     if not order:
         return body
-    ctes = ",\n".join(f"{dep} AS (\n{_parse(dep)[1]}\n)" for dep in order)
+    ctes = ",\n".join(f"{dep} AS (\n{_parse(dep, extra_dirs)[1]}\n)" for dep in order)
     if body.lstrip().upper().startswith("WITH "):
         body = body.lstrip()[5:]
         return f"WITH {ctes},\n{body}"
