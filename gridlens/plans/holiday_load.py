@@ -14,7 +14,9 @@ from gridlens.operators.holidays import generate_holidays
 from gridlens.plans.store import TableStore
 from gridlens.session import ensure_checkpoint_dir
 from gridlens.sources.chunks import natural_key_id
-from gridlens.sources.holiday_file import load_holidays, read_holiday_file, require_columns, rule_violations
+from gridlens.sources.holiday_file import (
+    load_holidays, read_holiday_file, require_columns, require_valid, rule_violations,
+)
 
 HOLIDAY_KEY = ["holiday_date", "region", "holiday_name"]
 HOLIDAY_COLUMNS = ["holiday_date", "holiday_name", "region", "is_nationwide", "source"]
@@ -30,7 +32,7 @@ def with_file_order(raw: DataFrame) -> DataFrame:
     """
     try:
         meta = raw.select("*", F.col("_metadata.file_path").alias("_f"), F.col("_metadata.row_index").alias("_r"))
-        meta.schema
+        meta.schema  # resolving the schema fails here when the source has no row index
     except AnalysisException:
         return raw.withColumn("file_order", F.struct(F.lit(""), F.monotonically_increasing_id()))
     return meta.withColumn("file_order", F.struct("_f", "_r")).drop("_f", "_r")
@@ -61,15 +63,18 @@ def upsert_holidays(store: TableStore, typed: DataFrame) -> tuple[DataFrame, int
     return store.read("holidays").select(*HOLIDAY_COLUMNS), n_input
 
 
-def ingest_holidays(store: TableStore, raw: DataFrame) -> tuple[DataFrame, int]:
+def ingest_holidays(store: TableStore, raw: DataFrame, strict: bool = False) -> tuple[DataFrame, int]:
     """Validate, type and upsert a holiday file read as text.
 
     Missing required columns fail the load.  Rows breaking a rule are
     written to the ``holiday_quarantine`` table with their first rule; the
-    others are upserted.  Returns the resulting table and the number of
-    file rows read.
+    others are upserted.  With ``strict`` any broken rule refuses the whole
+    file before anything is written.  Returns the resulting table and the
+    number of file rows read.
     """
     require_columns(raw)
+    if strict:
+        require_valid(raw)
     ensure_checkpoint_dir(store.spark)
     ordered = with_file_order(raw).checkpoint(eager=True)
     tests = rule_violations(ordered)

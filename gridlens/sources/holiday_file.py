@@ -93,3 +93,15 @@ def validate_holidays(raw: DataFrame) -> DataFrame:
     )
     return counts.unpivot([], [*RULES, "no_rows"], "rule", "bad_row_count").select(
         "rule", F.col("bad_row_count").cast("long"))
+
+
+class InvalidHolidayFile(ValueError):
+    """A strict load found rows breaking validation rules."""
+
+
+def require_valid(raw: DataFrame) -> None:
+    """Strict mode: refuse the file when any rule is broken, naming the counts."""
+    broken = {r.rule: r.bad_row_count for r in validate_holidays(raw).collect() if r.bad_row_count}
+    if broken:
+        detail = ", ".join(f"{rule}: {n}" for rule, n in sorted(broken.items()))
+        raise InvalidHolidayFile(f"Holiday file breaks validation rules ({detail})")

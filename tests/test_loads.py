@@ -180,3 +180,13 @@ def test_easter_dates(spark):
     assert got == {2020: date(2020, 4, 12), 2021: date(2021, 4, 4), 2022: date(2022, 4, 17),
                    2023: date(2023, 4, 9), 2024: date(2024, 3, 31), 2025: date(2025, 4, 20),
                    2026: date(2026, 4, 5)}
+
+
+def test_strict_ingest_refuses_invalid_file(spark, tmp_path):
+    # made-up file rows; the second is deliberately invalid
+    raw = _holiday_csv(spark, [("2025-01-01", "yes", "New Year", "DE", None, None),
+                               ("2025-01-02", "maybe", "Odd Day", "DE", None, None)])
+    store = _store(spark, tmp_path)
+    with pytest.raises(ValueError, match="bad_boolean: 1"):
+        holiday_load.ingest_holidays(store, raw, strict=True)
+    assert store.segments("holidays") == []
