@@ -11,6 +11,7 @@ failures are landed next to the successes for a later retry.
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Iterator
 from datetime import datetime
 
@@ -18,6 +19,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark import cloudpickle
 
 from gridlens.settings import DEFAULT_SETTINGS, MarketSettings
 from gridlens.sources.catalog import SERIES_KEY, active_series
@@ -25,6 +27,10 @@ from gridlens.sources.chunks import CHUNK_KEY, chunk_index_entries, select_chunk
 
 DEFAULT_TIMEOUT_SECONDS = 20.0
 
+# Ship this module's task functions by value, so executors need not have the
+# package installed to run a fetch.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 class FetchFailed(RuntimeError):
     """Some requests of a fetch step failed."""
