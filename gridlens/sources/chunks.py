@@ -83,12 +83,13 @@ def url_matches_chunk() -> F.Column:
 def latest_chunk_payloads(chunk_payloads: DataFrame) -> DataFrame:
     """The most recent fetch of every chunk; ties on time take the greatest payload.
 
-    Rows whose URL is not the payload URL of their own chunk are mislabelled
-    fetches and are never picked.
+    A row whose URL is not the payload URL of its own chunk is a mislabelled
+    copy; it is picked only when its chunk has no correctly labelled row.
     """
-    order = Window.partitionBy(*CHUNK_KEY).orderBy(F.col("fetched_at").desc(), F.col("payload").desc())
+    order = Window.partitionBy(*CHUNK_KEY).orderBy(
+        F.col("_url_ok").desc(), F.col("fetched_at").desc(), F.col("payload").desc(), F.col("source_url").desc())
     return (
-        chunk_payloads.filter(url_matches_chunk())
+        chunk_payloads.withColumn("_url_ok", url_matches_chunk())
         .withColumn("_rank", F.row_number().over(order))
         .filter(F.col("_rank") == 1)
         .select(*CHUNK_KEY, "fetched_at", "source_url", "payload")
