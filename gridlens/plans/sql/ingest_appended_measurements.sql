@@ -7,14 +7,14 @@ WITH active AS (
   JOIN active AS a USING (source_series_id, region, resolution)
 ), loadable AS (
   SELECT *, TRY_CAST(json_extract(payload, '$.series') AS JSON[]) AS pairs FROM chosen
-  WHERE json_valid(payload) AND json_type(payload) = 'OBJECT' AND list_contains(json_keys(payload), 'series')
+  WHERE CASE WHEN json_valid(payload) THEN (CASE WHEN json_type(payload) = 'OBJECT' THEN list_contains(json_keys(payload), 'series') ELSE FALSE END) ELSE FALSE END
 ), exploded AS (
   SELECT source_series_id, region, resolution, fetched_at, unnest(pairs) AS pair,
     unnest(generate_series(1, len(pairs))) AS pair_index
   FROM loadable WHERE len(pairs) > 0
 ), typed AS (
   SELECT 'SMARD' AS source_system, source_series_id, region, resolution, fetched_at, pair_index,
-    TRY_CAST(json_extract_string(pair, '$[0]') AS BIGINT) AS observation_timestamp_ms,
+    CASE WHEN regexp_matches(json_extract_string(pair, '$[0]'), '^-?[0-9]+$') THEN TRY_CAST(json_extract_string(pair, '$[0]') AS BIGINT) END AS observation_timestamp_ms,
     TRY_CAST(json_extract_string(pair, '$[1]') AS DECIMAL(18,6)) AS value
   FROM exploded
 ), firsts AS (

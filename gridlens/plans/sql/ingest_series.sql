@@ -7,7 +7,7 @@ WITH active AS (
   SELECT l.source_series_id, l.region, l.resolution, count(*) AS n
   FROM latest_chunk_payloads AS l
   JOIN chunk_index_entries AS e USING (source_series_id, region, resolution, chunk_timestamp_ms)
-  WHERE json_valid(l.payload) AND json_type(l.payload) = 'OBJECT' AND list_contains(json_keys(l.payload), 'series')
+  WHERE CASE WHEN json_valid(l.payload) THEN (CASE WHEN json_type(l.payload) = 'OBJECT' THEN list_contains(json_keys(l.payload), 'series') ELSE FALSE END) ELSE FALSE END
   GROUP BY ALL
 ), appended AS (
   SELECT source_series_id, region, resolution, count(*) AS n FROM ingest_appended_measurements GROUP BY ALL

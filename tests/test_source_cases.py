@@ -181,3 +181,29 @@ def test_filter_pushes_to_scan(spark, sf0001):
     df = period.filter_period(spark.read.parquet(f"{sf0001}/measurements.parquet"), "2025-10-26 02:30")
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "PushedFilters: [IsNotNull(observation_timestamp), GreaterThanOrEqual(observation_timestamp" in plan
+
+
+def test_validate_payloads_agrees_with_reference_sql(spark, tmp_path):
+    import duckdb
+
+    from gridlens.reference_sql import reference_sql
+    from tests.compare import assert_same
+
+    # made-up payload bodies, most of them deliberately broken
+    bodies = ["not json", "[1,2]", '{"meta":1}', '{"series":[[1,2],[3]]}', '{"series":[["x",2]]}',
+              '{"series":[[1,"a"]]}', '{"series":[[1,null],[2,-3.5e2]]}', '{"series":null}', '{"series":[]}',
+              '{"series":{"a":1}}', '{"series":[[1.5,2]]}', '{"series":[[1,2,3]]}', '{"series":[null]}']
+    df = payload_rows(spark, bodies)
+    path = str(tmp_path / "payloads.parquet")
+    df.write.parquet(path)
+    con = duckdb.connect()
+    con.execute("SET TimeZone = 'UTC'")
+    con.execute(f"CREATE VIEW chunk_payloads AS SELECT * FROM read_parquet('{path}/*.parquet')")
+    assert_same(payloads.validate_payloads(spark.read.parquet(path)), con, reference_sql("validate_payloads"))
+    catalog_path = str(tmp_path / "catalog.parquet")
+    catalog_df = spark.createDataFrame(
+        [("day_ahead_price", "Day ahead price", "market_price", "EUR/MWh", "4169", "DE-LU", "hour", True)], CATALOG_COLUMNS)
+    catalog_df.write.parquet(catalog_path)
+    con.execute(f"CREATE VIEW series_catalog AS SELECT * FROM read_parquet('{catalog_path}/*.parquet')")
+    extracted = payloads.extract_measurements(spark.read.parquet(path), spark.read.parquet(catalog_path))
+    assert_same(extracted, con, reference_sql("extract_measurements"))
