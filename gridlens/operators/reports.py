@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from gridlens.functions.ranking import continuous_percentile_aggs, exact_rank, ntile_of_rank
 from gridlens.functions.sizing import broadcast_if_small
+from gridlens.session import ensure_checkpoint_dir
 from gridlens.settings import DEFAULT_SETTINGS, MarketSettings
 
 
@@ -246,26 +247,39 @@ def approx_residual_load_deciles(system: DataFrame, accuracy: int = 1_000,
     """Approximate decile boundaries of forecast residual load and shares between them.
 
     Boundaries come from one sketch per region; every hour is then placed
-    by comparing with its region's nine boundaries (a broadcast table with
-    one row per region), so no sort of the hours is needed.
+    by comparing with its region's nine boundaries (a table with one row per
+    region, broadcast after a size check), so no sort of the hours is
+    needed.  Every region gets all ten buckets; a bucket left empty by tied
+    boundaries has zero hours and a null share.  The narrow hour rows feed
+    both the sketch and the placement, so they are checkpointed once.
     """
     k = settings.decile_count
+    ensure_checkpoint_dir(system.sparkSession)
     rows = system.filter(_price().isNotNull() & F.col("forecasted_residual_load").isNotNull()).select(
-        "region", F.col("forecasted_residual_load").cast("double").alias("_x"), "day_ahead_price")
+        "region", F.col("forecasted_residual_load").cast("double").alias("_x"),
+        (_price() < 0).alias("_negative"),
+    ).checkpoint(eager=True)
     probs = [i / k for i in range(1, k)]
     bounds = rows.groupBy("region").agg(F.percentile_approx("_x", probs, accuracy).alias("_b"))
     placed = rows.join(broadcast_if_small(bounds), on="region").withColumn(
-        "residual_load_decile",
-        (F.lit(1) + F.size(F.filter("_b", lambda b: b < F.col("_x")))).cast("int"),
+        "_decile", (F.lit(1) + F.size(F.filter("_b", lambda b: b < F.col("_x")))).cast("int"))
+    counts = placed.groupBy("region", "_decile").agg(
+        F.count(F.lit(1)).alias("_total"), F.count_if("_negative").alias("_neg"), F.first("_b").alias("_b"))
+    per_region = counts.groupBy("region").agg(
+        F.map_from_entries(F.collect_list(F.struct("_decile", F.struct("_total", "_neg")))).alias("_counts"),
+        F.first("_b").alias("_b"),
     )
-    counts = placed.groupBy("region", "residual_load_decile").agg(
-        F.count(F.lit(1)).alias("total_hours"), F.count_if(_negative()).alias("negative_price_hours"))
-    return counts.join(bounds, on="region").select(
-        "region", "residual_load_decile",
+    deciles = per_region.select("region", "_counts", "_b",
+                                F.explode(F.sequence(F.lit(1), F.lit(k))).alias("residual_load_decile"))
+    cell = F.element_at("_counts", F.col("residual_load_decile"))
+    total = F.coalesce(cell["_total"], F.lit(0)).cast("long")
+    negative = F.coalesce(cell["_neg"], F.lit(0)).cast("long")
+    return deciles.select(
+        "region", F.col("residual_load_decile").cast("int"),
         F.when(F.col("residual_load_decile") < k, F.element_at("_b", F.col("residual_load_decile")))
         .cast("double").alias("upper_bound"),
-        "total_hours", "negative_price_hours",
-        _share_pct(F.col("negative_price_hours"), F.col("total_hours")).alias("negative_price_share_pct"),
+        total.alias("total_hours"), negative.alias("negative_price_hours"),
+        F.when(total > 0, _share_pct(negative, total)).alias("negative_price_share_pct"),
     )
 
 

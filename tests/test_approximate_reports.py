@@ -47,6 +47,7 @@ def test_residual_load_deciles_consistent_and_balanced(spark, system):
     for region, values in by_region.items():
         n = len(values)
         buckets = per_region[region]
+        assert sorted(buckets) == list(range(1, 11))
         assert sum(b.total_hours for b in buckets.values()) == n
         bounds = [buckets[k].upper_bound if k in buckets else None for k in range(1, 10)]
         for k, b in buckets.items():
