@@ -58,13 +58,17 @@ def insert_raw_imports(store: TableStore, records: DataFrame) -> DataFrame:
     """Append records whose natural key is not stored; one outcome row per batch key.
 
     Within the batch the latest fetch of a key wins.  ``raw_import_id`` is the
-    stored id (the smallest when the key is stored twice) or the new id.
+    stored id (the smallest when the key is stored twice) or the new id.  Only
+    stored records inside the batch's chunk range are read.
     """
     ensure_checkpoint_dir(store.spark)
     latest = Window.partitionBy(*RAW_KEY).orderBy(F.col("fetched_at").desc(), F.col("raw_payload").desc())
     batch = records.withColumn("_rank", F.row_number().over(latest)).filter(F.col("_rank") == 1).drop("_rank")
-    stored = store.read("raw_imports").groupBy(*RAW_KEY).agg(
-        F.min_by("id", _numeric_first("id")).alias("_stored_id"))
+    lo, hi = batch.agg(F.min("chunk_timestamp_ms"), F.max("chunk_timestamp_ms")).first()
+    stored_rows = store.read("raw_imports")
+    if lo is not None:
+        stored_rows = stored_rows.filter(F.col("chunk_timestamp_ms").between(lo, hi))
+    stored = stored_rows.groupBy(*RAW_KEY).agg(F.min_by("id", _numeric_first("id")).alias("_stored_id"))
     outcome = (
         batch.join(stored, on=RAW_KEY, how="left")
         .withColumn("existed", F.col("_stored_id").isNotNull())

@@ -17,6 +17,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gridlens.schemas import STORE_SCHEMAS, conform
 
+# Columns each table's segments are sorted by within files, so that Parquet
+# row-group statistics let time-range filters skip most of a segment.
+SORT_COLUMNS = {
+    "measurements": ["observation_timestamp_ms", "source_series_id", "region"],
+    "raw_imports": ["chunk_timestamp_ms", "source_series_id", "region"],
+}
+
 
 class TableStore:
     """Append-and-snapshot tables under one root folder."""
@@ -92,14 +99,20 @@ class TableStore:
             return self.spark.createDataFrame([], schema)
         return self.spark.read.schema(schema).parquet(*paths)
 
+    def _write(self, name: str, df: DataFrame, path: str) -> None:
+        out = conform(df, STORE_SCHEMAS[name])
+        if name in SORT_COLUMNS:
+            out = out.sortWithinPartitions(*SORT_COLUMNS[name])
+        out.write.parquet(path)
+
     def append(self, name: str, df: DataFrame) -> str:
         """Write ``df`` as a new committed append segment."""
         path = self._next_segment(name, "append")
-        conform(df, STORE_SCHEMAS[name]).write.parquet(path)
+        self._write(name, df, path)
         return path
 
     def replace(self, name: str, df: DataFrame) -> str:
         """Write ``df`` as a new snapshot that supersedes all earlier content."""
         path = self._next_segment(name, "snapshot")
-        conform(df, STORE_SCHEMAS[name]).write.parquet(path)
+        self._write(name, df, path)
         return path
