@@ -177,7 +177,7 @@ def approx_residual_load_deciles_job(spark: SparkSession, tables_dir: str) -> Da
 
 
 def negative_price_zone_ranking_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return rp.negative_price_zone_ranking(_system(spark, tables_dir), _events(spark, tables_dir))
+    return rp.negative_price_zone_ranking(_system(spark, tables_dir))
 
 
 # Quality -------------------------------------------------------------------

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from gridlens.functions.ranking import continuous_percentile_aggs, exact_rank, ntile_of_rank
 from gridlens.functions.sizing import broadcast_if_small
+from gridlens.operators.events import number_runs
 from gridlens.session import ensure_checkpoint_dir
 from gridlens.settings import DEFAULT_SETTINGS, MarketSettings
 
@@ -283,26 +284,36 @@ def approx_residual_load_deciles(system: DataFrame, accuracy: int = 1_000,
     )
 
 
-def negative_price_zone_ranking(system: DataFrame, events: DataFrame, top_k: int = 10) -> DataFrame:
+def negative_price_zone_ranking(system: DataFrame, top_k: int = 10,
+                                settings: MarketSettings = DEFAULT_SETTINGS) -> DataFrame:
     """Top ``top_k`` regions per year by negative-price hour share, with event counts.
 
+    A narrow projection of the priced hours is checkpointed once; the hour
+    shares and the event numbering both read it, so the hourly features are
+    computed a single time.  Events count in the year of their first hour.
     The ranking window runs over one row per (region, year), not over hours.
     """
+    ensure_checkpoint_dir(system.sparkSession)
+    priced = system.filter(_price().isNotNull()).select(
+        "region", "resolution", "observation_timestamp", "year", "day_ahead_price").checkpoint(eager=True)
     hours = (
-        system.filter(_price().isNotNull())
-        .groupBy("region", "year")
+        priced.groupBy("region", "year")
         .agg(F.count(F.lit(1)).alias("priced_hours"), F.count_if(_negative()).alias("negative_price_hours"))
         .withColumn("share_pct", _share_pct(F.col("negative_price_hours"), F.col("priced_hours")))
     )
-    ev = events.groupBy("region", F.col("start_year").alias("year")).agg(
-        F.count(F.lit(1)).alias("events"), F.max("duration_hours").alias("longest_event_hours"))
+    runs = number_runs(priced.filter(_negative()), bucket_days=settings.time_bucket_days, checkpoint=False)
+    per_event = runs.groupBy("region", "resolution", "event_id").agg(
+        F.max(F.when(F.col("event_hour_index") == 1, F.col("year"))).alias("year"),
+        F.count(F.lit(1)).alias("_duration"))
+    ev = per_event.groupBy("region", "year").agg(
+        F.count(F.lit(1)).alias("events"), F.max("_duration").alias("longest_event_hours"))
     by_year = Window.partitionBy("year").orderBy(F.col("share_pct").desc(), F.col("region").asc())
     return (
         hours.join(ev, on=["region", "year"], how="left")
         .withColumn("rank", F.row_number().over(by_year))
         .filter(F.col("rank") <= top_k)
         .select(
-            "year", "rank", "region", "priced_hours", "negative_price_hours", "share_pct",
+            "year", F.col("rank").cast("int"), "region", "priced_hours", "negative_price_hours", "share_pct",
             F.coalesce("events", F.lit(0)).cast("long").alias("events"),
             F.coalesce("longest_event_hours", F.lit(0)).cast("long").alias("longest_event_hours"),
         )
