@@ -1,7 +1,7 @@
 """Feature, event and report behaviour on small hand-built hourly series."""
 
 import random
-from datetime import date, datetime, timedelta, timezone
+from datetime import date, datetime, timedelta
 
 import pytest
 from pyspark.sql import Window

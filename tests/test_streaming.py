@@ -3,7 +3,6 @@
 from pyspark.sql import functions as F
 
 from gridlens.operators import events as ev
-from gridlens.operators import features as ft
 from gridlens.sources.tables import table_path
 from gridlens.streaming import read_parquet_stream
 from gridlens.streaming.live_events import live_negative_price_events
