@@ -9,14 +9,21 @@ from pyspark.sql import SparkSession
 
 def local_session(app_name: str = "gridlens", cores: int | str = "*",
                   shuffle_partitions: int = 8) -> SparkSession:
-    """A local session tuned for small runs and tests.
+    """A session tuned for small local runs and tests.
 
     AQE stays on so that shuffle partitions are coalesced and small join
     sides are broadcast from runtime sizes; the session time zone is pinned
-    to UTC, although no operator depends on it.
+    to UTC, although no operator depends on it.  When the process was
+    launched with a master already configured (``spark-submit``), that master
+    is kept and ``cores`` is ignored.
     """
+    from pyspark import SparkConf
+
+    builder = SparkSession.builder
+    if not SparkConf().contains("spark.master"):
+        builder = builder.master(f"local[{cores}]")
     return (
-        SparkSession.builder.master(f"local[{cores}]")
+        builder
         .appName(app_name)
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.sql.adaptive.enabled", "true")
