@@ -78,7 +78,7 @@ def missing_hourly_measurements(measurements: DataFrame, week_hours: int = 168,
     ).withColumn(
         "observation_timestamp", F.timestamp_micros(F.col("_lo_us") + F.col("_hour") * HOUR_MICROS)
     )
-    present = hourly.select(*SERIES, "observation_timestamp")
+    present = hourly.select(*SERIES, "observation_timestamp").distinct()
     return grid.join(present, on=[*SERIES, "observation_timestamp"], how="left_anti").select(
         "source_system", "source_series_id", "series_name", "region", "resolution",
         "observation_timestamp",
@@ -94,13 +94,20 @@ def data_quality_report(measurements: DataFrame, raw_imports: DataFrame,
     """
     parents = raw_imports.select(F.col("id").alias("_parent_id")).distinct()
     label = F.when(F.col("series_name") != SKIPPED_SERIES, quality_label())
-    rows = measurements.join(parents, measurements["raw_import_id"] == parents["_parent_id"], "left")
-    per_key = rows.groupBy(*MEASUREMENT_KEY).agg(
+    # Copies of a row collapse here, before any join or shuffle by key.
+    per_parent = measurements.groupBy(*MEASUREMENT_KEY, "raw_import_id").agg(
         F.min("series_name").alias("_name"),
         F.count(F.lit(1)).alias("_rows"),
         F.count_if(F.col("value").isNull()).alias("_nulls"),
         F.count_if(label.isin("negative_generation", "negative_load")).alias("_flagged"),
-        F.count_if(F.col("_parent_id").isNull()).alias("_orphans"),
+    )
+    rows = per_parent.join(parents, per_parent["raw_import_id"] == parents["_parent_id"], "left")
+    per_key = rows.groupBy(*MEASUREMENT_KEY).agg(
+        F.min("_name").alias("_name"),
+        F.sum("_rows").alias("_rows"),
+        F.sum("_nulls").alias("_nulls"),
+        F.sum("_flagged").alias("_flagged"),
+        F.sum(F.when(F.col("_parent_id").isNull(), F.col("_rows")).otherwise(0)).alias("_orphans"),
     )
     per_series = per_key.groupBy(*SERIES).agg(
         F.min("_name").alias("series_name"),
@@ -144,10 +151,10 @@ def _tag(df: DataFrame, table: str, check: str) -> DataFrame:
 def check_constraints(raw_imports: DataFrame, measurements: DataFrame,
                       holidays: DataFrame) -> DataFrame:
     """One row per (table, check) with the number of violations; zero when clean."""
-    orphans = measurements.join(
+    orphans = measurements.groupBy("raw_import_id").agg(F.count(F.lit(1)).alias("_rows")).join(
         raw_imports.select(F.col("id").alias("raw_import_id")).distinct(),
         on="raw_import_id", how="left_anti",
-    ).agg(F.count(F.lit(1)).alias("violation_count"))
+    ).agg(F.coalesce(F.sum("_rows"), F.lit(0)).alias("violation_count"))
     parts = [
         _tag(_null_required(raw_imports), "raw_imports", "null_required"),
         _tag(_duplicates(raw_imports, RAW_IMPORT_KEY), "raw_imports", "duplicate_key"),

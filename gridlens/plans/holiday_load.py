@@ -6,7 +6,7 @@ flag and the source.  The merged table is written as a new snapshot.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
@@ -51,8 +51,8 @@ def upsert_holidays(store: TableStore, typed: DataFrame) -> tuple[DataFrame, int
         F.col("holiday_date").isNotNull() & F.col("holiday_name").isNotNull() & (F.col("holiday_name") != "")
         & F.col("region").isNotNull() & (F.col("region") != "") & F.col("is_nationwide").isNotNull()
     )
-    last = Window.partitionBy(*HOLIDAY_KEY).orderBy(F.col("file_order").desc())
-    newest = usable.withColumn("_rank", F.row_number().over(last)).filter(F.col("_rank") == 1)
+    last = F.max(F.struct("file_order", "is_nationwide", "source")).alias("_last")
+    newest = usable.groupBy(*HOLIDAY_KEY).agg(last).select(*HOLIDAY_KEY, "_last.is_nationwide", "_last.source")
     stored = store.read("holidays")
     kept_ids = stored.select(*HOLIDAY_KEY, "id")
     updates = newest.join(kept_ids, on=HOLIDAY_KEY, how="left").withColumn(

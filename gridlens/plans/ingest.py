@@ -22,7 +22,7 @@ from __future__ import annotations
 
 from datetime import datetime, timezone
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridlens.functions.sizing import broadcast_if_small
@@ -57,13 +57,16 @@ def _numeric_first(col: str):
 def insert_raw_imports(store: TableStore, records: DataFrame) -> DataFrame:
     """Append records whose natural key is not stored; one outcome row per batch key.
 
-    Within the batch the latest fetch of a key wins.  ``raw_import_id`` is the
+    Within the batch the latest fetch of a key wins; it is picked with a
+    ``max`` over a struct, which is combined before the shuffle, so many
+    copies of one chunk never meet in one task.  ``raw_import_id`` is the
     stored id (the smallest when the key is stored twice) or the new id.  Only
     stored records inside the batch's chunk range are read.
     """
     ensure_checkpoint_dir(store.spark)
-    latest = Window.partitionBy(*RAW_KEY).orderBy(F.col("fetched_at").desc(), F.col("raw_payload").desc())
-    batch = records.withColumn("_rank", F.row_number().over(latest)).filter(F.col("_rank") == 1).drop("_rank")
+    fields = [c for c in records.columns if c not in RAW_KEY and c not in ("fetched_at", "raw_payload", "source_url")]
+    latest = F.max(F.struct("fetched_at", "raw_payload", "source_url", *fields)).alias("_latest")
+    batch = records.groupBy(*RAW_KEY).agg(latest).select(*RAW_KEY, "_latest.*")
     lo, hi = batch.agg(F.min("chunk_timestamp_ms"), F.max("chunk_timestamp_ms")).first()
     stored_rows = store.read("raw_imports")
     if lo is not None:
@@ -81,9 +84,17 @@ def insert_raw_imports(store: TableStore, records: DataFrame) -> DataFrame:
 
 
 def first_write_per_key(candidates: DataFrame) -> DataFrame:
-    """The candidate of each natural key from the earliest fetch, then the earliest array position."""
-    first = Window.partitionBy(*MEASUREMENT_KEY).orderBy("fetched_at", "pair_index")
-    return candidates.withColumn("_rank", F.row_number().over(first)).filter(F.col("_rank") == 1).drop("_rank")
+    """The candidate of each natural key from the earliest fetch, then the earliest array position.
+
+    URL and value break any remaining tie, so a retried task picks the same
+    row.  The pick is a ``min`` over a struct led by the ordering fields; it
+    is combined before the shuffle, so copies of a key collapse map-side.
+    """
+    first = F.min(F.struct(
+        "fetched_at", "pair_index", "source_url", "value", "chunk_timestamp_ms", "series_name", "unit",
+        "observation_timestamp",
+    )).alias("_first")
+    return candidates.groupBy(*MEASUREMENT_KEY).agg(first).select(*MEASUREMENT_KEY, "_first.*")
 
 
 def stored_keys_near(stored: DataFrame, batch: DataFrame) -> DataFrame:

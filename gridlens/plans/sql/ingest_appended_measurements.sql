@@ -9,18 +9,18 @@ WITH active AS (
   SELECT *, TRY_CAST(json_extract(payload, '$.series') AS JSON[]) AS pairs FROM chosen
   WHERE CASE WHEN json_valid(payload) THEN (CASE WHEN json_type(payload) = 'OBJECT' THEN list_contains(json_keys(payload), 'series') ELSE FALSE END) ELSE FALSE END
 ), exploded AS (
-  SELECT source_series_id, region, resolution, fetched_at, unnest(pairs) AS pair,
+  SELECT source_url, source_series_id, region, resolution, fetched_at, unnest(pairs) AS pair,
     unnest(generate_series(1, len(pairs))) AS pair_index
   FROM loadable WHERE len(pairs) > 0
 ), typed AS (
-  SELECT 'SMARD' AS source_system, source_series_id, region, resolution, fetched_at, pair_index,
+  SELECT 'SMARD' AS source_system, source_url, source_series_id, region, resolution, fetched_at, pair_index,
     CASE WHEN regexp_matches(json_extract_string(pair, '$[0]'), '^-?[0-9]+$') THEN TRY_CAST(json_extract_string(pair, '$[0]') AS BIGINT) END AS observation_timestamp_ms,
     TRY_CAST(json_extract_string(pair, '$[1]') AS DECIMAL(18,6)) AS value
   FROM exploded
 ), firsts AS (
   SELECT * FROM (
     SELECT *, row_number() OVER (PARTITION BY source_system, source_series_id, region, resolution, observation_timestamp_ms
-                                 ORDER BY fetched_at, pair_index) AS rn
+                                 ORDER BY fetched_at, pair_index, source_url, value NULLS FIRST) AS rn
     FROM typed WHERE observation_timestamp_ms IS NOT NULL
   ) AS t WHERE rn = 1
 )

@@ -3,7 +3,7 @@ SELECT source_system, source_series_id, series_name, region, resolution, unit,
   make_timestamp(observation_timestamp_ms * 1000) AS observation_timestamp, observation_timestamp_ms, value
 FROM (
   SELECT *, row_number() OVER (PARTITION BY source_system, source_series_id, region, resolution, observation_timestamp_ms
-                               ORDER BY fetched_at, pair_index) AS rn
+                               ORDER BY fetched_at, pair_index, source_url, value NULLS FIRST) AS rn
   FROM measurement_candidates
   WHERE observation_timestamp_ms IS NOT NULL
 ) AS c

@@ -35,10 +35,13 @@ def chunk_index_entries(chunk_index: DataFrame) -> DataFrame:
     """One row per distinct chunk start in the latest index fetch of each series.
 
     Index fetches sharing the latest time are merged.  A missing or empty
-    ``timestamps`` list gives no rows.
+    ``timestamps`` list gives no rows.  The latest time per series is a small
+    aggregate joined back (broadcast after a size check), so the fetches of
+    one series are never gathered in one task.
     """
-    latest = F.max("fetched_at").over(Window.partitionBy(*SERIES_KEY))
-    newest = chunk_index.withColumn("_latest", latest).filter(F.col("fetched_at") == F.col("_latest"))
+    latest = broadcast_if_small(
+        chunk_index.groupBy(*SERIES_KEY).agg(F.max("fetched_at").alias("fetched_at")))
+    newest = chunk_index.join(latest, on=[*SERIES_KEY, "fetched_at"], how="left_semi")
     parsed = F.from_json("index_json", INDEX_SCHEMA)
     return (
         newest.select(*SERIES_KEY, F.explode(parsed["timestamps"]).alias("chunk_timestamp_ms"))
@@ -84,15 +87,14 @@ def latest_chunk_payloads(chunk_payloads: DataFrame) -> DataFrame:
     """The most recent fetch of every chunk; ties on time take the greatest payload.
 
     A row whose URL is not the payload URL of its own chunk is a mislabelled
-    copy; it is picked only when its chunk has no correctly labelled row.
+    copy; it is picked only when its chunk has no correctly labelled row.  The
+    pick is a ``max`` over a struct, combined before the shuffle.
     """
-    order = Window.partitionBy(*CHUNK_KEY).orderBy(
-        F.col("_url_ok").desc(), F.col("fetched_at").desc(), F.col("payload").desc(), F.col("source_url").desc())
+    latest = F.max(F.struct(url_matches_chunk().alias("url_ok"), "fetched_at", "payload", "source_url"))
     return (
-        chunk_payloads.withColumn("_url_ok", url_matches_chunk())
-        .withColumn("_rank", F.row_number().over(order))
-        .filter(F.col("_rank") == 1)
-        .select(*CHUNK_KEY, "fetched_at", "source_url", "payload")
+        chunk_payloads.groupBy(*CHUNK_KEY)
+        .agg(latest.alias("_latest"))
+        .select(*CHUNK_KEY, "_latest.fetched_at", "_latest.source_url", "_latest.payload")
     )
 
 
