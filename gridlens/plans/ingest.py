@@ -101,12 +101,13 @@ def stored_keys_near(stored: DataFrame, batch: DataFrame) -> DataFrame:
     """Stored measurement keys within the batch's time range.
 
     The range is two literals on a bare column, so the scan skips row groups
-    and files outside it instead of shuffling every stored key.
+    and files outside it instead of shuffling every stored key.  Copies of a
+    stored key collapse before the shuffle.
     """
     lo, hi = batch.agg(F.min("observation_timestamp_ms"), F.max("observation_timestamp_ms")).first()
     if lo is None:
         return stored.select(*MEASUREMENT_KEY).limit(0)
-    return stored.filter(F.col("observation_timestamp_ms").between(lo, hi)).select(*MEASUREMENT_KEY)
+    return stored.filter(F.col("observation_timestamp_ms").between(lo, hi)).select(*MEASUREMENT_KEY).distinct()
 
 
 def insert_measurements(store: TableStore, candidates: DataFrame,
@@ -120,7 +121,7 @@ def insert_measurements(store: TableStore, candidates: DataFrame,
     batch = first_write_per_key(candidates)
     fresh = batch.join(stored_keys_near(store.read("measurements"), batch), on=MEASUREMENT_KEY, how="left_anti")
     if raw_outcome is not None:
-        fresh = fresh.join(raw_outcome.select(*RAW_KEY, "raw_import_id"), on=RAW_KEY, how="left")
+        fresh = fresh.join(broadcast_if_small(raw_outcome.select(*RAW_KEY, "raw_import_id")), on=RAW_KEY, how="left")
     else:
         fresh = fresh.withColumn("raw_import_id", natural_key_id(*RAW_KEY))
     appended = (

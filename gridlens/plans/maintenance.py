@@ -7,6 +7,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gridlens.functions.sizing import broadcast_if_small
 from gridlens.functions.timecols import instant_literal, to_utc_instant
 from gridlens.plans.store import TableStore
 from gridlens.session import ensure_checkpoint_dir
@@ -34,7 +35,9 @@ def delete_raw_imports(store: TableStore, cutoff: datetime | str,
         .withColumn("measurement_rows_deleted", F.coalesce("measurement_rows_deleted", F.lit(0)).cast("long"))
         .checkpoint(eager=True)
     )
-    ids = deleted.select(F.col("id").alias("raw_import_id"))
+    # The deleted ids are a checkpoint, so their size estimate is exact; when
+    # small they are broadcast and the rewrite needs no shuffle of measurements.
+    ids = broadcast_if_small(deleted.select(F.col("id").alias("raw_import_id")))
     store.replace("measurements", measurements.join(ids, on="raw_import_id", how="left_anti"))
-    store.replace("raw_imports", raw.join(deleted.select("id"), on="id", how="left_anti"))
+    store.replace("raw_imports", raw.join(broadcast_if_small(deleted.select("id")), on="id", how="left_anti"))
     return deleted
