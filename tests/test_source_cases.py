@@ -3,7 +3,6 @@
 from datetime import date, datetime, timezone
 
 import pytest
-from pyspark.sql import functions as F
 
 from gridlens.functions.timecols import to_utc_instant
 from gridlens.sources import chunks, holiday_file, payloads, period
