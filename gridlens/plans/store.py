@@ -116,3 +116,12 @@ class TableStore:
         path = self._next_segment(name, "snapshot")
         self._write(name, df, path)
         return path
+
+    def compact(self, name: str) -> str:
+        """Rewrite the current content as one snapshot.
+
+        A long-running stream appends one segment per micro-batch; compacting
+        now and then keeps reads to a few large segments.  Earlier segments
+        stay on disk, superseded, until an operator removes them.
+        """
+        return self.replace(name, self.read(name))

@@ -190,3 +190,13 @@ def test_strict_ingest_refuses_invalid_file(spark, tmp_path):
     with pytest.raises(ValueError, match="bad_boolean: 1"):
         holiday_load.ingest_holidays(store, raw, strict=True)
     assert store.segments("holidays") == []
+
+
+def test_compact_keeps_content(spark, tmp_path, sf0001):
+    t = Tables(spark, sf0001)
+    store = _store(spark, tmp_path, measurements=t.measurements)
+    store.append("measurements", store.read("measurements").limit(5))
+    before = sorted(map(tuple, store.read("measurements").select("id", "value").collect()))
+    store.compact("measurements")
+    assert [kind for _, kind, _ in store.segments("measurements")][-1] == "snapshot"
+    assert sorted(map(tuple, store.read("measurements").select("id", "value").collect())) == before
