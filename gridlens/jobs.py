@@ -354,3 +354,11 @@ def live_negative_price_events_job(spark: SparkSession, tables_dir: str) -> Data
     )
     query.awaitTermination()
     return spark.read.parquet(f"{run}/events")
+
+
+def negative_price_depth_by_hour_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return rp.negative_price_depth_by_hour(_negative(spark, tables_dir))
+
+
+def forecast_error_by_price_group_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return rp.forecast_error_by_price_group(_system(spark, tables_dir))

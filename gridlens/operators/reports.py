@@ -318,3 +318,32 @@ def negative_price_zone_ranking(system: DataFrame, top_k: int = 10,
             F.coalesce("longest_event_hours", F.lit(0)).cast("long").alias("longest_event_hours"),
         )
     )
+
+
+def negative_price_depth_by_hour(negative_hours: DataFrame) -> DataFrame:
+    """How deep prices fall, not only how often: per region, local month and hour.
+
+    Over negative-price hours: their count, mean price and lowest price.
+    """
+    return negative_hours.groupBy("region", "month", "local_hour").agg(
+        F.count(F.lit(1)).alias("negative_price_hours"),
+        (F.sum(_price()).cast("double") / F.count(_price())).alias("avg_negative_price"),
+        F.min(_price()).cast("decimal(18,6)").alias("min_price"),
+    )
+
+
+def forecast_error_by_price_group(system: DataFrame) -> DataFrame:
+    """Forecast bias and mean absolute error in negative versus non-negative price hours.
+
+    One row per region and price group over hours with a known price; the
+    means skip hours where the error is unknown.
+    """
+    group = F.when(_negative(), F.lit("negative_price")).otherwise(F.lit("non_negative_price"))
+    aggs = [F.count(F.lit(1)).alias("hour_count")]
+    for x in ("grid_load", "wind_generation", "solar_generation", "residual_load"):
+        aggs += [
+            F.avg(f"forecast_error_{x}").cast("double").alias(f"avg_forecast_error_{x}"),
+            F.avg(f"abs_forecast_error_{x}").cast("double").alias(f"mae_forecast_error_{x}"),
+        ]
+    return system.filter(_price().isNotNull()).withColumn("price_group", group).groupBy(
+        "region", "price_group").agg(*aggs)
