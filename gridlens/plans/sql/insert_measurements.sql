@@ -1,6 +1,6 @@
 -- uses: measurement_candidates
 SELECT source_system, source_series_id, series_name, region, resolution, unit,
-  make_timestamp(observation_timestamp_ms * 1000) AS observation_timestamp, observation_timestamp_ms, value
+  (TIMESTAMPTZ '1970-01-01 00:00:00+00' + to_milliseconds(observation_timestamp_ms)) AS observation_timestamp, observation_timestamp_ms, value
 FROM (
   SELECT *, row_number() OVER (PARTITION BY source_system, source_series_id, region, resolution, observation_timestamp_ms
                                ORDER BY fetched_at, pair_index, source_url, value NULLS FIRST) AS rn

@@ -9,5 +9,5 @@ WITH newest AS (
   FROM newest
 )
 SELECT DISTINCT source_series_id, region, resolution, chunk_timestamp_ms,
-  make_timestamp(chunk_timestamp_ms * 1000) AS chunk_timestamp
+  (TIMESTAMPTZ '1970-01-01 00:00:00+00' + to_milliseconds(chunk_timestamp_ms)) AS chunk_timestamp
 FROM listed WHERE chunk_timestamp_ms IS NOT NULL

@@ -13,7 +13,7 @@ WITH catalog AS (
   FROM pairs
 )
 SELECT t.source_url, t.fetched_at, 'SMARD' AS source_system, t.source_series_id, c.series_name, t.region,
-  t.resolution, c.unit, t.observation_timestamp_ms, make_timestamp(t.observation_timestamp_ms * 1000) AS observation_timestamp,
+  t.resolution, c.unit, t.observation_timestamp_ms, (TIMESTAMPTZ '1970-01-01 00:00:00+00' + to_milliseconds(t.observation_timestamp_ms)) AS observation_timestamp,
   t.value
 FROM typed AS t JOIN catalog AS c USING (source_series_id, region, resolution)
 WHERE t.observation_timestamp_ms IS NOT NULL
