@@ -45,157 +45,193 @@ def _events(spark: SparkSession, tables_dir: str) -> DataFrame:
 # Hourly features ----------------------------------------------------------
 
 def cleaned_measurements_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stored measurements with a value; repeats, negatives and orphans stay."""
     return ft.cleaned_measurements(Tables(spark, tables_dir).measurements)
 
 
 def hourly_market_features_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The nine market series of every region pivoted to one row per hour."""
     return ft.hourly_market_features(Tables(spark, tables_dir).measurements)
 
 
 def calendar_features_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Wide hourly rows with Berlin local time and calendar attributes."""
     return ft.calendar_features(hourly_market_features_job(spark, tables_dir))
 
 
 def holiday_flags_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per DE or LU holiday date: nationwide flag and joined names."""
     return ft.holiday_flags(Tables(spark, tables_dir).holidays)
 
 
 def hourly_calendar_features_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Calendar rows with the DE-LU holiday flags of their local date."""
     return ft.hourly_calendar_features(calendar_features_job(spark, tables_dir),
                                        holiday_flags_job(spark, tables_dir))
 
 
 def residual_load_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Wind, wind-plus-solar and residual load per hour, actual and forecast."""
     return ft.residual_load(hourly_market_features_job(spark, tables_dir)).select(
         *ft.KEY, *ft.RESIDUAL_COLUMNS)
 
 
 def renewable_shares_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Wind-plus-solar to load ratio and solar and wind shares per hour."""
     wide = ft.residual_load(hourly_market_features_job(spark, tables_dir))
     return ft.renewable_shares(wide).select(*ft.KEY, *ft.SHARE_COLUMNS)
 
 
 def hourly_system_features_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 44-column hourly feature row every report starts from."""
     return _system(spark, tables_dir)
 
 
 def hourly_negative_price_features_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hourly feature rows priced strictly below zero."""
     return _negative(spark, tables_dir)
 
 
 # Events --------------------------------------------------------------------
 
 def assign_event_ids_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The event number of every negative-price hour."""
     return ev.assign_event_ids(_negative(spark, tables_dir))
 
 
 def negative_price_event_hours_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Negative-price hours with event number and position in the event."""
     return _event_hours(spark, tables_dir).select(
         *ev.ZONE, "observation_timestamp", "event_id", "event_hour_index", "day_ahead_price")
 
 
 def negative_price_events_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per negative-price event: bounds, duration, calendar, flags, prices."""
     return _events(spark, tables_dir)
 
 
 def event_system_state_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per event, mean load, wind, solar, residual load and shares."""
     return ev.event_system_state(_event_hours(spark, tables_dir))
 
 
 def event_forecast_errors_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per event, forecast bias, mean absolute and largest absolute error."""
     return ev.event_forecast_errors(_event_hours(spark, tables_dir))
 
 
 def yearly_negative_price_event_summary_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per zone and start year: event counts, durations, prices, conditions."""
     return ev.yearly_negative_price_event_summary(ev.event_table(_event_hours(spark, tables_dir)))
 
 
 def quarter_hour_negative_price_events_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Events on the quarter-hour price series, scaled by the 15-minute step."""
     return ev.quarter_hour_negative_price_events(Tables(spark, tables_dir).measurements)
 
 
 # Reports -------------------------------------------------------------------
 
 def negative_hours_per_year_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Negative-price hours per region and local year, zero allowed."""
     return rp.negative_hours_per_year(_system(spark, tables_dir))
 
 
 def negative_hours_by_month_hour_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Negative-price hours per region, local month and hour."""
     return rp.negative_hours_by_month_hour(_negative(spark, tables_dir))
 
 
 def month_hour_matrix_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Negative-price hours as a zero-filled 12 x 24 matrix per region."""
     return rp.month_hour_matrix(_system(spark, tables_dir))
 
 
 def negative_share_by_calendar_type_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Negative-price share among holiday, weekend and weekday hours."""
     return rp.negative_share_by_calendar_type(_system(spark, tables_dir))
 
 
 def residual_load_by_price_group_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hours with known price and forecast residual load, by price sign."""
     return rp.residual_load_by_price_group(_system(spark, tables_dir))
 
 
 def residual_load_box_stats_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Box-plot statistics of forecast residual load per price group."""
     return rp.residual_load_box_stats(rp.residual_load_by_price_group(_system(spark, tables_dir)))
 
 
 def negative_share_by_residual_load_decile_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Negative-price share in exact equal-count residual-load deciles."""
     return rp.negative_share_by_residual_load_decile(_system(spark, tables_dir))
 
 
 def wind_solar_share_by_year_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean forecast solar and wind share in negative hours, long form."""
     return rp.wind_solar_share_by_year(_negative(spark, tables_dir))
 
 
 def hours_and_events_by_year_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Negative hours by own year beside events by start year, long form."""
     return rp.hours_and_events_by_year(_event_hours(spark, tables_dir))
 
 
 def event_duration_distribution_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Number of events per duration."""
     return rp.event_duration_distribution(_events(spark, tables_dir))
 
 
 def yearly_event_duration_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Event count and median duration per region and start year."""
     return rp.yearly_event_duration(_events(spark, tables_dir))
 
 
 def duration_vs_price_integral_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per event: start year, duration, absolute price integral."""
     return rp.duration_vs_price_integral(_events(spark, tables_dir))
 
 
 def usable_events_by_runtime_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Flexible-load screening: events at least 1, 2, 4 or 6 hours long."""
     return rp.usable_events_by_runtime(_events(spark, tables_dir))
 
 
 def approx_price_quantiles_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sketch-based price percentiles per region and year."""
     return rp.approx_price_quantiles(_system(spark, tables_dir))
 
 
 def approx_residual_load_deciles_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sketch-based residual-load decile bounds with shares between them."""
     return rp.approx_residual_load_deciles(_system(spark, tables_dir))
 
 
 def negative_price_zone_ranking_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Top regions per year by negative-hour share, with event counts."""
     return rp.negative_price_zone_ranking(_system(spark, tables_dir))
 
 
 # Quality -------------------------------------------------------------------
 
 def measurement_quality_issues_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stored rows labelled missing value, negative generation or load."""
     return q.measurement_quality_issues(Tables(spark, tables_dir).measurements)
 
 
 def missing_hourly_measurements_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Expected series-hours without a stored row."""
     return q.missing_hourly_measurements(Tables(spark, tables_dir).measurements)
 
 
 def data_quality_report_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per stored series: rows, nulls, flagged, missing hours, duplicates, orphans."""
     t = Tables(spark, tables_dir)
     return q.data_quality_report(t.measurements, t.raw_imports)
 
 
 def check_constraints_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Violations of the declared table constraints, one row per check."""
     t = Tables(spark, tables_dir)
     return q.check_constraints(t.raw_imports, t.measurements, t.holidays)
 
@@ -209,23 +245,28 @@ PERIOD_END = "2026-03-29 02:30"
 
 
 def active_series_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The series to load: active catalog rows."""
     return active_series(Tables(spark, tables_dir).series_catalog)
 
 
 def chunk_index_entries_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Chunk starts of the latest index fetch of every series."""
     return chunks.chunk_index_entries(Tables(spark, tables_dir).chunk_index)
 
 
 def select_chunks_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Chunks that may hold hours of the job's period."""
     entries = chunks.chunk_index_entries(Tables(spark, tables_dir).chunk_index)
     return chunks.select_chunks(entries, PERIOD_START, PERIOD_END)
 
 
 def latest_chunk_payloads_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The latest fetched payload of every chunk."""
     return chunks.latest_chunk_payloads(Tables(spark, tables_dir).chunk_payloads)
 
 
 def raw_import_records_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Latest payloads wrapped as raw chunk records."""
     t = Tables(spark, tables_dir)
     return chunks.raw_import_records(chunks.latest_chunk_payloads(t.chunk_payloads), t.series_catalog)
 
@@ -239,22 +280,27 @@ def extract_measurements_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def validate_payloads_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fetched payloads that cannot be loaded, with their first issue."""
     return payloads.validate_payloads(Tables(spark, tables_dir).chunk_payloads)
 
 
 def filter_period_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stored measurements of the job's period, bounds inclusive."""
     return period.filter_period(Tables(spark, tables_dir).measurements, PERIOD_START, PERIOD_END)
 
 
 def load_holidays_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The holiday file typed: dates, stripped text, booleans."""
     return holiday_file.load_holidays(Tables(spark, tables_dir).holiday_csv)
 
 
 def validate_holidays_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Holiday file rows breaking each validation rule."""
     return holiday_file.validate_holidays(Tables(spark, tables_dir).holiday_csv)
 
 
 def generate_holidays_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """DE and LU holidays for 2020-2026 from the rule table."""
     return hol.generate_holidays(Tables(spark, tables_dir).holiday_rules)
 
 
@@ -266,6 +312,7 @@ def _store(spark: SparkSession, tables_dir: str, purpose: str, *names: str) -> T
 
 
 def insert_raw_imports_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Append new chunk records to a run store seeded with the stored tables; one outcome per chunk."""
     t = Tables(spark, tables_dir)
     store = _store(spark, tables_dir, "insert_raw_imports", "raw_imports")
     records = chunks.raw_import_records(chunks.latest_chunk_payloads(t.chunk_payloads), t.series_catalog)
@@ -273,24 +320,28 @@ def insert_raw_imports_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def insert_measurements_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Append new measurements of every fetched payload; the appended rows."""
     t = Tables(spark, tables_dir)
     store = _store(spark, tables_dir, "insert_measurements", "measurements")
     return ingest.insert_measurements(store, payloads.explode_payloads(t.chunk_payloads, t.series_catalog))
 
 
 def ingest_series_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load every active series into a run store seeded with the stored tables; counts per series."""
     t = Tables(spark, tables_dir)
     store = _store(spark, tables_dir, "ingest_series", "raw_imports", "measurements")
     return ingest.ingest_series(store, t.series_catalog, t.chunk_index, t.chunk_payloads)
 
 
 def resume_ingest_after_stop_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A load stopped after one wave and run again; the rows both appended."""
     t = Tables(spark, tables_dir)
     store = _store(spark, tables_dir, "resume_ingest", "raw_imports", "measurements")
     return ingest.resume_ingest(store, t.series_catalog, t.chunk_index, t.chunk_payloads)
 
 
 def upsert_holidays_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Merge the holiday file into a run store seeded with the stored holidays."""
     t = Tables(spark, tables_dir)
     store = _store(spark, tables_dir, "upsert_holidays", "holidays")
     typed = holiday_file.load_holidays(holiday_load.with_file_order(t.holiday_csv), keep=("file_order",))
@@ -298,12 +349,14 @@ def upsert_holidays_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def ingest_holidays_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Validate, quarantine and upsert the holiday file; the resulting table."""
     t = Tables(spark, tables_dir)
     store = _store(spark, tables_dir, "ingest_holidays", "holidays")
     return holiday_load.ingest_holidays(store, t.holiday_csv)[0]
 
 
 def build_holiday_calendar_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Generate, export as CSV and read back the 2020-2026 calendar."""
     path = new_run_dir(spark, "holiday_calendar") + "/holidays_csv"
     calendar = holiday_load.build_holiday_calendar(spark, Tables(spark, tables_dir).holiday_rules, path)
     return calendar.orderBy("holiday_date", "region", "holiday_name")
@@ -314,12 +367,14 @@ DELETE_CUTOFF = "2025-10-27 00:00"
 
 
 def delete_raw_imports_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Delete chunk records before the cutoff with their measurements."""
     store = _store(spark, tables_dir, "delete_raw_imports", "raw_imports", "measurements")
     out = maintenance.delete_raw_imports(store, DELETE_CUTOFF)
     return out.select(F.col("id").cast("long").alias("id"), *[c for c in out.columns if c != "id"])
 
 
 def publish_analysis_views_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Publish the ten views for SQL; their row counts."""
     t = Tables(spark, tables_dir)
     views.publish_analysis_views(
         spark, {"raw_imports": t.raw_imports, "measurements": t.measurements, "holidays": t.holidays})
@@ -327,6 +382,7 @@ def publish_analysis_views_job(spark: SparkSession, tables_dir: str) -> DataFram
 
 
 def negative_price_report_suite_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write shared features, events and all thirteen reports; rows per report."""
     t = Tables(spark, tables_dir)
     return report_suite.run_report_suite(spark, t.measurements, t.holidays,
                                          new_run_dir(spark, "report_suite"))
@@ -357,8 +413,10 @@ def live_negative_price_events_job(spark: SparkSession, tables_dir: str) -> Data
 
 
 def negative_price_depth_by_hour_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Count, mean and lowest negative price per region, local month and hour."""
     return rp.negative_price_depth_by_hour(_negative(spark, tables_dir))
 
 
 def forecast_error_by_price_group_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Forecast bias and MAE in negative versus non-negative price hours."""
     return rp.forecast_error_by_price_group(_system(spark, tables_dir))
