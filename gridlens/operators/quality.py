@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from gridlens.functions.sizing import broadcast_if_small
 from gridlens.settings import DEFAULT_SETTINGS, MarketSettings
 
 SERIES = ["source_system", "source_series_id", "region", "resolution"]
@@ -92,7 +93,7 @@ def data_quality_report(measurements: DataFrame, raw_imports: DataFrame,
     Rows are first reduced to one row per natural key, then per series, so
     the per-series step only sees key counts.
     """
-    parents = raw_imports.select(F.col("id").alias("_parent_id")).distinct()
+    parents = broadcast_if_small(raw_imports.select(F.col("id").alias("_parent_id")).distinct())
     label = F.when(F.col("series_name") != SKIPPED_SERIES, quality_label())
     # Copies of a row collapse here, before any join or shuffle by key.
     per_parent = measurements.groupBy(*MEASUREMENT_KEY, "raw_import_id").agg(
@@ -152,7 +153,7 @@ def check_constraints(raw_imports: DataFrame, measurements: DataFrame,
                       holidays: DataFrame) -> DataFrame:
     """One row per (table, check) with the number of violations; zero when clean."""
     orphans = measurements.groupBy("raw_import_id").agg(F.count(F.lit(1)).alias("_rows")).join(
-        raw_imports.select(F.col("id").alias("raw_import_id")).distinct(),
+        broadcast_if_small(raw_imports.select(F.col("id").alias("raw_import_id")).distinct()),
         on="raw_import_id", how="left_anti",
     ).agg(F.coalesce(F.sum("_rows"), F.lit(0)).alias("violation_count"))
     parts = [
