@@ -111,28 +111,25 @@ def assign_event_ids(negative_hours: DataFrame,
         *ZONE, "observation_timestamp", "event_id")
 
 
-def _event_bounds_and_prices(step_hours: int = 1) -> list:
-    ts = F.col("observation_timestamp")
-    first = F.col("event_hour_index") == 1
-    price = F.col("day_ahead_price")
+def _event_bounds_and_prices(step_hours: int = 1) -> list[str]:
+    first = "CASE WHEN event_hour_index = 1 THEN {} END"
+    starts = [f"max({first.format(c)}) AS start_{n}" for c, n in (
+        ("year", "year"), ("month", "month"), ("calendar_week", "calendar_week"),
+        ("day_of_week", "day_of_week"), ("local_hour", "local_hour"))]
     return [
-        F.min(ts).alias("event_start_utc"),
-        F.max(ts).alias("event_last_hour_utc"),
-        (F.max(ts) + F.expr(f"INTERVAL {step_hours} HOURS")).alias("event_end_utc_exclusive"),
-        F.max(F.when(first, F.col("local_timestamp"))).alias("event_start_local"),
-        F.max_by("local_timestamp", ts).alias("event_last_hour_local"),
-        F.count(F.lit(1)).alias("duration_hours"),
-        F.max(F.when(first, F.col("year"))).alias("start_year"),
-        F.max(F.when(first, F.col("month"))).alias("start_month"),
-        F.max(F.when(first, F.col("calendar_week"))).alias("start_calendar_week"),
-        F.max(F.when(first, F.col("day_of_week"))).alias("start_day_of_week"),
-        F.max(F.when(first, F.col("local_hour"))).alias("start_local_hour"),
-        F.bool_or("is_weekend").alias("contains_weekend"),
-        F.bool_or("is_holiday_de_lu").alias("contains_holiday"),
-        (F.sum(price).cast("double") / F.count(price)).alias("avg_day_ahead_price"),
-        F.min(price).cast(STORED_VALUE).alias("min_day_ahead_price"),
-        F.max(price).cast(STORED_VALUE).alias("max_day_ahead_price"),
-        F.sum(price).cast(EXACT).alias("price_integral_eur_per_mwh_hour"),
+        "min(observation_timestamp) AS event_start_utc",
+        "max(observation_timestamp) AS event_last_hour_utc",
+        f"max(observation_timestamp) + INTERVAL {step_hours} HOURS AS event_end_utc_exclusive",
+        f"max({first.format('local_timestamp')}) AS event_start_local",
+        "max_by(local_timestamp, observation_timestamp) AS event_last_hour_local",
+        "count(1) AS duration_hours",
+        *starts,
+        "bool_or(is_weekend) AS contains_weekend",
+        "bool_or(is_holiday_de_lu) AS contains_holiday",
+        "CAST(sum(day_ahead_price) AS DOUBLE) / count(day_ahead_price) AS avg_day_ahead_price",
+        f"CAST(min(day_ahead_price) AS {STORED_VALUE}) AS min_day_ahead_price",
+        f"CAST(max(day_ahead_price) AS {STORED_VALUE}) AS max_day_ahead_price",
+        f"CAST(sum(day_ahead_price) AS {EXACT}) AS price_integral_eur_per_mwh_hour",
     ]
 
 
@@ -164,25 +161,25 @@ FORECAST_ERROR_COLUMNS = [
 ]
 
 
-def _state_aggs() -> list:
+def _state_aggs() -> list[str]:
     out = []
     for s in ("actual", "forecasted"):
         for quantity in ("grid_load", "wind_generation", "solar_generation",
                          "wind_solar_generation", "residual_load"):
-            out.append(F.avg(f"{s}_{quantity}").cast("double").alias(f"avg_{s}_{quantity}"))
-        out.append(F.min(f"{s}_residual_load").cast(EXACT).alias(f"min_{s}_residual_load"))
+            out.append(f"CAST(avg({s}_{quantity}) AS DOUBLE) AS avg_{s}_{quantity}")
+        out.append(f"CAST(min({s}_residual_load) AS {EXACT}) AS min_{s}_residual_load")
         for share in ("wind_solar_load_ratio", "solar_share_of_wind_solar", "wind_share_of_wind_solar"):
-            out.append(F.avg(f"{s}_{share}").alias(f"avg_{s}_{share}"))
+            out.append(f"avg({s}_{share}) AS avg_{s}_{share}")
     return out
 
 
-def _error_aggs() -> list:
+def _error_aggs() -> list[str]:
     out = []
     for x in ERROR_QUANTITIES:
         out += [
-            F.avg(f"forecast_error_{x}").cast("double").alias(f"avg_forecast_error_{x}"),
-            F.avg(f"abs_forecast_error_{x}").cast("double").alias(f"mae_forecast_error_{x}"),
-            F.max(f"abs_forecast_error_{x}").cast(EXACT).alias(f"max_abs_forecast_error_{x}"),
+            f"CAST(avg(forecast_error_{x}) AS DOUBLE) AS avg_forecast_error_{x}",
+            f"CAST(avg(abs_forecast_error_{x}) AS DOUBLE) AS mae_forecast_error_{x}",
+            f"CAST(max(abs_forecast_error_{x}) AS {EXACT}) AS max_abs_forecast_error_{x}",
         ]
     return out
 
@@ -192,11 +189,11 @@ def event_table(event_hours: DataFrame) -> DataFrame:
 
     The three column groups come from a single ``groupBy`` so the hours are
     shuffled once.  ``start_*`` attributes are taken from the row whose
-    ``event_hour_index`` is 1, which keeps the aggregate hash-based.
+    ``event_hour_index`` is 1, which keeps the aggregate hash-based.  The
+    aggregates are written as SQL expressions, which build in one call each.
     """
-    agg = event_hours.groupBy(*EVENT_KEY).agg(
-        *_event_bounds_and_prices(), *_state_aggs(), *_error_aggs()
-    )
+    aggs = [F.expr(e) for e in (*_event_bounds_and_prices(), *_state_aggs(), *_error_aggs())]
+    agg = event_hours.groupBy(*EVENT_KEY).agg(*aggs)
     return (
         agg.withColumn("event_end_local_exclusive",
                        F.col("event_last_hour_local") + F.expr("INTERVAL 1 HOURS"))

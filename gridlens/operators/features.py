@@ -13,7 +13,7 @@ shuffle, and the holiday join, whose right side holds one row per date.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridlens.functions.sizing import broadcast_if_small
@@ -156,20 +156,17 @@ def residual_load(df: DataFrame) -> DataFrame:
 
     A missing component makes every total built on it null.
     """
-    out = df
+    exprs = []
     for s in VARIANTS:
-        wind = F.col(f"{s}_onshore_wind_generation") + F.col(f"{s}_offshore_wind_generation")
-        solar = F.col(f"{s}_solar_generation")
-        out = out.withColumns({
-            f"{s}_wind_generation": wind.cast(EXACT),
-            f"{s}_wind_solar_generation": (wind + solar).cast(EXACT),
-            f"{s}_residual_load": (F.col(f"{s}_grid_load") - wind - solar).cast(EXACT),
-        })
-    return out
-
-
-def _ratio(numerator: Column, denominator: Column) -> Column:
-    return F.try_divide(numerator.cast("double"), denominator.cast("double"))
+        wind = f"{s}_onshore_wind_generation + {s}_offshore_wind_generation"
+        solar = f"{s}_solar_generation"
+        exprs += [
+            f"CAST({wind} AS {EXACT}) AS {s}_wind_generation",
+            f"CAST({wind} + {solar} AS {EXACT}) AS {s}_wind_solar_generation",
+            f"CAST({s}_grid_load - {s}_onshore_wind_generation - {s}_offshore_wind_generation - {solar} "
+            f"AS {EXACT}) AS {s}_residual_load",
+        ]
+    return df.select("*", *[F.expr(e) for e in exprs])
 
 
 def renewable_shares(df: DataFrame) -> DataFrame:
@@ -177,27 +174,27 @@ def renewable_shares(df: DataFrame) -> DataFrame:
 
     A zero denominator gives null, never an error.
     """
-    out = df
+    def ratio(numerator: str, denominator: str) -> str:
+        return f"try_divide(CAST({numerator} AS DOUBLE), CAST({denominator} AS DOUBLE))"
+
+    exprs = []
     for s in VARIANTS:
-        ws = F.col(f"{s}_wind_solar_generation")
-        out = out.withColumns({
-            f"{s}_wind_solar_load_ratio": _ratio(ws, F.col(f"{s}_grid_load")),
-            f"{s}_solar_share_of_wind_solar": _ratio(F.col(f"{s}_solar_generation"), ws),
-            f"{s}_wind_share_of_wind_solar": _ratio(F.col(f"{s}_wind_generation"), ws),
-        })
-    return out
+        ws = f"{s}_wind_solar_generation"
+        exprs += [
+            f"{ratio(ws, f'{s}_grid_load')} AS {s}_wind_solar_load_ratio",
+            f"{ratio(f'{s}_solar_generation', ws)} AS {s}_solar_share_of_wind_solar",
+            f"{ratio(f'{s}_wind_generation', ws)} AS {s}_wind_share_of_wind_solar",
+        ]
+    return df.select("*", *[F.expr(e) for e in exprs])
 
 
 def forecast_errors(df: DataFrame) -> DataFrame:
     """Actual minus forecast and its absolute value for load, wind, solar and residual load."""
-    out = df
+    exprs = []
     for x in ERROR_QUANTITIES:
-        err = (F.col(f"actual_{x}") - F.col(f"forecasted_{x}")).cast(EXACT)
-        out = out.withColumns({
-            f"forecast_error_{x}": err,
-            f"abs_forecast_error_{x}": F.abs(err).cast(EXACT),
-        })
-    return out
+        err = f"CAST(actual_{x} - forecasted_{x} AS {EXACT})"
+        exprs += [f"{err} AS forecast_error_{x}", f"CAST(abs({err}) AS {EXACT}) AS abs_forecast_error_{x}"]
+    return df.select("*", *[F.expr(e) for e in exprs])
 
 
 def hourly_system_features(measurements: DataFrame, holidays: DataFrame,
