@@ -16,7 +16,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridlens.operators.features import STORED_VALUE, EXACT
@@ -49,53 +49,53 @@ def number_runs(rows: DataFrame, zone_cols: Sequence[str] = ZONE,
     steps since the run's start because runs have no gaps.  ``ts_col`` must
     be unique within a zone.
     """
-    zone = list(zone_cols)
-    secs = F.unix_micros(F.col(ts_col))
+    zone = ", ".join(zone_cols)
     step = step_seconds * 1_000_000
-    bucket_span = bucket_days * 86_400 * 1_000_000
-    in_bucket = Window.partitionBy(*zone, "_bucket").orderBy("_us")
-    so_far = in_bucket.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-
-    scanned = (
-        rows.withColumn("_us", secs)
-        .withColumn("_bucket", F.floor(F.col("_us") / bucket_span))
-        .withColumn("_prev", F.lag("_us").over(in_bucket))
-        .withColumn("_starts_here", F.col("_prev").isNotNull() & (F.col("_us") - F.col("_prev") != step))
-        .withColumn("_starts_so_far", F.sum(F.col("_starts_here").cast("long")).over(so_far))
-        .withColumn("_last_start", F.max(F.when(F.col("_starts_here"), F.col("_us"))).over(so_far))
+    span = bucket_days * 86_400 * 1_000_000
+    in_bucket = f"PARTITION BY {zone}, _bucket ORDER BY _us"
+    so_far = f"({in_bucket} ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)"
+
+    def add(df: DataFrame, *exprs: str) -> DataFrame:
+        return df.select("*", *[F.expr(e) for e in exprs])
+
+    scanned = add(rows, f"unix_micros({ts_col}) AS _us")
+    scanned = add(scanned, f"floor(_us / {span}) AS _bucket")
+    # the first row of a bucket has no predecessor here; the bucket table decides it
+    scanned = add(scanned, f"coalesce(_us - lag(_us) OVER ({in_bucket}) != {step}, false) AS _starts_here")
+    scanned = add(
+        scanned,
+        f"sum(CAST(_starts_here AS BIGINT)) OVER {so_far} AS _starts_so_far",
+        f"max(CASE WHEN _starts_here THEN _us END) OVER {so_far} AS _last_start",
     )
     if checkpoint:
         ensure_checkpoint_dir(rows.sparkSession)
         scanned = scanned.checkpoint(eager=True)
-    buckets = scanned.groupBy(*zone, "_bucket").agg(
-        F.min("_us").alias("_first"),
-        F.max("_us").alias("_last"),
-        F.sum(F.col("_starts_here").cast("long")).alias("_inner_starts"),
-        F.max(F.when(F.col("_starts_here"), F.col("_us"))).alias("_inner_last_start"),
-    )
-    by_bucket = Window.partitionBy(*zone).orderBy("_bucket")
-    before = by_bucket.rowsBetween(Window.unboundedPreceding, -1)
-    prev_last = F.lag("_last").over(by_bucket)
-    buckets = (
-        buckets.withColumn("_first_starts", prev_last.isNull() | (F.col("_first") - prev_last != step))
-        .withColumn("_bucket_starts", F.col("_inner_starts") + F.col("_first_starts").cast("long"))
-        .withColumn("_bucket_last_start", F.coalesce(
-            F.col("_inner_last_start"), F.when(F.col("_first_starts"), F.col("_first"))))
-        .withColumn("_offset", F.coalesce(F.sum("_bucket_starts").over(before), F.lit(0)))
-        .withColumn("_carried_start", F.max("_bucket_last_start").over(before))
-        .select(*zone, "_bucket", "_first", "_first_starts", "_offset", "_carried_start")
-    )
-    start = F.coalesce(
-        F.col("_last_start"), F.when(F.col("_first_starts"), F.col("_first")), F.col("_carried_start")
-    )
-    return (
-        scanned.join(buckets, on=[*zone, "_bucket"])
-        .withColumn("event_id", (F.col("_offset") + F.col("_first_starts").cast("long")
-                                 + F.col("_starts_so_far")).cast("long"))
-        .withColumn("event_hour_index", ((F.col("_us") - start) / step + 1).cast("int"))
-        .drop("_us", "_bucket", "_prev", "_starts_here", "_starts_so_far", "_last_start",
-              "_first", "_first_starts", "_offset", "_carried_start")
+    buckets = scanned.groupBy(*zone_cols, "_bucket").agg(*[F.expr(e) for e in (
+        "min(_us) AS _first", "max(_us) AS _last",
+        "sum(CAST(_starts_here AS BIGINT)) AS _inner_starts",
+        "max(CASE WHEN _starts_here THEN _us END) AS _inner_last_start",
+    )])
+    by_bucket = f"PARTITION BY {zone} ORDER BY _bucket"
+    before = f"({by_bucket} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+    buckets = add(buckets, f"coalesce(_first - lag(_last) OVER ({by_bucket}) != {step}, true) AS _first_starts")
+    buckets = add(
+        buckets,
+        "_inner_starts + CAST(_first_starts AS BIGINT) AS _bucket_starts",
+        "coalesce(_inner_last_start, CASE WHEN _first_starts THEN _first END) AS _bucket_last_start",
     )
+    buckets = add(
+        buckets,
+        f"coalesce(sum(_bucket_starts) OVER {before}, 0) AS _offset",
+        f"max(_bucket_last_start) OVER {before} AS _carried_start",
+    ).select(*zone_cols, "_bucket", "_first", "_first_starts", "_offset", "_carried_start")
+    joined = scanned.join(buckets, on=[*zone_cols, "_bucket"])
+    start = "coalesce(_last_start, CASE WHEN _first_starts THEN _first END, _carried_start)"
+    return add(
+        joined,
+        "CAST(_offset + CAST(_first_starts AS BIGINT) + _starts_so_far AS BIGINT) AS event_id",
+        f"CAST((_us - {start}) / {step} + 1 AS INT) AS event_hour_index",
+    ).drop("_us", "_bucket", "_starts_here", "_starts_so_far", "_last_start",
+           "_first", "_first_starts", "_offset", "_carried_start")
 
 
 def negative_price_event_hours(negative_hours: DataFrame,
