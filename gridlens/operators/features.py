@@ -82,7 +82,7 @@ def hourly_market_features(measurements: DataFrame,
         F.col("resolution") == settings.hourly_resolution
     )
     aggs = [
-        F.max(F.when(F.col("series_name") == series, F.col("value"))).cast(STORED_VALUE).alias(wide)
+        F.expr(f"CAST(max(CASE WHEN series_name = '{series}' THEN value END) AS {STORED_VALUE}) AS {wide}")
         for series, wide in WIDE_SERIES
     ]
     return hourly.groupBy(*KEY).agg(*aggs)
