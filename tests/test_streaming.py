@@ -33,3 +33,14 @@ def test_live_events_match_batch_events(spark, sf001, tmp_path):
     # only an event still open at the end of the stream may be held back, one per region at most
     assert len({r[0] for r in missing}) == len(missing)
     assert live.count() == live.select("region", "event_start_utc").distinct().count()
+
+
+def test_stream_reader_accepts_a_folder(spark, sf0001, tmp_path):
+    folder = str(tmp_path / "measurements")
+    spark.read.parquet(table_path(sf0001, "measurements")).write.parquet(folder)
+    schema = spark.read.parquet(folder).schema
+    stream = read_parquet_stream(spark, folder, schema, files_per_trigger=1)
+    query = (stream.writeStream.format("parquet").option("path", str(tmp_path / "copy"))
+             .option("checkpointLocation", str(tmp_path / "ck")).trigger(availableNow=True).start())
+    query.awaitTermination()
+    assert spark.read.parquet(str(tmp_path / "copy")).count() == spark.read.parquet(folder).count()
