@@ -57,21 +57,34 @@ def _pieces(text: bytes) -> Iterator[bytes]:
     yield text[start:]
 
 
-def word_hashes(text: bytes) -> np.ndarray:
-    """One hash per word of a text, in order."""
-    found = []
+def word_spans(text: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hash, first byte and end (exclusive) of every word of a text, in order."""
+    found = [(np.empty(0, np.uint64), np.empty(0, np.int64), np.empty(0, np.int64))]
+    offset = 0
     for piece in _pieces(text.lower()):
         raw = np.frombuffer(piece, np.uint8)
         edges = np.diff(np.concatenate(([True], _IS_SPACE[raw], [True])).astype(np.int8))
         starts, ends = np.flatnonzero(edges == -1), np.flatnonzero(edges == 1)
-        if not len(starts):
-            continue
-        long = len(raw) > PIECE_BYTES
-        powers = _powers(_BASE, len(raw)) if long else _POWERS[:len(raw)]
-        sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum(_BYTE_VALUES[raw] * powers, dtype=np.uint64)))
-        scale = np.ones(1, np.uint64) if long else _INVERSE_POWERS[starts]
-        found.append(mix((sums[ends] - sums[starts]) * scale))
-    return np.concatenate(found) if found else np.empty(0, np.uint64)
+        if len(starts):
+            found.append((range_hashes(_BYTE_VALUES[raw], starts, ends), starts + offset, ends + offset))
+        offset += len(piece)
+    hashes, starts, ends = (np.concatenate(part) for part in zip(*found, strict=True))
+    return hashes, starts, ends
+
+
+def word_hashes(text: bytes) -> np.ndarray:
+    """One hash per word of a text, in order."""
+    return word_spans(text)[0]
+
+
+def range_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """One hash per range of a sequence; equal ranges have equal hashes, wherever they lie."""
+    if len(values) > len(_POWERS):
+        powers, inverse = _powers(_BASE, len(values)), _powers(pow(_BASE, -1, 1 << 64), len(values))
+    else:
+        powers, inverse = _POWERS[:len(values)], _INVERSE_POWERS
+    sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum(values * powers, dtype=np.uint64)))
+    return mix((sums[ends] - sums[starts]) * inverse[starts])
 
 
 def sequence_hashes(words: np.ndarray, length: int) -> np.ndarray:
