@@ -34,6 +34,8 @@ MIN_SKETCH_WORDS = 64
 MIN_BITS = 3
 FOLD_BITS = 512
 CELL_ROWS = 4096
+#: Up to so many pairs, 16 bytes each, their ids go to every task that reads texts.
+BROADCAST_PAIRS = 1_000_000
 
 
 def _band_tops() -> np.ndarray:
@@ -168,6 +170,9 @@ def _verified(pairs: DataFrame, texts: DataFrame, shingle_words: int, percent: i
                 keep.append(100 * both >= percent * (len(one) + len(two) - both))
             yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
+    pairs = pairs.checkpoint()
+    if pairs.count() <= BROADCAST_PAIRS:  # then only the texts that occur in pairs are moved
+        texts = texts.join(F.broadcast(pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()), "id", "left_semi")
     first = texts.select(F.col("id").alias("a"), F.col("text").alias("text_a"))
     second = texts.select(F.col("id").alias("b"), F.col("text").alias("text_b"))
     return pairs.join(first, "a").join(second, "b").select("a", "b", "text_a", "text_b").mapInArrow(run, "a long, b long").distinct()
@@ -190,9 +195,10 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, min_percent:
 
     filled = sets.where("doc_id is not null and n_shingles > 0")
     classes = filled.groupBy("set_key").agg(F.min("doc_id").alias("id"), F.first("n_shingles").alias("n_shingles"), F.first("fold").alias("fold"))
-    texts = docs.join(classes.select(F.col("id").alias("doc_id")).distinct(), "doc_id", "left_semi").select(F.col("doc_id").alias("id"), "text")
+    texts = docs.select(F.col("doc_id").alias("id"), "text")
+    distinct_texts = texts.join(classes.select("id").distinct(), "id", "left_semi")
 
-    keys = texts.mapInArrow(_keys(shingle_words, min_percent), "key long, id long")
+    keys = distinct_texts.mapInArrow(_keys(shingle_words, min_percent), "key long, id long")
     so_far = Window.partitionBy("key").orderBy("id").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     met = keys.withColumn("centre", F.min("id").over(so_far)).where("centre != id").checkpoint()
 
