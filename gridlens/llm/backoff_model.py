@@ -96,7 +96,7 @@ def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
         keys = pair_keys(tokens(text), states)
         return keys[keys != 0]
 
-    pairs = training.select("text").mapInArrow(_counts(arcs), sums).groupBy("key").agg(F.sum("n").alias("n"))
+    pairs = training.select("text").mapInArrow(_counts(arcs), sums).groupBy("key").agg(F.sum("n").alias("n")).checkpoint()
     chunks = int(total // CHUNK_WORDS) + 1
     dealt = docs.select("doc_id", "text", F.pmod(F.xxhash64("doc_id", "text"), F.lit(chunks)).alias("chunk")).repartition(chunks, "chunk")
 

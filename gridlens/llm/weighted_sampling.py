@@ -40,9 +40,16 @@ def _term_weights(words: Column) -> Column:
     return _bind(F.sort_array(F.transform(words, lambda w: F.xxhash64(w))), runs)
 
 
-def _uniform(term: Column, number: int) -> Column:
-    """A number above 0 and below 1 that only depends on the term."""
-    return (F.shiftrightunsigned(F.xxhash64(term, F.lit(number)), 33) + F.lit(0.5)) / F.lit(_SCALE)
+def _uniforms(term: Column, number: int) -> tuple[Column, Column]:
+    """Two numbers above 0 and below 1 that only depend on the term."""
+    bits = F.xxhash64(term, F.lit(number))
+    return (F.shiftrightunsigned(bits, 33) + F.lit(0.5)) / F.lit(_SCALE), (bits.bitwiseAND(F.lit((1 << 31) - 1)) + F.lit(0.5)) / F.lit(_SCALE)
+
+
+def _gamma(term: Column, number: int) -> Column:
+    """A gamma variate of shape 2 that only depends on the term."""
+    one, other = _uniforms(term, number)
+    return -F.log(one * other)
 
 
 def _sample(entry: Column) -> Column:
@@ -50,18 +57,18 @@ def _sample(entry: Column) -> Column:
     term, weight = entry["term"], entry["weight"]
 
     def value(rate: Column) -> Column:
-        shift = _uniform(term, 3)
+        shift = _uniforms(term, 3)[0]
 
         def packed(level: Column) -> Column:
             # log of c / (y * exp(r)) with y = exp(r * (level - shift))
-            size = F.log(-F.log(_uniform(term, 4) * _uniform(term, 5))) - rate * (level - shift + 1)
+            size = F.log(_gamma(term, 2)) - rate * (level - shift + 1)
             ordered = F.least(F.greatest(((size + 48) * F.lit(float(1 << 18))).cast("long"), F.lit(0)), F.lit((1 << 24) - 1))
             identity = F.shiftrightunsigned(F.xxhash64(term, level), 32)
             return F.shiftleft(F.pmod(term, F.lit(PARTS)), 56) + F.shiftleft(ordered, 32) + identity
 
         return _bind(F.floor(F.log(weight) / rate + shift), packed)
 
-    return _bind(-F.log(_uniform(term, 1) * _uniform(term, 2)), value)
+    return _bind(_gamma(term, 1), value)
 
 
 def fingerprint(text: Column) -> Column:
@@ -102,30 +109,26 @@ def edit_fingerprints(docs: DataFrame) -> DataFrame:
     Returns per row ``doc_id``, ``n_chars``, ``edited_sha256``, ``fingerprint``,
     ``edited_fingerprint``, ``near_edited`` and ``near_next`` (likeness to the edited
     text and to the next document).  A null text is empty.  Of several texts under
-    one ``doc_id`` the one with the smallest hash is its neighbour's next document.
+    one ``doc_id`` the one that sorts first is its neighbour's next document.
     A row without ``doc_id`` has no next document: its last third is cut off.
     """
     ensure_checkpoint_dir(docs.sparkSession)
-    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text")).withColumn("text_key", F.xxhash64("text"))
-    prints = docs.select("doc_id", "text_key", F.length("text").alias("n_chars"), fingerprint(F.col("text")).alias("fingerprint")).checkpoint()
-
-    one = prints.where("doc_id is not null").groupBy("doc_id").agg(F.min("text_key").alias("text_key"))
-    need = prints.groupBy("doc_id").agg(F.max(F.floor(F.col("n_chars") / 3)).alias("need"))
-    asked = next_documents(prints).join(need, "doc_id").select(F.col("doc_id").alias("asker"), F.col("next_id").alias("doc_id"), "need")
-    asked = asked.join(one, "doc_id")
-    heads = docs.join(asked, ["doc_id", "text_key"]).select(F.col("asker").alias("doc_id"), F.expr("left(text, need)").alias("head")).dropDuplicates(["doc_id"])
-    nexts = prints.join(asked, ["doc_id", "text_key"]).select(F.col("asker").alias("doc_id"), F.col("fingerprint").alias("next_fingerprint")).dropDuplicates(["doc_id"])
-
-    own = prints.select("doc_id", "text_key", "n_chars", "fingerprint").dropDuplicates(["doc_id", "text_key"])
-    third = F.expr("cast(floor(length(text) / 3) as int)")
-    edited = docs.join(heads, "doc_id", "left").select(
-        "doc_id", "text_key",
-        F.concat(F.expr("left(text, length(text) - cast(floor(length(text) / 3) as int))"), F.coalesce(F.left("head", third), F.lit(""))).alias("edited"))
-    edited = edited.select("doc_id", "text_key", F.sha2("edited", 256).alias("edited_sha256"), fingerprint(F.col("edited")).alias("edited_fingerprint"))
-    same = edited["doc_id"].eqNullSafe(own["doc_id"]) & (edited["text_key"] == own["text_key"])
-    return (
-        edited.join(own, same).drop(own["doc_id"]).drop(own["text_key"]).join(nexts, "doc_id", "left")
-        .select("doc_id", F.col("n_chars").cast("long").alias("n_chars"), "edited_sha256", "fingerprint", "edited_fingerprint",
-                likeness(F.col("fingerprint"), F.col("edited_fingerprint")).alias("near_edited"),
-                likeness(F.col("fingerprint"), F.col("next_fingerprint")).alias("near_next"))
-    )
+    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
+    named = docs.where("doc_id is not null")
+
+    # each document's next one sends it the start of its text and its fingerprint
+    need = named.groupBy("doc_id").agg(F.max(F.floor(F.length("text") / 3)).cast("int").alias("need"))
+    asked = next_documents(need).join(need, "doc_id").select(F.col("next_id").alias("doc_id"), F.col("doc_id").alias("asker"), "need")
+    sent = named.join(asked, "doc_id").select(F.col("asker").alias("doc_id"), F.struct(F.expr("left(text, need)").alias("head"), fingerprint(F.col("text")).alias("fingerprint")).alias("next"))
+    sent = sent.groupBy("doc_id").agg(F.min("next").alias("next"))
+
+    alone = docs.where("doc_id is null").withColumn("next", F.lit(None).cast(sent.schema["next"].dataType))
+    third = "cast(floor(length(text) / 3) as int)"
+    edited = F.concat(F.expr(f"left(text, length(text) - {third})"), F.coalesce(F.expr(f"left(next.head, {third})"), F.lit("")))
+    prints = named.join(sent, "doc_id").union(alone).select(
+        "doc_id", F.length("text").cast("long").alias("n_chars"), F.sha2(edited, 256).alias("edited_sha256"),
+        fingerprint(F.col("text")).alias("fingerprint"), fingerprint(edited).alias("edited_fingerprint"), F.col("next.fingerprint").alias("next_fingerprint"))
+    return prints.select(
+        "doc_id", "n_chars", "edited_sha256", "fingerprint", "edited_fingerprint",
+        likeness(F.col("fingerprint"), F.col("edited_fingerprint")).alias("near_edited"),
+        likeness(F.col("fingerprint"), F.col("next_fingerprint")).alias("near_next"))
