@@ -30,6 +30,20 @@ def _system(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ft.hourly_system_features(t.measurements, t.holidays, DEFAULT_SETTINGS)
 
 
+def _priced(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Features of the hours with a price, from price rows alone."""
+    t = Tables(spark, tables_dir)
+    return ft.hourly_system_features(t.measurements.filter("series_name = 'day_ahead_price'"), t.holidays, DEFAULT_SETTINGS)
+
+
+def _priced_negative(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ft.negative_price_hours(_priced(spark, tables_dir), DEFAULT_SETTINGS)
+
+
+def _priced_event_hours(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ev.negative_price_event_hours(_priced_negative(spark, tables_dir).select(*ev.PRICE_COLUMNS), DEFAULT_SETTINGS)
+
+
 def _negative(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ft.negative_price_hours(_system(spark, tables_dir), DEFAULT_SETTINGS)
 
@@ -39,7 +53,7 @@ def _event_hours(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _events(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return ev.negative_price_events(_event_hours(spark, tables_dir))
+    return ev.negative_price_events(_priced_event_hours(spark, tables_dir))
 
 
 # Hourly features ----------------------------------------------------------
@@ -96,12 +110,12 @@ def hourly_negative_price_features_job(spark: SparkSession, tables_dir: str) ->
 
 def assign_event_ids_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The event number of every negative-price hour."""
-    return ev.assign_event_ids(_negative(spark, tables_dir))
+    return ev.assign_event_ids(_priced_negative(spark, tables_dir).select(*ev.PRICE_COLUMNS))
 
 
 def negative_price_event_hours_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Negative-price hours with event number and position in the event."""
-    return _event_hours(spark, tables_dir).select(
+    return _priced_event_hours(spark, tables_dir).select(
         *ev.ZONE, "observation_timestamp", "event_id", "event_hour_index", "day_ahead_price")
 
 
@@ -134,12 +148,12 @@ def quarter_hour_negative_price_events_job(spark: SparkSession, tables_dir: str)
 
 def negative_hours_per_year_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Negative-price hours per region and local year, zero allowed."""
-    return rp.negative_hours_per_year(_system(spark, tables_dir))
+    return rp.negative_hours_per_year(_priced(spark, tables_dir))
 
 
 def negative_hours_by_month_hour_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Negative-price hours per region, local month and hour."""
-    return rp.negative_hours_by_month_hour(_negative(spark, tables_dir))
+    return rp.negative_hours_by_month_hour(_priced_negative(spark, tables_dir))
 
 
 def month_hour_matrix_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -149,7 +163,7 @@ def month_hour_matrix_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def negative_share_by_calendar_type_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Negative-price share among holiday, weekend and weekday hours."""
-    return rp.negative_share_by_calendar_type(_system(spark, tables_dir))
+    return rp.negative_share_by_calendar_type(_priced(spark, tables_dir))
 
 
 def residual_load_by_price_group_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -174,7 +188,7 @@ def wind_solar_share_by_year_job(spark: SparkSession, tables_dir: str) -> DataFr
 
 def hours_and_events_by_year_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Negative hours by own year beside events by start year, long form."""
-    return rp.hours_and_events_by_year(_event_hours(spark, tables_dir))
+    return rp.hours_and_events_by_year(_priced_event_hours(spark, tables_dir))
 
 
 def event_duration_distribution_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -199,7 +213,7 @@ def usable_events_by_runtime_job(spark: SparkSession, tables_dir: str) -> DataFr
 
 def approx_price_quantiles_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Sketch-based price percentiles per region and year."""
-    return rp.approx_price_quantiles(_system(spark, tables_dir))
+    return rp.approx_price_quantiles(_priced(spark, tables_dir))
 
 
 def approx_residual_load_deciles_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -209,7 +223,7 @@ def approx_residual_load_deciles_job(spark: SparkSession, tables_dir: str) -> Da
 
 def negative_price_zone_ranking_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Top regions per year by negative-hour share, with event counts."""
-    return rp.negative_price_zone_ranking(_system(spark, tables_dir))
+    return rp.negative_price_zone_ranking(_priced(spark, tables_dir))
 
 
 # Quality -------------------------------------------------------------------
@@ -393,28 +407,23 @@ def negative_price_report_suite_job(spark: SparkSession, tables_dir: str) -> Dat
 def live_negative_price_events_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Run live event detection over the stored measurements read as a stream.
 
-    The closed events are appended to a Parquet sink in a run folder, which
-    is read back once the stream has processed everything available.
+    The stream's events are kept in a run folder and read back once it has
+    processed everything available.
     """
     from gridlens.sources.tables import table_path
     from gridlens.streaming import read_parquet_stream
-    from gridlens.streaming.live_events import live_negative_price_events
+    from gridlens.streaming.live_events import read_live_events, start_live_events
 
     run = new_run_dir(spark, "live_negative_price_events")
     schema = Tables(spark, tables_dir).measurements.schema
     stream = read_parquet_stream(spark, table_path(tables_dir, "measurements"), schema)
-    query = (
-        live_negative_price_events(stream).writeStream.format("parquet").outputMode("append")
-        .option("path", f"{run}/events").option("checkpointLocation", f"{run}/checkpoint")
-        .trigger(availableNow=True).start()
-    )
-    query.awaitTermination()
-    return spark.read.parquet(f"{run}/events")
+    start_live_events(stream, run).awaitTermination()
+    return read_live_events(spark, run)
 
 
 def negative_price_depth_by_hour_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Count, mean and lowest negative price per region, local month and hour."""
-    return rp.negative_price_depth_by_hour(_negative(spark, tables_dir))
+    return rp.negative_price_depth_by_hour(_priced_negative(spark, tables_dir))
 
 
 def forecast_error_by_price_group_job(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -26,6 +26,11 @@ from gridlens.settings import DEFAULT_SETTINGS, MarketSettings
 ZONE = ["region", "resolution"]
 EVENT_KEY = [*ZONE, "event_id"]
 HOUR_SECONDS = 3600
+#: What the bounds, calendar and prices of events are made from.
+PRICE_COLUMNS = [
+    *ZONE, "observation_timestamp", "day_ahead_price", "local_timestamp", "local_date", "local_hour", "day_of_week",
+    "calendar_week", "month", "year", "is_weekend", "is_holiday_de_lu",
+]
 
 
 def _season(month):
@@ -192,19 +197,23 @@ def event_table(event_hours: DataFrame) -> DataFrame:
     ``event_hour_index`` is 1, which keeps the aggregate hash-based.  The
     aggregates are written as SQL expressions, which build in one call each.
     """
-    aggs = [F.expr(e) for e in (*_event_bounds_and_prices(), *_state_aggs(), *_error_aggs())]
-    agg = event_hours.groupBy(*EVENT_KEY).agg(*aggs)
+    more = [*_state_aggs(), *_error_aggs()]
+    return _aggregated(event_hours, more).select(*EVENT_COLUMNS, *STATE_COLUMNS, *FORECAST_ERROR_COLUMNS)
+
+
+def _aggregated(event_hours: DataFrame, more: Sequence[str] = ()) -> DataFrame:
+    """Bounds, calendar and prices of every event, and ``more`` aggregates."""
+    aggs = [F.expr(e) for e in (*_event_bounds_and_prices(), *more)]
     return (
-        agg.withColumn("event_end_local_exclusive",
+        event_hours.groupBy(*EVENT_KEY).agg(*aggs).withColumn("event_end_local_exclusive",
                        F.col("event_last_hour_local") + F.expr("INTERVAL 1 HOURS"))
         .withColumn("start_season", _season(F.col("start_month")))
-        .select(*EVENT_COLUMNS, *STATE_COLUMNS, *FORECAST_ERROR_COLUMNS)
     )
 
 
 def negative_price_events(event_hours: DataFrame) -> DataFrame:
     """One row per event: UTC and local bounds, duration, start calendar, flags, prices."""
-    return event_table(event_hours).select(*EVENT_COLUMNS)
+    return _aggregated(event_hours).select(*EVENT_COLUMNS)
 
 
 def event_system_state(event_hours: DataFrame) -> DataFrame:

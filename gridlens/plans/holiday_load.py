@@ -11,7 +11,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from gridlens.operators.holidays import generate_holidays
-from gridlens.plans.store import TableStore
+from gridlens.plans.store import TableStore, append_unseen
 from gridlens.session import ensure_checkpoint_dir
 from gridlens.sources.chunks import natural_key_id
 from gridlens.sources.holiday_file import (
@@ -82,7 +82,7 @@ def ingest_holidays(store: TableStore, raw: DataFrame, strict: bool = False) ->
     for name in reversed(list(tests)):
         rule = F.when(tests[name], F.lit(name)).otherwise(rule)
     flagged = ordered.withColumn("rule", rule)
-    store.append("holiday_quarantine", flagged.filter(F.col("rule").isNotNull()).select(
+    append_unseen(store, "holiday_quarantine", flagged.filter(F.col("rule").isNotNull()).select(
         *[F.col(c).cast("string") for c in CSV_HEADER], "rule"))
     valid = flagged.filter(F.col("rule").isNull())
     table, _ = upsert_holidays(store, load_holidays(valid, keep=("file_order",)))

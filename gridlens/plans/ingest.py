@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridlens.functions.sizing import broadcast_if_small
-from gridlens.plans.store import TableStore
+from gridlens.plans.store import TableStore, append_unseen
 from gridlens.session import ensure_checkpoint_dir
 from gridlens.settings import DEFAULT_SETTINGS, MarketSettings
 from gridlens.sources.catalog import SERIES_KEY, active_series
@@ -83,6 +83,11 @@ def insert_raw_imports(store: TableStore, records: DataFrame) -> DataFrame:
     return outcome.select(*RAW_KEY, "existed", "raw_import_id")
 
 
+def quarantine_payloads(store: TableStore, rows: DataFrame) -> None:
+    """Append payloads that cannot be loaded, each once however often it is seen."""
+    append_unseen(store, "payload_quarantine", rows.distinct())
+
+
 def first_write_per_key(candidates: DataFrame) -> DataFrame:
     """The candidate of each natural key from the earliest fetch, then the earliest array position.
 
@@ -140,8 +145,9 @@ def ingest_series(store: TableStore, catalog: DataFrame, chunk_index: DataFrame,
                   settings: MarketSettings = DEFAULT_SETTINGS) -> DataFrame:
     """Load the fetched chunks of every active series; one report row per active series.
 
-    Waves split the selected chunks by a hash of their key; each wave is
-    written completely (raw imports, then measurements) before the next.
+    Waves split the selected chunks by series, so that all candidates of an hour
+    share a wave; each wave is written completely (raw imports, then
+    measurements) before the next.
     ``stop_after_waves`` raises ``IngestStopped`` after that many waves,
     which is how an interrupted load is exercised.
     """
@@ -157,9 +163,9 @@ def ingest_series(store: TableStore, catalog: DataFrame, chunk_index: DataFrame,
         selected = entries.select(*CHUNK_KEY)
     selected = selected.checkpoint(eager=True)
     latest = latest_chunk_payloads(chunk_payloads).join(selected, on=CHUNK_KEY, how="left_semi")
-    latest = latest.withColumn("_wave", F.pmod(F.xxhash64(*CHUNK_KEY), F.lit(waves))).checkpoint(eager=True)
+    latest = latest.withColumn("_wave", F.pmod(F.xxhash64(*SERIES_KEY), F.lit(waves))).checkpoint(eager=True)
 
-    store.append("payload_quarantine", payloads_without_series(latest))
+    quarantine_payloads(store, payloads_without_series(latest))
     loadable = latest.filter(has_series_key(F.col("payload")))
     appended_parts = []
     for wave in range(waves):

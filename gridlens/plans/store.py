@@ -125,3 +125,10 @@ class TableStore:
         stay on disk, superseded, until an operator removes them.
         """
         return self.replace(name, self.read(name))
+
+
+def append_unseen(store: TableStore, name: str, rows: DataFrame) -> None:
+    """Append the rows that the table does not hold yet, so that a repeated load adds none."""
+    stored = store.read(name)
+    same = [rows[c].eqNullSafe(stored[c]) for c in rows.columns]
+    store.append(name, rows.join(stored, same, "left_anti"))

@@ -49,7 +49,7 @@ def publish_analysis_views(spark: SparkSession, tables: dict[str, DataFrame | No
         "hourly_system_features": system,
         "hourly_negative_price_features": negative,
         "negative_price_event_hours": hours,
-        "negative_price_events": ev.negative_price_events(hours),
+        "negative_price_events": event_rows,
         "yearly_negative_price_event_summary": ev.yearly_negative_price_event_summary(event_rows),
     }
     for name, df in views.items():

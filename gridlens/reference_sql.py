@@ -3,8 +3,9 @@
 Each query that can be stated in plain SQL has a ``<name>.sql`` file beside
 the code that computes it.  A file may start with ``-- uses: a, b`` naming
 other files it reads as views; ``reference_sql(name)`` returns one
-self-contained statement with those views inlined as CTEs.  The tests run
-these statements in DuckDB and compare them with the Spark jobs.
+statement with those views inlined as CTEs.  A used name without a file is a
+table that the caller provides, such as the pivoted ``hourly_market_features``.
+The tests run these statements in DuckDB and compare them with the Spark jobs.
 """
 
 from __future__ import annotations
@@ -26,6 +27,10 @@ def _path(name: str, extra_dirs: tuple[Path, ...] = ()) -> Path:
     raise KeyError(name)
 
 
+def _exists(name: str, extra_dirs: tuple[Path, ...] = ()) -> bool:
+    return any((d / f"{name}.sql").exists() for d in (*extra_dirs, *_SQL_DIRS))
+
+
 def available() -> list[str]:
     """Names of all queries with reference SQL."""
     return sorted(p.stem for d in _SQL_DIRS if d.exists() for p in d.glob("*.sql"))
@@ -43,6 +48,14 @@ def _parse(name: str, extra_dirs: tuple[Path, ...] = ()) -> tuple[list[str], str
     return uses, "\n".join(body).strip()
 
 
+def provided_tables(name: str, extra_dirs: tuple[Path, ...] = ()) -> set[str]:
+    """Names that the statement of ``name`` uses, directly or not, but that have no file."""
+    found: set[str] = set()
+    for dep in _parse(name, extra_dirs)[0]:
+        found |= provided_tables(dep, extra_dirs) if _exists(dep, extra_dirs) else {dep}
+    return found
+
+
 def reference_sql(name: str, extra_dirs: tuple[Path, ...] = ()) -> str:
     """The self-contained reference statement of query ``name``.
 
@@ -52,7 +65,7 @@ def reference_sql(name: str, extra_dirs: tuple[Path, ...] = ()) -> str:
 
     def visit(n: str) -> None:
         for dep in _parse(n, extra_dirs)[0]:
-            if dep not in order:
+            if dep not in order and _exists(dep, extra_dirs):
                 visit(dep)
                 order.append(dep)
 

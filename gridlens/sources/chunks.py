@@ -86,11 +86,11 @@ def url_matches_chunk() -> F.Column:
 def latest_chunk_payloads(chunk_payloads: DataFrame) -> DataFrame:
     """The most recent fetch of every chunk; ties on time take the greatest payload.
 
-    A row whose URL is not the payload URL of its own chunk is a mislabelled
-    copy; it is picked only when its chunk has no correctly labelled row.  The
-    pick is a ``max`` over a struct, combined before the shuffle.
+    Of copies fetched at the same time the one whose URL is the payload URL of its
+    own chunk is picked, since the others are mislabelled.  The pick is a ``max``
+    over a struct, combined before the shuffle.
     """
-    latest = F.max(F.struct(url_matches_chunk().alias("url_ok"), "fetched_at", "payload", "source_url"))
+    latest = F.max(F.struct("fetched_at", "payload", url_matches_chunk().alias("url_ok"), "source_url"))
     return (
         chunk_payloads.groupBy(*CHUNK_KEY)
         .agg(latest.alias("_latest"))

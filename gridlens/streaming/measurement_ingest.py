@@ -16,9 +16,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from gridlens.plans.ingest import insert_measurements
+from gridlens.plans.ingest import insert_measurements, quarantine_payloads
 from gridlens.plans.store import TableStore
-from gridlens.sources.catalog import SERIES_KEY
 from gridlens.sources.payloads import explode_payloads, payloads_without_series
 from gridlens.streaming import read_parquet_stream
 
@@ -31,22 +30,23 @@ PAYLOAD_STREAM_SCHEMA = T.StructType([
 
 
 def series_from_raw_imports(raw_imports: DataFrame) -> DataFrame:
-    """Name and unit of every series that has stored chunk records."""
-    return raw_imports.groupBy(*SERIES_KEY).agg(
+    """Name and unit of every series id with stored chunk records, whatever the region."""
+    return raw_imports.groupBy("source_series_id").agg(
         F.min("series_name").alias("series_name"), F.min("unit").alias("unit"))
 
 
 def start_measurement_ingest(spark: SparkSession, source_dir: str, store: TableStore,
                              series: DataFrame, checkpoint_location: str,
-                             files_per_trigger: int = 1) -> StreamingQuery:
+                             files_per_trigger: int | None = None) -> StreamingQuery:
     """Start a stream over payload Parquet files that appends new measurements.
 
-    Files are picked up oldest first, ``files_per_trigger`` per micro-batch.
+    Files are picked up oldest first, ``files_per_trigger`` per micro-batch or all
+    that are there.  Within a micro-batch the earliest fetch of a key wins.
     The query processes what is available and stops (``availableNow``).
     """
     stream = read_parquet_stream(spark, source_dir, PAYLOAD_STREAM_SCHEMA, files_per_trigger)
     def load_batch(batch: DataFrame, epoch_id: int) -> None:
-        store.append("payload_quarantine", payloads_without_series(batch))
+        quarantine_payloads(store, payloads_without_series(batch))
         insert_measurements(store, explode_payloads(batch, series=series))
 
     return (

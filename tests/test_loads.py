@@ -200,3 +200,19 @@ def test_compact_keeps_content(spark, tmp_path, sf0001):
     store.compact("measurements")
     assert [kind for _, kind, _ in store.segments("measurements")][-1] == "snapshot"
     assert sorted(map(tuple, store.read("measurements").select("id", "value").collect())) == before
+
+
+def test_resumed_load_equals_whole_one_with_overlapping_chunks_and_quarantines_once(spark, tmp_path, sf0001):
+    t = Tables(spark, sf0001)
+    # the same hours again under another chunk start, with other values
+    again = t.chunk_payloads.withColumn("chunk_timestamp_ms", F.col("chunk_timestamp_ms") + 1).withColumn("payload", F.regexp_replace("payload", r",(\d)", ",1$1"))
+    payloads = t.chunk_payloads.unionByName(again)
+    starts = payloads.groupBy("source_series_id", "region", "resolution").agg(F.collect_set("chunk_timestamp_ms").alias("timestamps"))
+    index = t.chunk_index.join(starts, ["source_series_id", "region", "resolution"]).withColumn("index_json", F.to_json(F.struct("timestamps"))).select(*t.chunk_index.columns)
+    stores = [TableStore(spark, str(tmp_path / name), {}) for name in ("whole", "resumed")]
+    ingest.ingest_series(stores[0], t.series_catalog, index, payloads)
+    ingest.resume_ingest(stores[1], t.series_catalog, index, payloads, waves=3)
+    values = [sorted((r.source_series_id, r.region, r.resolution, r.observation_timestamp_ms, str(r.value)) for r in s.read("measurements").collect()) for s in stores]
+    assert values[0] and values[0] == values[1]
+    bad = [s.read("payload_quarantine").count() for s in stores]
+    assert bad[0] == bad[1] > 0

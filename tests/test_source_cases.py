@@ -3,6 +3,7 @@
 from datetime import date, datetime, timezone
 
 import pytest
+from pyspark.sql import functions as F
 
 from gridlens.functions.timecols import to_utc_instant
 from gridlens.sources import chunks, holiday_file, payloads, period
@@ -206,3 +207,18 @@ def test_validate_payloads_agrees_with_reference_sql(spark, tmp_path):
     con.execute(f"CREATE VIEW series_catalog AS SELECT * FROM read_parquet('{catalog_path}/*.parquet')")
     extracted = payloads.extract_measurements(spark.read.parquet(path), spark.read.parquet(catalog_path))
     assert_same(extracted, con, reference_sql("extract_measurements"))
+
+
+def test_malformed_elements_lose_no_other_pair(spark, catalog):
+    body = '{"series":[[1735689600000,1.5],"x",7,null,{"a":1},"[1735693200000,9]",[1735696800000,2]]}'  # made up for the test
+    rows = payload_rows(spark, [body])
+    got = payloads.extract_measurements(rows, catalog).collect()
+    assert sorted((r.observation_timestamp_ms, float(r.value)) for r in got) == [(1735689600000, 1.5), (1735696800000, 2.0)]
+    text_only = payload_rows(spark, ['{"series":["[1,2]"]}', '{"series":[[1,2]]}'])
+    assert [r.issue for r in payloads.validate_payloads(text_only).collect()] == ["bad_pair"]
+
+
+def test_latest_fetch_wins_over_a_better_labelled_older_one(spark):
+    older = payload_rows(spark, ["old", "new"]).withColumn("chunk_timestamp_ms", F.lit(1735513200000))
+    got = chunks.latest_chunk_payloads(older).collect()
+    assert [r.payload for r in got] == ["new"]

@@ -1,38 +1,57 @@
 """Live event detection equals the batch events it mirrors."""
 
+from datetime import timedelta
+from decimal import Decimal
+
 from pyspark.sql import functions as F
 
+from gridlens import jobs
 from gridlens.operators import events as ev
 from gridlens.sources.tables import table_path
 from gridlens.streaming import read_parquet_stream
-from gridlens.streaming.live_events import live_negative_price_events
+from gridlens.streaming.live_events import read_live_events, start_live_events
+from tests.builders import utc
 
+PRICE_ROWS = "series_name string, region string, resolution string, observation_timestamp timestamp, value decimal(18,6)"
+
+
+def price_rows(spark, region, prices, start=utc(2025, 1, 1)):
+    return spark.createDataFrame([("day_ahead_price", region, "hour", start + timedelta(hours=k), None if p is None else Decimal(p))
+                                  for k, p in enumerate(prices)], PRICE_ROWS)
+
+
+def live_events(spark, source, folder):
+    stream = read_parquet_stream(spark, source, spark.read.parquet(source).schema, files_per_trigger=1)
+    start_live_events(stream, folder).awaitTermination()
+    return {(r.region, r.event_start_utc.isoformat()[:13], r.duration_hours) for r in read_live_events(spark, folder).collect()}
+
+
+def test_regions_that_arrive_one_by_one_lose_no_event(spark, tmp_path):
+    source, folder = str(tmp_path / "in"), str(tmp_path / "live")
+    for k, region in enumerate("ABCDE"):
+        price_rows(spark, region, [5, -1, -2, 5], utc(2025, 6 - k, 1)).coalesce(1).write.mode("append").parquet(source)
+    assert {(r, d) for r, _, d in live_events(spark, source, folder)} == {(r, 2) for r in "ABCDE"}
+
+
+def test_late_prices_correct_emitted_events(spark, tmp_path):
+    source, folder = str(tmp_path / "in"), str(tmp_path / "live")
+    price_rows(spark, "A", [-1, -1, 5]).coalesce(1).write.parquet(source)
+    assert live_events(spark, source, folder) == {("A", "2025-01-01T00", 2)}
+    price_rows(spark, "A", [-3, -3], utc(2024, 12, 31, 22)).coalesce(1).write.mode("append").parquet(source)
+    assert live_events(spark, source, folder) == {("A", "2024-12-31T22", 4)}
 
-def test_live_events_match_batch_events(spark, sf001, tmp_path):
-    schema = spark.read.parquet(table_path(sf001, "measurements")).schema
-    stream = read_parquet_stream(spark, table_path(sf001, "measurements"), schema)
-    query = (live_negative_price_events(stream).writeStream.format("parquet").outputMode("append")
-             .option("path", str(tmp_path / "out")).option("checkpointLocation", str(tmp_path / "ck"))
-             .trigger(availableNow=True).start())
-    query.awaitTermination()
-    live = spark.read.parquet(str(tmp_path / "out"))
 
+def test_only_events_at_their_regions_last_hour_are_held_back(spark, sf001):
+    live = jobs.live_negative_price_events_job(spark, sf001)
     m = spark.read.parquet(table_path(sf001, "measurements"))
-    prices = m.filter((F.col("series_name") == "day_ahead_price") & (F.col("resolution") == "hour")
-                      & F.col("value").isNotNull()).groupBy("region", "resolution", "observation_timestamp").agg(
-        F.max("value").alias("day_ahead_price")).filter("day_ahead_price < 0")
-    batch = ev.number_runs(prices).groupBy("region", "resolution", "event_id").agg(
-        F.min("observation_timestamp").alias("event_start_utc"), F.count(F.lit(1)).alias("duration_hours"),
-        F.sum("day_ahead_price").cast("decimal(38,6)").alias("price_integral"))
-    last_hour = m.filter("resolution = 'hour'").groupBy("region").agg(F.max("observation_timestamp").alias("_last"))
-    cols = ["region", "event_start_utc", "duration_hours", "price_integral"]
-    got = {tuple(r) for r in live.select(*cols).collect()}
-    want = {tuple(r) for r in batch.select(*cols).collect()}
-    assert got <= want
-    missing = want - got
-    # only an event still open at the end of the stream may be held back, one per region at most
-    assert len({r[0] for r in missing}) == len(missing)
-    assert live.count() == live.select("region", "event_start_utc").distinct().count()
+    prices = m.filter((F.col("series_name") == "day_ahead_price") & (F.col("resolution") == "hour") & F.col("value").isNotNull()).groupBy(
+        "region", "resolution", "observation_timestamp").agg(F.max("value").alias("day_ahead_price"))
+    last = {r[0]: r[1] for r in prices.groupBy("region").agg(F.max("observation_timestamp")).collect()}
+    batch = ev.number_runs(prices.filter("day_ahead_price < 0")).groupBy("region", "resolution", "event_id").agg(
+        F.min("observation_timestamp").alias("start"), F.max("observation_timestamp").alias("end"), F.count(F.lit(1)).alias("hours"),
+        F.sum("day_ahead_price").cast("decimal(38,6)").alias("price_integral")).collect()
+    want = sorted((r.region, r.start, r.end, r.hours, r.price_integral) for r in batch if r.end < last[r.region])
+    assert sorted(map(tuple, live.select("region", "event_start_utc", "event_last_hour_utc", "duration_hours", "price_integral").collect())) == want
 
 
 def test_stream_reader_accepts_a_folder(spark, sf0001, tmp_path):
