@@ -113,7 +113,7 @@ def edit_fingerprints(docs: DataFrame) -> DataFrame:
     A row without ``doc_id`` has no next document: its last third is cut off.
     """
     ensure_checkpoint_dir(docs.sparkSession)
-    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
+    docs = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     named = docs.where("doc_id is not null")
 
     # each document's next one sends it the start of its text and its fingerprint
