@@ -201,6 +201,11 @@ def yearly_event_duration_job(spark: SparkSession, tables_dir: str) -> DataFrame
     return rp.yearly_event_duration(_events(spark, tables_dir))
 
 
+def event_holiday_weekend_mix_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Events and their mean duration by whether they touch a weekend or a holiday."""
+    return rp.event_holiday_weekend_mix(_events(spark, tables_dir))
+
+
 def duration_vs_price_integral_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row per event: start year, duration, absolute price integral."""
     return rp.duration_vs_price_integral(_events(spark, tables_dir))

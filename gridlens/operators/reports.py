@@ -188,6 +188,14 @@ def yearly_event_duration(events: DataFrame) -> DataFrame:
     )
 
 
+def event_holiday_weekend_mix(events: DataFrame) -> DataFrame:
+    """Events per region and start year by whether any hour lies on a weekend or a holiday."""
+    return events.groupBy(
+        "region", F.col("start_year").alias("year"), F.col("contains_weekend").alias("touches_weekend"),
+        F.col("contains_holiday").alias("touches_holiday"),
+    ).agg(F.count(F.lit(1)).alias("event_count"), F.avg("duration_hours").alias("mean_duration_hours"))
+
+
 def duration_vs_price_integral(events: DataFrame) -> DataFrame:
     """One row per event with its start year as text, duration and absolute price integral."""
     return events.filter(
