@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridlens.llm.words import mix, range_hashes, utf8_values, word_spans
+from gridlens.session import ensure_checkpoint_dir
 
 _SENTENCE_MARKS = np.frombuffer(b".!?", np.uint8)
 LONG_SENTENCE_WORDS = 20
@@ -67,6 +68,7 @@ def drop_repeated_passages(docs: DataFrame, run_sentences: int = 3, run_words: i
     fewer words than a run stay whole.  Rows with equal ``doc_id`` and text count
     as one document.  A row without ``doc_id`` stays whole and removes nothing.
     """
+    ensure_checkpoint_dir(docs.sparkSession)
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
 
     def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -84,6 +86,7 @@ def drop_repeated_passages(docs: DataFrame, run_sentences: int = 3, run_words: i
     found = docs.where("doc_id is not null").mapInArrow(runs, "key long, doc_id long, place int")
     here = F.struct("doc_id", "place")
     repeated = found.groupBy("key").agg(F.min(here).alias("first"), F.max(here).alias("last")).where("first != last").select("key", "first")
+    repeated = repeated.checkpoint()  # a table of its own, so that Spark can split a run that very many texts share
     later = found.join(repeated, "key").where(here != F.col("first"))
     covered = later.groupBy("doc_id").agg(F.collect_set(F.struct("place", "key")).alias("runs"))
 
