@@ -3,8 +3,9 @@
 Tokens are summed per source and compared with the source's target; the quotient is
 its repetition rate.  A document is taken as often as the rate's whole part says,
 and once more with a probability equal to the fraction.  The draws of a source start
-at a hash of its name and the seed, so a rerun mixes alike, and are spread evenly over
-its documents in order of size, so that what is taken stays close to the target.
+at a hash of its name and the seed, so a rerun mixes alike, and go on in steps of the
+fraction through its documents in order of size: what is taken differs from the target
+by no more than the largest document.
 """
 
 from __future__ import annotations
@@ -16,8 +17,6 @@ from gridlens.functions.ranking import exact_rank
 from gridlens.session import ensure_checkpoint_dir
 
 MAX_REPEATS = 3
-#: Multiples of the golden ratio's fraction leave the least gaps between 0 and 1.
-SPREAD = 0.6180339887498949
 
 
 def word_count(text):
@@ -70,24 +69,25 @@ def mix_sources(docs: DataFrame, weights: DataFrame | None = None, seed: int = 0
     sizes = sums.join(weights, F.col("source").eqNullSafe(F.col("weighted")), "left").select("source", "source_size", F.coalesce("weight", F.lit(0.0)).alias("weight")).checkpoint()
     targets = source_targets(sizes).select(F.col("source").alias("of_source"), "source_size", "target")
     rate = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
-    plan = _draws(docs.select("source", "size", "doc_id"), seed)
+    fraction = rate - F.floor(rate)
+    position = F.col("_start") + F.col("_place") * fraction
+    plan = _places(docs.select("source", "size", "doc_id"), seed)
     mixed = docs.join(targets, F.col("source").eqNullSafe(F.col("of_source"))).drop("of_source")
     same = (mixed["size"] == plan["_size"]) & mixed["doc_id"].eqNullSafe(plan["_doc_id"]) & mixed["source"].eqNullSafe(plan["_source"])
     return (
         mixed.join(plan, same)
-        .withColumn("copies", (F.floor(rate) + (F.col("_draw") < rate - F.floor(rate)).cast("int")).cast("int"))
+        .withColumn("copies", (F.floor(rate) + F.floor(position + fraction) - F.floor(position)).cast("int"))
         .withColumn("taken", F.col("size") * F.col("copies"))
-        .drop("_size", "_doc_id", "_source", "_draw")
+        .drop("_size", "_doc_id", "_source", "_start", "_place")
     )
 
 
-def _draws(docs: DataFrame, seed: int) -> DataFrame:
-    """A number from 0 to below 1 for each distinct document of each source."""
+def _places(docs: DataFrame, seed: int) -> DataFrame:
+    """Each distinct document's place in its source by size, and where the source's draws start."""
     rows = docs.distinct().select(F.col("source").alias("_source"), F.col("size").alias("_size"), F.col("doc_id").alias("_doc_id"), F.xxhash64("source", F.col("source").isNull(), F.lit(seed)).alias("_group"))
-    ranked = exact_rank(rows, ["_group"], ["_size", "_doc_id"])
     start = F.shiftrightunsigned("_group", 11) / F.lit(float(1 << 53))
-    position = start + F.col("row_rank") * F.lit(SPREAD)
-    return ranked.select("_source", "_size", "_doc_id", (position - F.floor(position)).alias("_draw"))
+    ranked = exact_rank(rows, ["_group"], ["_size", "_doc_id"])
+    return ranked.select("_source", "_size", "_doc_id", start.alias("_start"), F.col("row_rank").alias("_place"))
 
 
 def emit_copies(mixed: DataFrame) -> DataFrame:
