@@ -14,9 +14,11 @@ from pyspark.sql import functions as F
 from gridlens.operators import events as ev
 from gridlens.operators import features as ft
 from gridlens.operators import holidays as hol
+from gridlens.operators import planning
 from gridlens.operators import quality as q
+from gridlens.operators import quarter_hours as qh
 from gridlens.operators import reports as rp
-from gridlens.plans import holiday_load, ingest, maintenance, report_suite, views
+from gridlens.plans import holiday_load, ingest, maintenance, market_store, report_suite, revisions, views
 from gridlens.plans.store import TableStore
 from gridlens.session import new_run_dir
 from gridlens.settings import DEFAULT_SETTINGS
@@ -434,3 +436,54 @@ def negative_price_depth_by_hour_job(spark: SparkSession, tables_dir: str) -> Da
 def forecast_error_by_price_group_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Forecast bias and MAE in negative versus non-negative price hours."""
     return rp.forecast_error_by_price_group(_system(spark, tables_dir))
+
+
+def cheapest_run_windows_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per region, local day and runtime, the cheapest consecutive hours to run in."""
+    return planning.cheapest_run_windows(_priced(spark, tables_dir).where("day_ahead_price is not null"))
+
+
+def negative_price_hour_forecast_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Probability of a negative price for the last quarter of the stored time."""
+    return planning.negative_price_forecast(_system(spark, tables_dir))
+
+
+def quarter_hour_event_system_state_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load, wind, solar and residual load during quarter-hour negative-price events."""
+    t = Tables(spark, tables_dir)
+    return qh.quarter_hour_event_system_state(t.measurements, t.quarter_hour_measurements)
+
+
+def hourly_index_comparability_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far hourly prices hide or overstate negative quarter-hour prices."""
+    t = Tables(spark, tables_dir)
+    return qh.hourly_index_comparability(t.measurements, t.quarter_hour_measurements)
+
+
+def apply_measurement_revisions_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bring a run store of the stored measurements up to date; one row per changed id."""
+    t = Tables(spark, tables_dir)
+    store = _store(spark, tables_dir, "apply_measurement_revisions", "measurements")
+    changes = revisions.apply_measurement_revisions(store, t.chunk_payloads, t.series_catalog)
+    return changes.withColumn("id", F.col("id").cast("long"))
+
+
+def rebuild_measurements_from_raw_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rebuild the measurements from the stored payloads, into a run store."""
+    store = _store(spark, tables_dir, "rebuild_measurements", "raw_imports", "measurements")
+    return revisions.rebuild_measurements(store).withColumn("raw_import_id", F.col("raw_import_id").cast("long"))
+
+
+def chunk_refetch_plan_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Chunks worth fetching because stored hours are missing or null."""
+    t = Tables(spark, tables_dir)
+    return revisions.chunk_refetch_plan(t.series_catalog, t.chunk_index, t.raw_imports, t.measurements)
+
+
+def load_market_store_job(spark: SparkSession, tables_dir: str, store_dir: str | None = None,
+                          start: str | None = None, end: str | None = None) -> DataFrame:
+    """Load holidays and a period of all series into a store folder (a new one by default) and publish its views."""
+    t = Tables(spark, tables_dir)
+    seeds = {name: getattr(t, name) for name in ("raw_imports", "measurements", "holidays")}
+    store = TableStore(spark, store_dir or new_run_dir(spark, "market_store"), seeds)
+    return market_store.load_market_store(store, t.holiday_csv, t.series_catalog, t.chunk_index, t.chunk_payloads, start, end)

@@ -166,7 +166,8 @@ FORECAST_ERROR_COLUMNS = [
 ]
 
 
-def _state_aggs() -> list[str]:
+def state_aggregates() -> list[str]:
+    """Means of the system columns over an event, and the lowest residual load, as SQL."""
     out = []
     for s in ("actual", "forecasted"):
         for quantity in ("grid_load", "wind_generation", "solar_generation",
@@ -197,7 +198,7 @@ def event_table(event_hours: DataFrame) -> DataFrame:
     ``event_hour_index`` is 1, which keeps the aggregate hash-based.  The
     aggregates are written as SQL expressions, which build in one call each.
     """
-    more = [*_state_aggs(), *_error_aggs()]
+    more = [*state_aggregates(), *_error_aggs()]
     return _aggregated(event_hours, more).select(*EVENT_COLUMNS, *STATE_COLUMNS, *FORECAST_ERROR_COLUMNS)
 
 

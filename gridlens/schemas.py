@@ -43,10 +43,17 @@ HOLIDAY_QUARANTINE = T.StructType([
     T.StructField("is_nationwide", _S), T.StructField("source", _S), T.StructField("rule", _S),
 ])
 
+SERIES_LOADS = T.StructType([
+    *[T.StructField(name, _S) for name in ("source_series_id", "region", "resolution", "series_name")],
+    *[T.StructField(name, _L) for name in ("selected_chunk_count", "processed_chunk_count", "measurement_row_count")],
+])
+
 STORE_SCHEMAS = {
     "raw_imports": RAW_IMPORTS,
     "measurements": MEASUREMENTS,
+    "rebuilt_measurements": MEASUREMENTS,
     "holidays": HOLIDAYS,
+    "series_loads": SERIES_LOADS,
     "payload_quarantine": PAYLOAD_QUARANTINE,
     "holiday_quarantine": HOLIDAY_QUARANTINE,
 }

@@ -15,6 +15,7 @@ TABLE_NAMES = (
     "chunk_payloads",
     "raw_imports",
     "measurements",
+    "quarter_hour_measurements",
     "holiday_rules",
     "holiday_csv",
     "holidays",
