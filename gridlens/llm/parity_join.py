@@ -5,8 +5,10 @@ bit and combining by XOR gives a sketch in which two sets differ in at most as
 many bits as they have shingles that only one of them holds.  Two sets of a
 wanted similarity and known sizes can differ in at most D shingles, so of D + 1
 sketch words at least one must be equal: an ordinary equi-join on sketch words
-finds every candidate pair.  Sizes are banded, since D depends on them.  Words
-with fewer than three bits set say too little to join on; short texts are cut
+finds every candidate pair.  Sizes are banded, since D depends on them.  A sketch
+word is wide, so that different texts hardly ever share one by chance, and is
+never written out: the join takes the XOR of one code per set bit.  Words
+with fewer than three shingles say too little to join on; short texts are cut
 up several times with other hashes until every pair has at least 64 words to
 meet in.  A pair at the threshold shares each with a chance of about a third,
 so the chance to miss it altogether is below one in a billion.
@@ -31,7 +33,8 @@ from gridlens.llm.words import mix, shingle_set, utf8_values
 from gridlens.session import ensure_checkpoint_dir
 
 MIN_SKETCH_WORDS = 64
-MIN_BITS = 3
+MIN_SHINGLES = 3
+WORD_BITS = 1 << 16
 FOLD_BITS = 512
 CELL_ROWS = 4096
 #: Up to so many pairs, 16 bytes each, their ids go to every task that reads texts.
@@ -47,6 +50,7 @@ def _band_tops() -> np.ndarray:
 
 
 _TOPS = _band_tops()
+_BIT_CODES = mix(np.arange(1, WORD_BITS + 1, dtype=np.uint64))
 
 
 def max_difference(size_sum, percent: int):
@@ -71,13 +75,20 @@ def sketch_keys(shingles: np.ndarray, percent: int) -> np.ndarray:
         hashed = mix(shingles[:, None] ^ salts[None, :]) if cuts > 1 else mix(shingles ^ salts[0])[:, None]
         word = ((hashed >> np.uint64(32)) * np.uint64(parts)) >> np.uint64(32)
         word += np.arange(cuts, dtype=np.uint64) * np.uint64(parts)
-        bit = (word * np.uint64(64) + (hashed & np.uint64(63))).ravel().astype(np.int64)
-        sketch = _parity(bit, cuts * parts * 64)
-        full = np.flatnonzero(np.bitwise_count(sketch) >= MIN_BITS)
-        keys.append(mix(sketch[full] ^ mix(full.astype(np.uint64) + np.uint64(band << 40))))
+        full, code = _word_codes(word.ravel(), _BIT_CODES[(hashed & np.uint64(WORD_BITS - 1)).ravel()])
+        keys.append(mix(code ^ mix(full + np.uint64(band << 40))))
     return np.concatenate(keys)
 
 
+def _word_codes(word: np.ndarray, code: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Numbers of the sketch words with enough shingles, and the XOR of each one's codes."""
+    order = np.argsort(word.astype(np.min_scalar_type(word.max())), kind="stable")
+    word = word[order]
+    starts = np.flatnonzero(np.concatenate(([True], word[1:] != word[:-1])))
+    full = np.diff(starts, append=len(word)) >= MIN_SHINGLES
+    return word[starts][full], np.bitwise_xor.reduceat(code[order], starts)[full]
+
+
 def _parity(bits: np.ndarray, size: int) -> np.ndarray:
     odd = (np.bincount(bits, minlength=size) & 1).astype(np.uint8)
     return np.packbits(odd).view(np.uint64)
@@ -155,6 +166,19 @@ def _close_pairs(percent: int):
     return run
 
 
+def _within_bound(pairs: DataFrame, sizes: DataFrame, percent: int) -> DataFrame:
+    """The pairs ``a, b`` that their sets' sizes and parity sketches allow."""
+
+    @F.arrow_udf("long")
+    def apart(one: pa.Array, other: pa.Array) -> pa.Array:
+        a, b = (np.frombuffer(b"".join(x.to_pylist()), np.uint64).reshape(-1, FOLD_BITS // 64) for x in (one, other))
+        return pa.array(np.bitwise_count(a ^ b).sum(axis=1, dtype=np.int64))
+
+    first, second = (sizes.select(F.col("id").alias(x), F.col("n_shingles").alias(f"n_{x}"), F.col("fold").alias(f"fold_{x}")) for x in "ab")
+    most = F.floor((F.col("n_a") + F.col("n_b")) * (100 - percent) / (100 + percent))
+    return pairs.join(first, "a").join(second, "b").where(apart("fold_a", "fold_b") <= most).select("a", "b")
+
+
 def _verified(pairs: DataFrame, texts: DataFrame, shingle_words: int, percent: int) -> DataFrame:
     """The pairs ``a, b`` whose sets are similar enough, by an exact comparison."""
 
@@ -204,7 +228,7 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, min_percent:
 
     # first one pair for every set: with the centre it meets most often
     first = met.groupBy("id", "centre").agg(F.count(F.lit(1)).alias("times")).groupBy("id").agg(F.max_by("centre", F.struct("times", -F.col("centre"))).alias("b"))
-    links = _verified(first.select(F.col("id").alias("a"), "b"), texts, shingle_words, min_percent)
+    links = _verified(_within_bound(first.select(F.col("id").alias("a"), "b"), classes, min_percent), texts, shingle_words, min_percent)
     groups = connected_components(links)
 
     # then the sets that share a key and are still apart
@@ -226,8 +250,7 @@ def _close_candidates(met: DataFrame, classes: DataFrame, groups: DataFrame, per
     own = F.pmod(F.xxhash64("id"), chunks)
     cells = F.transform(F.sequence(F.lit(0), chunks - 1), lambda k: F.least(k, own) * chunks + F.greatest(k, own))
     rows = members.join(mixed, "key").select("key", F.explode(cells).alias("cell"), "id", "component")
-    sizes = classes.groupBy("id").agg(F.max("n_shingles").alias("n_shingles"), F.first("fold").alias("fold"))
     return (
-        rows.join(sizes, "id").repartition("key", "cell").sortWithinPartitions("key", "cell")
+        rows.join(classes.drop("set_key"), "id").repartition("key", "cell").sortWithinPartitions("key", "cell")
         .mapInArrow(_close_pairs(percent), "a long, b long").distinct()
     )
