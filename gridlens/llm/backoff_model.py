@@ -1,15 +1,14 @@
 """Log-probabilities of texts under a backoff n-gram automaton.
 
-Words that make up at least one in ``1 / STATE_SHARE`` of all training words are
-states, as is the boundary of a text.  An arc leaves a state for every counted
-word pair; any other word takes the state's failure arc to the root, where each
-word has its own smoothed probability.  Counts are discounted by a constant, and
-a state's failure weight is just the probability left over, so every state sums
-to one.
-
-The counts grow with the corpus and are never gathered anywhere.  Texts are dealt
-into chunks of a few million words; each chunk asks for the arcs it can take,
-gets them by a join, and is then traversed with that part of the automaton.
+Every word of the training texts is a state, as is the boundary of a text.  An arc
+leaves a state for every counted word pair; any other word takes the state's failure
+arc to the root, where each word has its own smoothed probability.  Counts are
+discounted by a constant, and a state's failure weight is just the probability left
+over, so every state sums to one.
+
+States and arcs grow with the corpus and are never gathered anywhere.  Texts are dealt
+into chunks of a few million words; each chunk asks for the states and arcs it can
+take, gets them by a join, and is then traversed with that part of the automaton.
 """
 
 from __future__ import annotations
@@ -21,10 +20,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gridlens.llm.words import mix, utf8_values, word_hashes
+from gridlens.llm.words import mix, sequence_hashes, utf8_values, word_hashes
 from gridlens.session import ensure_checkpoint_dir
 
-STATE_SHARE = 1e-4
 DISCOUNT = 0.75
 CHUNK_WORDS = 4_000_000
 FLUSH_WORDS = 4_000_000
@@ -38,39 +36,29 @@ def tokens(text: bytes) -> np.ndarray:
     return np.concatenate((word_hashes(text), BOUNDARY))
 
 
-def pair_keys(found: np.ndarray, states: np.ndarray) -> np.ndarray:
-    """For each token the number of the arc from the state before it; 0 where there is none.
-
-    With S states, arcs are numbered 1 + S * (position of the state) + (position of the word).
-    """
-    if not len(states):
-        return np.zeros(len(found), np.uint64)
-    place = np.minimum(np.searchsorted(states, found), len(states) - 1)
-    frequent = states[place] == found
-    numbers = 1 + len(states) * np.roll(place, 1) + place  # the end of the text stands before its first word
-    return np.where(frequent & np.roll(frequent, 1), numbers, 0).astype(np.uint64)
+def pair_keys(found: np.ndarray) -> np.ndarray:
+    """For each token the hash of the arc to it from the token before; the end of a text stands before its first word."""
+    return sequence_hashes(np.concatenate((found[-1:], found)), 2)
 
 
-def _counts(find):
-    """Sums of what ``find`` returns for every text, flushed every few million words."""
+def _count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Sums of all texts' arcs with the states they leave, flushed every few million words."""
 
     def flush(parts: list[np.ndarray]) -> pa.RecordBatch:
-        values, counts = np.unique(np.concatenate(parts), return_counts=True)
-        return pa.RecordBatch.from_arrays([pa.array(values.view(np.int64)), pa.array(counts, pa.int64())], names=["key", "n"])
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parts, held = [], 0
-        for batch in batches:
-            for text in utf8_values(batch.column("text")):
-                parts.append(find(text))
-                held += len(parts[-1])
-                if held >= FLUSH_WORDS:
-                    yield flush(parts)
-                    parts, held = [], 0
-        if parts:
-            yield flush(parts)
-
-    return run
+        keys, at, counts = np.unique(np.concatenate([pair_keys(found) for found in parts]), return_index=True, return_counts=True)
+        states = np.concatenate([np.roll(found, 1) for found in parts])[at]
+        return pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(states.view(np.int64)), pa.array(counts, pa.int64())], names=["key", "state", "n"])
+
+    parts, held = [], 0
+    for batch in batches:
+        for text in utf8_values(batch.column("text")):
+            parts.append(tokens(text))
+            held += len(parts[-1])
+            if held >= FLUSH_WORDS:
+                yield flush(parts)
+                parts, held = [], 0
+    if parts:
+        yield flush(parts)
 
 
 def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
@@ -85,18 +73,10 @@ def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
     training data all tokens are unknown and both scores are 0.
     """
     ensure_checkpoint_dir(docs.sparkSession)
-    sums = "key long, n long"
-    words = training.select("text").mapInArrow(_counts(tokens), sums).groupBy("key").agg(F.sum("n").alias("n")).checkpoint()
+    pairs = training.select("text").mapInArrow(_count_pairs, "key long, state long, n long").groupBy("key").agg(F.min("state").alias("state"), F.sum("n").alias("n")).checkpoint()
+    # one token follows each, so a state occurs as often as its arcs are taken
+    words = pairs.groupBy(F.col("state").alias("key")).agg(F.sum("n").alias("n"), F.count(F.lit(1)).alias("arcs")).checkpoint()
     total, distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first()
-    # at most 1 / STATE_SHARE rows, whatever the corpus
-    frequent = words.where(F.col("n") >= total * STATE_SHARE).toArrow()
-    states = np.sort(frequent.column("key").to_numpy().view(np.uint64))
-
-    def arcs(text: bytes) -> np.ndarray:
-        keys = pair_keys(tokens(text), states)
-        return keys[keys != 0]
-
-    pairs = training.select("text").mapInArrow(_counts(arcs), sums).groupBy("key").agg(F.sum("n").alias("n")).checkpoint()
     chunks = int(total // CHUNK_WORDS) + 1
     dealt = docs.select("doc_id", "text", F.pmod(F.xxhash64("doc_id", "text"), F.lit(chunks)).alias("chunk")).repartition(chunks, "chunk")
 
@@ -105,56 +85,43 @@ def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
         for batch in batches:
             for text, chunk in zip(utf8_values(batch.column("text")), batch.column("chunk").to_pylist(), strict=True):
                 found = tokens(text)
-                wanted.setdefault(chunk, []).append(np.unique(np.concatenate((found, pair_keys(found, states)))))
+                wanted.setdefault(chunk, []).append(np.unique(np.concatenate((found, pair_keys(found)))))
                 if len(wanted[chunk]) >= 500:
                     wanted[chunk] = [np.unique(np.concatenate(wanted[chunk]))]
         for chunk, parts in wanted.items():
             keys = np.unique(np.concatenate(parts)).view(np.int64)
             yield pa.RecordBatch.from_arrays([pa.array(np.full(len(keys), chunk)), pa.array(keys)], names=["chunk", "key"])
 
-    known = dealt.mapInArrow(ask, "chunk long, key long").join(words.union(pairs), "key").select("chunk", "key", "n")
-    score = _scorer(states, _state_weights(frequent, pairs, states), int(total), int(distinct))
+    model = words.union(pairs.select("key", "n", F.lit(0).cast("long")))
+    known = dealt.mapInArrow(ask, "chunk long, key long").join(model, "key").select("chunk", "key", "n", "arcs")
     return dealt.groupBy("chunk").cogroup(known.groupBy("chunk")).applyInArrow(
-        score, "doc_id long, n_tokens long, n_known long, train_tokens long, base_score double, score double")
-
-
-def _state_weights(frequent: pa.Table, pairs: DataFrame, states: np.ndarray) -> np.ndarray:
-    """Per state how often it occurs and the probability left for its failure arc."""
-    order = np.argsort(frequent.column("key").to_numpy().view(np.uint64))
-    occurs = frequent.column("n").to_numpy()[order].astype(np.float64)
-    left = pairs.groupBy(((F.col("key") - 1) / max(1, len(states))).cast("long").alias("state")).agg(
-        F.sum("n").alias("n"), F.count(F.lit(1)).alias("arcs")).toArrow()
-    counted = np.zeros(len(states))
-    counted[left.column("state").to_numpy()] = left.column("n").to_numpy() - DISCOUNT * left.column("arcs").to_numpy()
-    return np.stack((occurs, 1 - counted / occurs))
+        _scorer(int(total), int(distinct)), "doc_id long, n_tokens long, n_known long, train_tokens long, base_score double, score double")
 
 
-def _scorer(states: np.ndarray, weights: np.ndarray, total: int, distinct: int):
-    def count_of(keys: np.ndarray, known: np.ndarray, counts: np.ndarray) -> np.ndarray:
-        if not len(known):
-            return np.zeros(len(keys))
-        place = np.minimum(np.searchsorted(known, keys), len(known) - 1)
-        return np.where(known[place] == keys, counts[place], 0).astype(np.float64)
-
+def _scorer(total: int, distinct: int):
     def run(docs: pa.Table, model: pa.Table) -> pa.Table:
         known = model.column("key").to_numpy().view(np.uint64)
         order = np.argsort(known)
-        known, counts = known[order], model.column("n").to_numpy()[order]
+        # a last row of zeros stands for all that was not seen in training
+        known = known[order]
+        counts, arcs = (np.append(model.column(name).to_numpy()[order], 0) for name in ("n", "arcs"))
+
+        def places(keys: np.ndarray) -> np.ndarray:
+            if not len(known):
+                return np.zeros(len(keys), np.int64)
+            place = np.minimum(np.searchsorted(known, keys), len(known) - 1)
+            return np.where(known[place] == keys, place, len(known))
+
         rows = []
         for batch in docs.to_batches(max_chunksize=500):
             for text in utf8_values(batch.column("text")):
                 found = tokens(text)
-                seen = count_of(found, known, counts)
+                word = places(found)
+                seen = counts[word]
                 alone = (seen + 0.1) / (total + 0.1 * (distinct + 1))
-                arcs = pair_keys(found, states)
-                chance = alone.copy()
-                if len(states):
-                    before = np.roll(found, 1)
-                    place = np.minimum(np.searchsorted(states, before), len(states) - 1)
-                    at = states[place] == before
-                    occurs, failure = weights[:, place[at]]
-                    taken = np.where(arcs[at] != 0, count_of(arcs[at], known, counts), 0)
-                    chance[at] = np.maximum(taken - DISCOUNT, 0) / occurs + failure * alone[at]
+                occurs, leaving = np.roll(seen, 1), np.roll(arcs[word], 1)
+                taken = np.maximum(counts[places(pair_keys(found))] - DISCOUNT, 0)
+                chance = np.where(occurs > 0, (taken + DISCOUNT * leaving * alone) / np.maximum(occurs, 1), alone)
                 rows.append((len(found), int((seen > 0).sum()), float(np.log10(alone).sum()), float(np.log10(chance).sum())))
         n_tokens, n_known, base, score = zip(*rows, strict=True) if rows else ((), (), (), ())
         return pa.table({

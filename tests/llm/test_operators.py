@@ -133,6 +133,18 @@ def test_model_scores_equal_counts_and_states_sum_to_one(spark):
     assert first + end_first == pytest.approx(1)
 
 
+def test_pairs_of_rare_words_are_scored_as_pairs(spark):
+    # 30,000 different words, each far below a ten-thousandth of all
+    training = docs(spark, [(k, " ".join(f"w{k}x{j}" for j in range(100))) for k in range(300)])
+    got = {r.doc_id: r for r in score_texts(docs(spark, [(1, "w7x4 w7x5"), (2, "w7x5 w7x4")]), training).collect()}
+    total, distinct = 300 * 101, 300 * 100 + 1
+    word, end = (n + 0.1 for n in (1, 300))
+    word, end = word / (total + 0.1 * (distinct + 1)), end / (total + 0.1 * (distinct + 1))
+    start = 0.75 * 300 / 300 * word  # the first words of the 300 texts all differ
+    assert got[1].score == pytest.approx(math.log10(start * (0.25 + 0.75 * word) * 0.75 * end))
+    assert got[2].score == pytest.approx(math.log10(start * 0.75 * word * 0.75 * end))
+
+
 def test_secret_spans_equal_patterns_and_random_strings_are_added(spark):
     rng = random.Random(1)
     key = lambda n, letters="0123456789abcdef": "".join(rng.choices(letters, k=n))
