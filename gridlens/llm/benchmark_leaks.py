@@ -1,10 +1,10 @@
 """Training texts that hold exact, edited or paraphrased passages of test items.
 
-Runs of three words of the test items are looked up in every text.  Only runs that
-are rare for their item start an alignment: in each item, those found in not many
-more documents than the item's typical run, which keeps an item findable however
-often it leaked.  Around each hit the text is aligned with the item by the
-Smith-Waterman method, word by word.
+Short runs of the test items' words are looked up in every text.  An edit breaks only
+the few runs it touches, so a passage that is alike enough keeps a number of runs that
+follows from the item's length.  Where a text has that many of an item's runs close
+together, it is aligned with the item by the Smith-Waterman method, word by word.  No
+run is left out for being common, so an item is found however often it leaked.
 
 Test items are few beside the texts, but not assumed to be: they are taken in
 blocks of bounded size, each of which is compared with all texts.
@@ -12,6 +12,7 @@ blocks of bounded size, each of which is compared with all texts.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -43,11 +44,26 @@ def local_alignment(item: np.ndarray, text: np.ndarray) -> tuple[int, int]:
     return best, at
 
 
+def seed_length(size: int, min_similarity: float) -> tuple[int, int]:
+    """Words per run for an item of ``size`` words, and how many runs any similar passage keeps.
+
+    With m matching words and e edits, m - e is at least ``min_similarity * size``, and
+    of the runs of q words at least m - (q - 1) * (e + 1) stay whole.
+    """
+    for length in range(min(SEED_WORDS, size), 1, -1):
+        kept = math.ceil((2 - length) * size + (length - 1) * (min_similarity * size - 1) - 1e-9)
+        if kept > 0:
+            return length, kept
+    return 1, max(1, math.ceil(min_similarity * size - 1e-9))
+
+
 class _Seeds:
     """Word runs of a block of items, with a quick first test for whole texts."""
 
-    def __init__(self, items: list[tuple[int, np.ndarray]]):
-        runs = [sequence_hashes(words, min(SEED_WORDS, max(1, len(words)))) for _, words in items]
+    def __init__(self, items: list[tuple[int, np.ndarray]], min_similarity: float):
+        lengths = [seed_length(len(words), min_similarity) for _, words in items]
+        self.least = np.array([kept for _, kept in lengths], np.int64)
+        runs = [sequence_hashes(words, length) for (_, words), (length, _) in zip(items, lengths, strict=True)]
         self.key = np.concatenate([*runs, np.empty(0, np.uint64)])
         self.item = np.repeat(np.arange(len(items)), [len(r) for r in runs])
         self.place = np.concatenate([*[np.arange(len(r)) for r in runs], np.empty(0, np.int64)]).astype(np.int64)
@@ -56,18 +72,32 @@ class _Seeds:
         self.distinct = np.unique(self.key)
         self.maybe = np.zeros(1 << 20, bool)
         self.maybe[self.key >> np.uint64(44)] = True
-        self.short = sorted({len(words) for _, words in items if 0 < len(words) < SEED_WORDS})
+        self.lengths = sorted({length for length, _ in lengths})
 
     def hits(self, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Places in a text where a seed starts, and the seeds' hashes."""
-        places, keys = [], []
-        for length in (*self.short, SEED_WORDS):
+        """Places in a text where a seed starts, and the seed's number; one for each item place with that seed."""
+        places, keys = [np.empty(0, np.int64)], [np.empty(0, np.uint64)]
+        for length in self.lengths:
             found = sequence_hashes(words, length)
             at = np.flatnonzero(self.maybe[found >> np.uint64(44)])
             at = at[self.distinct[np.minimum(np.searchsorted(self.distinct, found[at]), len(self.distinct) - 1)] == found[at]] if len(self.distinct) else at[:0]
             places.append(at)
             keys.append(found[at])
-        return np.concatenate(places), np.concatenate(keys)
+        place, key = np.concatenate(places), np.concatenate(keys)
+        low = np.searchsorted(self.key, key)
+        count = np.searchsorted(self.key, key, side="right") - low
+        return np.repeat(place, count), np.repeat(low - np.cumsum(count) + count, count) + np.arange(count.sum())
+
+    def passages(self, words: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+        """Items of which a text may hold a similar passage, with where the item would begin by each seed."""
+        place, seed = self.hits(words)
+        found, shared = np.unique(self.item[np.unique(seed)], return_counts=True)
+        likely = found[shared >= self.least[found]]
+        at = np.flatnonzero(np.isin(self.item[seed], likely))
+        at = at[np.argsort(self.item[seed[at]], kind="stable")]
+        for part in np.split(at, np.flatnonzero(np.diff(self.item[seed[at]])) + 1):
+            if len(part):
+                yield int(self.item[seed[part[0]]]), np.stack((place[part] - self.place[seed[part]], seed[part]))
 
 
 def benchmark_leaks(docs: DataFrame, items: DataFrame, min_similarity: float = 0.6) -> DataFrame:
@@ -93,43 +123,18 @@ def benchmark_leaks(docs: DataFrame, items: DataFrame, min_similarity: float = 0
 
 
 def _block_leaks(docs: DataFrame, items: list[tuple[int, np.ndarray]], min_similarity: float) -> DataFrame:
-    seeds = docs.sparkSession.sparkContext.broadcast(_Seeds(items))
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        distinct = seeds.value.distinct
-        total = np.zeros(len(distinct), np.int64)
-        for batch in batches:
-            for text in utf8_values(batch.column("text")):
-                total[np.searchsorted(distinct, np.unique(seeds.value.hits(word_hashes(text))[1]))] += 1
-        seen = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(seen, pa.int64()), pa.array(total[seen], pa.int64())], names=["seed", "n"])
-
-    # as many rows as the block has seeds, at most
-    sums = docs.select("text").mapInArrow(count, "seed long, n long").groupBy("seed").agg(F.sum("n").alias("n")).toArrow()
-    index = seeds.value
-    spread = np.zeros(len(index.distinct), np.int64)
-    spread[sums.column("seed").to_numpy()] = sums.column("n").to_numpy()
-    of_seed = spread[np.searchsorted(index.distinct, index.key)]
-    typical = np.array([np.median(of_seed[index.item == k]) for k in range(len(items))])
-    rare = docs.sparkSession.sparkContext.broadcast(of_seed <= 2 * typical[index.item] + 2)
+    seeds = docs.sparkSession.sparkContext.broadcast(_Seeds(items, min_similarity))
 
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        index, usable = seeds.value, rare.value
+        index = seeds.value
         for batch in batches:
             out = []
             for doc_id, text in zip(batch.column("doc_id").to_pylist(), utf8_values(batch.column("text")), strict=True):
                 found = word_hashes(text)
-                windows: dict[int, list[tuple[int, int]]] = {}
-                for place, key in zip(*index.hits(found), strict=True):
-                    low, high = np.searchsorted(index.key, key), np.searchsorted(index.key, key, side="right")
-                    for k in range(low, high):
-                        if usable[k]:
-                            size = len(items[index.item[k]][1])
-                            begin = int(place - index.place[k])
-                            windows.setdefault(int(index.item[k]), []).append((max(0, begin - size // 2), begin + size + size // 2))
-                for item, spans in windows.items():
+                for item, starts in index.passages(found):
                     item_id, wanted = items[item]
-                    best = max((_aligned(wanted, found, low, high) for low, high in _merged(spans)), key=lambda x: (x[0], -x[1]))
+                    spans = _spans(*starts, len(wanted), index.least[item])
+                    best = max((_aligned(wanted, found, low, high) for low, high in spans), key=lambda x: (x[0], -x[1]), default=(0, 0))
                     if best[0] >= min_similarity * len(wanted):
                         out.append((doc_id, item_id, best[0] / len(wanted), best[1]))
             columns = list(zip(*out, strict=True)) or [(), (), (), ()]
@@ -143,12 +148,10 @@ def _aligned(item: np.ndarray, text: np.ndarray, low: int, high: int) -> tuple[i
     return score, low + end
 
 
-def _merged(spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
-    """Overlapping ranges joined, in order."""
-    out: list[tuple[int, int]] = []
-    for low, high in sorted(spans):
-        if out and low <= out[-1][1]:
-            out[-1] = (out[-1][0], max(out[-1][1], high))
-        else:
-            out.append((low, high))
-    return out
+def _spans(begin: np.ndarray, seed: np.ndarray, size: int, least: int) -> list[tuple[int, int]]:
+    """Ranges of a text around close beginnings of an item that have at least ``least`` of its seeds."""
+    order = np.argsort(begin, kind="stable")
+    begin, seed = begin[order], seed[order]
+    low, high = np.maximum(begin - size // 2, 0), begin + size + size // 2
+    edges = [0, *(np.flatnonzero(low[1:] > high[:-1]) + 1).tolist(), len(begin)]
+    return [(int(low[a]), int(high[b - 1])) for a, b in zip(edges, edges[1:], strict=False) if b - a >= least and len(np.unique(seed[a:b])) >= least]

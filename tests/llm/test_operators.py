@@ -225,6 +225,16 @@ def test_leaks_are_found_whole_and_edited(spark):
     assert got[1, 10].similarity == 1 and got[1, 10].end_word == 240
 
 
+def test_edited_item_is_found_in_many_documents(spark):
+    item, short = prose(1, 30), prose(3, 5)
+    edited = [w if k % 5 != 4 or k == 29 else "changed" for k, w in enumerate(item)]
+    rows = [(k, " ".join(prose(100 + k, 60) + edited + prose(200 + k, 20))) for k in range(12)]
+    rows += [(50 + k, " ".join([*short[:2], "changed", *short[3:]])) for k in range(4)]
+    items = spark.createDataFrame([(10, " ".join(item)), (11, " ".join(short))], "item_id long, text string")
+    got = {(r.doc_id, r.item_id): r.similarity for r in benchmark_leaks(docs(spark, rows), items).collect()}
+    assert got == {**{(k, 10): pytest.approx(20 / 30) for k in range(12)}, **{(50 + k, 11): pytest.approx(0.6) for k in range(4)}}
+
+
 def test_fingerprints_of_edited_texts(spark):
     rows = [(k, " ".join(prose(k // 2, 300))) for k in range(40)] + [(50, None), (51, "é")]
     got = {r.doc_id: r for r in edit_fingerprints(docs(spark, [*rows, (None, "abc")])).collect()}
