@@ -1,14 +1,16 @@
 """Document fingerprints by consistent weighted sampling.
 
-Every word of a text is a term, weighted by how often it occurs.  For each term
-random numbers that depend on nothing but the term (two gamma variates and a
-uniform one) give a value that is the smaller the greater the weight, and a
-quantised weight.  The term with the smallest value is a sample of the text; two
-texts draw the same sample with a probability equal to their generalised Jaccard
-similarity, the sum of smaller weights by the sum of greater ones.
-
-A fingerprint has one sample for each of ``PARTS`` parts of all terms, so a term is
-evaluated once rather than for every sample.  All steps are column expressions.
+Every word of a text is a term, weighted by how often it occurs.  A fingerprint has
+``SAMPLES`` samples, each drawn over all terms of the text; two texts draw the same
+sample with a probability equal to their generalised Jaccard similarity, the sum of
+smaller weights by the sum of greater ones.
+
+Each occurrence of a term, told apart by its number, throws one dart a round.  Where
+darts land depends on nothing but the occurrence and the round, and the first dart to
+reach a sample decides it.  Once every sample has a dart, later rounds change nothing,
+so a text needs few rounds: about ``12 * SAMPLES`` darts in all.  Should a sample still
+be empty, all rounds are thrown; in the last ones, each round aims at one sample.  All
+steps are column expressions.
 """
 
 from __future__ import annotations
@@ -19,8 +21,8 @@ from pyspark.sql import functions as F
 from gridlens.functions.ranking import exact_rank
 from gridlens.session import ensure_checkpoint_dir
 
-PARTS = 128
-_SCALE = float(1 << 31)
+SAMPLES = 128
+_DARTS = 12 * SAMPLES
 
 
 def _bind(value: Column, use) -> Column:
@@ -40,57 +42,47 @@ def _term_weights(words: Column) -> Column:
     return _bind(F.sort_array(F.transform(words, lambda w: F.xxhash64(w))), runs)
 
 
-def _uniforms(term: Column, number: int) -> tuple[Column, Column]:
-    """Two numbers above 0 and below 1 that only depend on the term."""
-    bits = F.xxhash64(term, F.lit(number))
-    return (F.shiftrightunsigned(bits, 33) + F.lit(0.5)) / F.lit(_SCALE), (bits.bitwiseAND(F.lit((1 << 31) - 1)) + F.lit(0.5)) / F.lit(_SCALE)
+def _occurrences(words: Column) -> Column:
+    """One hash per word of an array, different for each occurrence of a term."""
+    return F.flatten(F.transform(_term_weights(words), lambda entry: F.transform(
+        F.sequence(F.lit(1), entry["weight"]), lambda number: F.xxhash64(entry["term"], number))))
 
 
-def _gamma(term: Column, number: int) -> Column:
-    """A gamma variate of shape 2 that only depends on the term."""
-    one, other = _uniforms(term, number)
-    return -F.log(one * other)
+def _samples(occurrences: Column, rounds: Column) -> Column:
+    """The first dart of each sample that one has reached: sample, round and place in one number."""
 
+    def dart(occurrence: Column, number: Column) -> Column:
+        def packed(bits: Column) -> Column:
+            sample = F.when(number < SAMPLES, bits.bitwiseAND(F.lit(SAMPLES - 1))).otherwise(number - SAMPLES)
+            return F.shiftleft(sample, 56) + F.shiftleft(number, 48) + F.shiftrightunsigned(bits, 16)
 
-def _sample(entry: Column) -> Column:
-    """A term's part, its value and its identity in one number that sorts by them."""
-    term, weight = entry["term"], entry["weight"]
+        return _bind(F.xxhash64(occurrence, number), packed)
 
-    def value(rate: Column) -> Column:
-        shift = _uniforms(term, 3)[0]
-
-        def packed(level: Column) -> Column:
-            # log of c / (y * exp(r)) with y = exp(r * (level - shift))
-            size = F.log(_gamma(term, 2)) - rate * (level - shift + 1)
-            ordered = F.least(F.greatest(((size + 48) * F.lit(float(1 << 18))).cast("long"), F.lit(0)), F.lit((1 << 24) - 1))
-            identity = F.shiftrightunsigned(F.xxhash64(term, level), 32)
-            return F.shiftleft(F.pmod(term, F.lit(PARTS)), 56) + F.shiftleft(ordered, 32) + identity
-
-        return _bind(F.floor(F.log(weight) / rate + shift), packed)
-
-    return _bind(_gamma(term, 1), value)
+    darts = F.flatten(F.transform(F.sequence(F.lit(0).cast("long"), rounds - 1), lambda number: F.transform(occurrences, lambda o: dart(o, number))))
+    return _bind(F.sort_array(darts), lambda found: F.filter(
+        found, lambda d, k: (k == 0) | (F.shiftright(d, 56) != F.shiftright(F.get(found, k - 1), 56))))
 
 
 def fingerprint(text: Column) -> Column:
-    """The samples of a text, one number per part that has a term; null counts as empty.
+    """The samples of a text; null counts as empty.
 
     Words are runs of characters other than ASCII white space, as written.  Equal
     texts have equal fingerprints, and a text without words an empty one.
     """
     words = F.filter(F.split(F.coalesce(text, F.lit("")), r"[\x20\x09-\x0D]+"), lambda w: w != "")
+    every = F.lit(2 * SAMPLES).cast("long")
 
-    def first_of_parts(samples: Column) -> Column:
-        first = F.filter(samples, lambda s, k: (k == 0) | (F.shiftright(s, 56) != F.shiftright(F.get(samples, k - 1), 56)))
-        return F.transform(first, lambda s: F.shiftleft(F.shiftright(s, 56), 32) + s.bitwiseAND(F.lit(0xFFFFFFFF)))
+    def draw(occurrences: Column) -> Column:
+        enough = F.least(F.ceil(F.lit(float(_DARTS)) / F.greatest(F.size(occurrences), F.lit(1))), every)
+        return _bind(_samples(occurrences, enough), lambda first: F.when(F.size(first) < SAMPLES, _samples(occurrences, every)).otherwise(first))
 
-    return _bind(F.sort_array(F.transform(_term_weights(words), _sample)), first_of_parts)
+    return F.transform(_bind(_occurrences(words), draw), lambda s: F.shiftleft(F.shiftright(s, 56), 32) + s.bitwiseAND(F.lit(0xFFFFFFFF)))
 
 
 def likeness(one: Column, other: Column) -> Column:
-    """Share of equal samples among the parts in which either text has a term; 1 for two empty texts."""
-    equal = F.size(F.array_intersect(one, other))
-    parts = F.size(F.array_union(F.transform(one, lambda s: F.shiftright(s, 32)), F.transform(other, lambda s: F.shiftright(s, 32))))
-    return F.when(parts == 0, F.lit(1.0)).otherwise(equal / parts)
+    """Share of equal samples; 1 for two empty texts, 0 if only one is empty."""
+    size = F.when(one.isNotNull() & other.isNotNull(), F.greatest(F.size(one), F.size(other)))
+    return F.when(size == 0, F.lit(1.0)).otherwise(F.size(F.array_intersect(one, other)) / size)
 
 
 def next_documents(docs: DataFrame) -> DataFrame:

@@ -24,7 +24,7 @@ from gridlens.llm.passage_dedup import drop_repeated_passages
 from gridlens.llm.secret_scan import find_secrets, redact, span_list
 from gridlens.llm.source_mix import emit_copies, mix_sources
 from gridlens.llm.url_templates import judge_urls
-from gridlens.llm.weighted_sampling import edit_fingerprints
+from gridlens.llm.weighted_sampling import edit_fingerprints, fingerprint, likeness
 from gridlens.llm.words import PIECE_BYTES, word_hashes
 
 DOCS = "doc_id long, text string, source string, lang string"
@@ -255,6 +255,16 @@ def test_fingerprints_of_edited_texts(spark):
     assert got[None].near_next is None
 
 
+def test_heavy_terms_weigh_in_every_sample(spark):
+    one, other = (" ".join(["same"] * 1000 + [f"{side}{k}" for k in range(100)]) for side in "ab")
+    few = ["x y", "x z"]  # a third of their weight in common
+    frame = spark.createDataFrame([(one, other), (few[0], few[1]), (few[0], few[0]), (few[0], "")], "a string, b string")
+    got = [r.near for r in frame.select(likeness(fingerprint(F.col("a")), fingerprint(F.col("b"))).alias("near")).collect()]
+    assert got[0] == pytest.approx(1000 / 1200, abs=0.12)
+    assert got[1] == pytest.approx(1 / 3, abs=0.15)
+    assert got[2:] == [1, 0]
+
+
 OPERATORS = {
     "near duplicates": near_duplicate_groups,
     "passages": drop_repeated_passages,
