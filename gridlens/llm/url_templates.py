@@ -1,9 +1,9 @@
 """Verdicts on web addresses from rules and from a tree of path templates.
 
 Rules name a host and a path and decide all addresses below them.  What they decide
-also labels the address space: the paths of each host form a tree whose rare
-segments become wildcards, and so do branches that do not differ from their
-siblings in how many of their addresses are blocked, allowed or open.  A template
+also labels the address space: the paths of each host form a tree in which branches
+become wildcards if they do not differ from their siblings in how many of their
+addresses are blocked, allowed or open, or have too few addresses to tell.  A template
 is rejected if nearly all its labelled addresses are blocked; a few labels are not
 enough, since each template starts with some of either kind.
 """
@@ -16,8 +16,6 @@ from pyspark.sql import functions as F
 from gridlens.functions.sizing import broadcast_if_small
 from gridlens.session import ensure_checkpoint_dir
 
-DEPTH = 4
-MIN_SHARE = 0.02
 MIN_ADDRESSES = 5
 DEVIATIONS = 3.0
 PRIOR_WEIGHT = 5.0
@@ -57,23 +55,29 @@ def path_templates(addresses: DataFrame) -> DataFrame:
     """Add ``template`` to distinct addresses (``host, path, n, label``)."""
     kinds = {"blocked": F.col("label") == "block", "allowed": F.col("label") == "allow", "open": F.col("label").isNull()}
     sums = [F.sum(F.when(test, F.col("n")).otherwise(0)).alias(name) for name, test in kinds.items()]
-    parts = F.slice(F.split("path", "/"), 2, DEPTH)
+    parts = F.filter(F.split("path", "/"), lambda _, k: k > 0)
     tree = addresses.withColumn("parts", parts).withColumn("template", F.lit("")).checkpoint()
-    for level in range(DEPTH):
+    level = 0
+    while True:
         tree = tree.withColumn("part", F.get("parts", F.lit(level)))
         branches = tree.where("part is not null").groupBy("host", "template", "part").agg(F.sum("n").alias("rows"), *sums)
         parents = branches.groupBy("host", "template").agg(*[F.sum(c).alias(f"all_{c}") for c in ("rows", *kinds)])
+        # branches of a parent with addresses of one kind only can't differ, at this level or below
+        parents = parents.where((F.col("all_rows") >= MIN_ADDRESSES) & (F.greatest(*[f"all_{name}" for name in kinds]) < F.col("all_rows")))
+        if parents.isEmpty():
+            break
         differs = F.lit(False)
         for name in kinds:
             expected = F.col(f"all_{name}") / F.col("all_rows")
             spread = F.sqrt(expected * (1 - expected) / F.col("rows"))
             differs = differs | (F.abs(F.col(name) / F.col("rows") - expected) > DEVIATIONS * spread)
-        own = (F.col("rows") >= MIN_ADDRESSES) & (F.col("rows") >= MIN_SHARE * F.col("all_rows")) & differs
-        kept = branches.join(parents, ["host", "template"]).where(own).select("host", "template", "part", F.lit(True).alias("own"))
+        kept = branches.join(parents, ["host", "template"]).where((F.col("rows") >= MIN_ADDRESSES) & differs).select("host", "template", "part", F.lit(True).alias("own"))
         tree = tree.join(kept, ["host", "template", "part"], "left").withColumn(
             "template", F.when(F.col("part").isNull(), F.col("template")).otherwise(F.concat("template", F.lit("/"), F.when(F.col("own"), F.col("part")).otherwise("*")))
         ).drop("own", "part").checkpoint()
-    return tree.drop("parts")
+        level += 1
+    below = F.greatest(F.size("parts") - level, F.lit(0))
+    return tree.withColumn("template", F.concat("template", F.repeat(F.lit("/*"), below))).drop("parts", "part")
 
 
 def judge_urls(pages: DataFrame, rules: DataFrame) -> DataFrame:

@@ -202,6 +202,16 @@ def test_template_of_blocked_addresses_is_rejected(spark):
     assert [r.verdict for r in got if r.path == "/ads/0"] == ["block"] and not [r for r in got if r.path == "/ads/0" and r.rule]
 
 
+def test_small_and_deep_branches_keep_their_templates(spark):
+    rules = spark.createDataFrame([("net/es/", "block"), *[(f"deep.org/a/b/c/d/ads/{d}", "block") for d in range(1, 10)]], "rule string, verdict string")
+    urls = [f"http://s.net/{part}/{k}" for part in ["es", *[f"s{j}" for j in range(59)]] for k in range(8)]
+    urls += [f"http://deep.org/a/b/c/d/{part}/{k}" for part in ("ads", "news") for k in range(100)]
+    got = judge_urls(spark.createDataFrame(list(enumerate(urls)), "page_id long, url string"), rules).collect()
+    assert {(r.path.startswith("/es/"), r.verdict) for r in got if r.host == "s.net"} == {(True, "block"), (False, "allow")}
+    assert {(r.path.split("/")[5], r.verdict) for r in got if r.host == "deep.org"} == {("ads", "block"), ("news", "allow")}
+    assert "/a/b/c/d/ads/0" in {r.path for r in got if r.verdict == "block" and not r.rule}
+
+
 def test_language_shares(spark):
     english = "the weather was fine and they were walking through the old town with their friends "
     german = "das wetter war schön und sie gingen mit ihren freunden durch die alte stadt "
