@@ -36,16 +36,34 @@ GRANT = re.compile(
     r"(?:(?:this|the) [\w ]{1,40} is )?(?:dual )?(?:licensed|released|distributed|published|available|made available)"
     r"(?: to you)? under (?:the terms of )?(?:the |a )?(.+)")
 
+COMMONS_TERMS = {"attribution": "by", "noncommercial": "nc", "sharealike": "sa", "noderivatives": "nd", "noderivs": "nd"}
+
+#: Notices whose wording varies, normalised, and their identifiers.
+NOTICES = (
+    (re.compile(
+        r"(?:.{1,200} is free software )?you can redistribute it and/or modify it under the terms of the gnu (?P<kind>lesser |library |affero )?general public license "
+        r"as published by the free software foundation (?:either )?version (?P<version>\d(?:\.\d)?) of the license(?: or at your option any later version)?"), "gnu"),
+    (re.compile(r"(?:.{1,200} )?under the apache license version 2\.0 the license you may not use (?:this|these) files? except in compliance with the license"), "apache-notice"),
+    (re.compile(r"this source code form is subject to the terms of the mozilla public license v 2\.0"), "grant:MPL-2.0"),
+    (re.compile(r"this program and the accompanying materials are made available under the terms of the eclipse public license (?:v |version )?2\.0(?: which .{1,200})?"), "grant:EPL-2.0"),
+    (re.compile(r"to the extent possible under law .{1,200} ha(?:s|ve) (?:waived|dedicated) all copyright and related (?:or|and) neighboring rights to .{1,200}"), "grant:CC0-1.0"),
+    (re.compile(
+        r"(?:neither the name of .{1,200} )?nor the names of (?:its|their|any) contributors may be used to endorse or promote products derived from this software "
+        r"without specific prior written permission"), "bsd-endorsement"),
+)
+_SPDX_NAME = r"\(*[A-Za-z\d][\w.+-]*\)*"
+SPDX_LINE = re.compile(rf"(?i:SPDX-License-Identifier):[ \t]*({_SPDX_NAME}(?:[ \t]+(?:AND|OR|WITH)[ \t]+{_SPDX_NAME})*)")
+
 #: Known sentences of licence texts, normalised, and their identifiers.
 SENTENCES = {
     "all rights reserved": "reserved",
     "permission is hereby granted free of charge to any person obtaining a copy of this software and associated documentation files the software to deal in the software without restriction including without limitation the rights to use copy modify merge publish distribute sublicense and/or sell copies of the software and to permit persons to whom the software is furnished to do so subject to the following conditions": "mit-permission",
     "the above copyright notice and this permission notice shall be included in all copies or substantial portions of the software": "mit-notice",
     "permission to use copy modify and/or distribute this software for any purpose with or without fee is hereby granted provided that the above copyright notice and this permission notice appear in all copies": "isc-permission",
+    "permission to use copy modify and distribute this software for any purpose with or without fee is hereby granted provided that the above copyright notice and this permission notice appear in all copies": "isc-permission",
     "redistribution and use in source and binary forms with or without modification are permitted provided that the following conditions are met": "bsd-permission",
     "redistributions of source code must retain the above copyright notice this list of conditions and the following disclaimer": "bsd-source",
     "redistributions in binary form must reproduce the above copyright notice this list of conditions and the following disclaimer in the documentation and/or other materials provided with the distribution": "bsd-binary",
-    "neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products derived from this software without specific prior written permission": "bsd-endorsement",
     "you may not use this file except in compliance with the license": "apache-compliance",
 }
 
@@ -56,11 +74,13 @@ RULES = (
     ("MIT", ("mit-permission", "mit-notice")),
     ("ISC", ("isc-permission",)),
     ("Apache-2.0", ("grant:Apache-2.0", "apache-compliance")),
+    ("Apache-2.0", ("apache-notice",)),
     ("all-rights-reserved", ("reserved",)),
 )
 
-_TRIGGER = re.compile(r"licen[cs]e|rights reserved|permi(?:ssion|tted)|redistribution", re.IGNORECASE)
-_SENTENCE_END = re.compile(r"(?<=[.!?:])\s+(?!\d)|\n\s*\n")
+_TRIGGER = re.compile(r"licen[cs]e|rights reserved|permi(?:ssion|tted)|redistribution|neighboring rights", re.IGNORECASE)
+_SENTENCE_END = re.compile(r"(?<=[.!?:])\s+(?!\d)|(?<=[.!?:;])\s*\n(?=[ \t]*\(?[a-zA-Z\d]{1,2}[.)]\s)|\n\s*\n")
+_COMMENT_SIGNS = re.compile(r"^[ \t]*(?:/\*+|\*+/?|#+|//+|;+|--+|<!--+)(?=\s|$)|[ \t]*(?:\*+/|--+>)[ \t]*$", re.MULTILINE)
 _NOISE = re.compile(r"""^[\s*#/;.-]*(?:\(?[a-z\d]{1,2}[.)]\s)?|[,:;"'()]|\.(?=\s|$)""")
 
 
@@ -78,20 +98,38 @@ def sentence_id(sentence: str) -> str | None:
         name = re.sub(r"^the ", "", grant[1])
         if name in LICENCE_NAMES:
             return "grant:" + LICENCE_NAMES[name]
+        name = re.sub(r"(?<=^creative commons )[a-z-]+", lambda terms: "-".join(COMMONS_TERMS.get(term, term) for term in terms[0].split("-")), name)
         if commons := CREATIVE_COMMONS.fullmatch(name):
-            return f"grant:CC-{commons[1].upper()}-{commons[2]}"
+            return f"grant:CC-{commons[1].upper().replace(' ', '-')}-{commons[2]}"
+    for notice, name in NOTICES:
+        if found := notice.fullmatch(plain):
+            if name != "gnu":
+                return name
+            kind = {"affero ": "AGPL", "lesser ": "LGPL", "library ": "LGPL"}.get(found["kind"], "GPL")
+            return f"grant:{kind}-{found['version']}" + ("" if "." in found["version"] else ".0")
     return None
 
 
+def spdx_ids(expression: str) -> list[str]:
+    """Identifiers of the licences in an SPDX expression, without exceptions and "or later"."""
+    names = re.sub(r"\bWITH\s+\S+|[()]|\b(?:AND|OR)\b", " ", expression).split()
+    return ["grant:" + re.sub(r"(?:-only|-or-later|\+)$", "", name.rstrip(".")) for name in names]
+
+
 def recognise(text: str) -> tuple[list[str], list[str]]:
     """Identifiers of a text's licence sentences, in order, and the licences they amount to."""
     ids = []
     if _TRIGGER.search(text):
-        for sentence in _SENTENCE_END.split(text):
-            if not _TRIGGER.search(sentence):
+        # every second part is the expression of an SPDX line
+        for k, part in enumerate(SPDX_LINE.split(_COMMENT_SIGNS.sub("", text))):
+            if k % 2:
+                ids += spdx_ids(part)
                 continue
-            whole = sentence_id(sentence)
-            ids += [whole] if whole else [found for line in sentence.split("\n") if (found := sentence_id(line))]
+            for sentence in _SENTENCE_END.split(part):
+                if not _TRIGGER.search(sentence):
+                    continue
+                whole = sentence_id(sentence)
+                ids += [whole] if whole else [found for line in sentence.split("\n") if (found := sentence_id(line))]
     left, licences = list(ids), []
     for licence, rule in RULES:
         place = 0

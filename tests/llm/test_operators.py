@@ -18,7 +18,7 @@ from gridlens.llm.backoff_model import score_texts
 from gridlens.llm.benchmark_leaks import benchmark_leaks
 from gridlens.llm.components import connected_components
 from gridlens.llm.language_mixture import language_of, train_languages
-from gridlens.llm.licences import find_licences
+from gridlens.llm.licences import find_licences, recognise
 from gridlens.llm.parity_join import near_duplicate_groups
 from gridlens.llm.passage_dedup import drop_repeated_passages
 from gridlens.llm.secret_scan import find_secrets, redact, span_list
@@ -109,6 +109,57 @@ def test_licences_by_sentences_and_rules(spark):
     assert got == {1: ["MIT"], 2: ["CC-BY-NC-4.0"], 3: [], 4: [], 5: ["GPL-3.0", "all-rights-reserved"], 6: ["MIT"]}
 
 
+GNU = """This {what} is free software{mark} you can redistribute it and/or modify
+it under the terms of the GNU {kind}General Public License as published by
+the Free Software Foundation{comma} either version {version} of the License, or
+(at your option) any later version.
+"""
+APACHE = """Licensed under the Apache License, Version 2.0 (the "License");
+you may not use this file except in compliance with the License.
+You may obtain a copy of the License at
+
+    http://www.apache.org/licenses/LICENSE-2.0
+"""
+BSD = """Redistribution and use in source and binary forms, with or without
+modification, are permitted provided that the following conditions are met:
+1. Redistributions of source code must retain the above copyright notice,
+   this list of conditions and the following disclaimer.
+2. Redistributions in binary form must reproduce the above copyright notice,
+   this list of conditions and the following disclaimer in the documentation
+   and/or other materials provided with the distribution.
+"""
+NOTICES = {
+    APACHE: ["Apache-2.0"],
+    "/*\n" + "".join(f" * {line}\n" for line in APACHE.splitlines()) + " */\nint x;": ["Apache-2.0"],
+    GNU.format(what="program", mark=";", kind="", comma=";", version=2): ["GPL-2.0"],
+    GNU.format(what="program", mark=":", kind="", comma=",", version=3): ["GPL-3.0"],
+    GNU.format(what="library", mark=";", kind="Lesser ", comma=";", version=2.1): ["LGPL-2.1"],
+    GNU.format(what="program", mark=":", kind="Affero ", comma=",", version=3): ["AGPL-3.0"],
+    BSD: ["BSD-2-Clause"],
+    BSD + """3. Neither the name of Example Inc. nor the names of its contributors
+   may be used to endorse or promote products derived from this software
+   without specific prior written permission.
+""": ["BSD-3-Clause"],
+    """This Source Code Form is subject to the terms of the Mozilla Public
+License, v. 2.0. If a copy of the MPL was not distributed with this
+file, You can obtain one at https://mozilla.org/MPL/2.0/.""": ["MPL-2.0"],
+    """This program and the accompanying materials are made available under the
+terms of the Eclipse Public License 2.0 which is available at
+https://www.eclipse.org/legal/epl-2.0/""": ["EPL-2.0"],
+    """To the extent possible under law, the author(s) have dedicated all copyright
+and related and neighboring rights to this software to the public domain worldwide.""": ["CC0-1.0"],
+    "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.": ["CC-BY-SA-4.0"],
+    "# SPDX-License-Identifier: (GPL-2.0-only WITH Linux-syscall-note) OR MIT\nimport os": ["GPL-2.0", "MIT"],
+    "<!-- SPDX-License-Identifier: ISC -->": ["ISC"],
+    "Start each file with SPDX-License-Identifier: MIT and a name.": ["MIT"],
+}
+
+
+@pytest.mark.parametrize("text", NOTICES)
+def test_standard_notices(text):
+    assert recognise(text)[1] == NOTICES[text]
+
+
 def test_model_scores_equal_counts_and_states_sum_to_one(spark):
     training = docs(spark, [(k, " ".join(prose(k, 80))) for k in range(20)])
     tested = docs(spark, [(1, "badan KEFEL unseen"), (2, None), (3, " "), (3, " "), (None, "badan")] + [(100 + k, w) for k, w in enumerate([*WORDS, "unseen"])])
