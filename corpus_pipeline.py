@@ -19,8 +19,14 @@ from gridlens.session import new_run_dir
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop texts in which no language can be told."""
-    return docs.where(language_of(F.col("text"), train_languages(docs))["language"] != UNDETERMINED)
+    """Drop texts in which no language can be told.
+
+    If no document has a language to learn from, all texts with a letter stay.
+    """
+    model = train_languages(docs)
+    if not model:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    return docs.where(language_of(F.col("text"), model)["language"] != UNDETERMINED)
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

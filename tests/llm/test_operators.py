@@ -14,6 +14,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+from corpus_pipeline import keep_known_languages
 from gridlens.llm.backoff_model import score_texts
 from gridlens.llm.benchmark_leaks import benchmark_leaks
 from gridlens.llm.components import connected_components
@@ -276,6 +277,11 @@ def test_language_shares(spark):
     assert docs(spark, rows[:1]).select(language_of(F.col("text"), train_languages(labelled.limit(0))).alias("l")).first().l.language == "und"
 
 
+def test_texts_stay_without_a_language_to_learn_from(spark):
+    frame = docs(spark, [(1, "some words"), (2, "12 % 34"), (3, None), (4, "слово"), (5, "")])
+    assert sorted(r.doc_id for r in keep_known_languages(spark, frame, "").collect()) == [1, 4]
+
+
 def test_leaks_are_found_whole_and_edited(spark):
     item, other = prose(1, 40), prose(2, 30)
     edited = [w if k % 9 else "changed" for k, w in enumerate(item)]
