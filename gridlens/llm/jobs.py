@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,10 +11,12 @@ from gridlens.llm.backoff_model import score_texts
 from gridlens.llm.benchmark_leaks import benchmark_leaks
 from gridlens.llm.language_mixture import language_of, train_languages
 from gridlens.llm.licences import find_licences
+from gridlens.llm.minhash_groups import minhash_groups
 from gridlens.llm.parity_join import near_duplicate_groups
 from gridlens.llm.passage_dedup import drop_repeated_passages
 from gridlens.llm.secret_scan import find_secrets, span_list
 from gridlens.llm.source_mix import mix_sources
+from gridlens.llm.token_alignment import align_tokens, count_links
 from gridlens.llm.url_templates import judge_urls
 from gridlens.llm.weighted_sampling import edit_fingerprints
 
@@ -88,3 +92,20 @@ def leaked_items(spark: SparkSession, folder: str) -> DataFrame:
 def fingerprints(spark: SparkSession, folder: str) -> DataFrame:
     """Fingerprints of all documents and of their edited copies."""
     return edit_fingerprints(_table(spark, folder, "documents"))
+
+
+def aligned_tokens(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
+    """How two public tokenizers cut each document, and how common the links between their tokens are.
+
+    ``tokenizers`` is the folder with the tokenizers' files, by default the one that the
+    environment variable ``TOKENIZER_DIR`` names.
+    """
+    files = tokenizers or os.environ["TOKENIZER_DIR"]
+    aligned = align_tokens(_table(spark, folder, "documents"), f"{files}/byte_bpe_50k.json", f"{files}/piece_bpe_32k.model")
+    digest = F.when(F.col("n_a") == 0, "").otherwise(F.sha2("groups", 256))
+    return count_links(aligned.withColumn("groups_sha256", digest).drop("groups"))
+
+
+def minhash_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents that share 85 % of their three-word shingles, and which of them to keep."""
+    return minhash_groups(_table(spark, folder, "documents"), shingle_words=3, min_percent=85)

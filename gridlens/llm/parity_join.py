@@ -13,22 +13,19 @@ up several times with other hashes until every pair has at least 64 words to
 meet in.  A pair at the threshold shares each with a chance of about a third,
 so the chance to miss it altogether is below one in a billion.
 
-Candidates are verified exactly.  Groups of copies are never expanded to pairs:
-equal sets are joined once, every set is first verified against one centre, and
-only sets that are then still apart are compared with each other.
+Candidates are verified exactly, as described in ``linking``.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import chain, repeat
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from gridlens.llm.components import connected_components
+from gridlens.llm.linking import linked_groups
 from gridlens.llm.words import mix, shingle_set, utf8_values
 from gridlens.session import ensure_checkpoint_dir
 
@@ -36,9 +33,6 @@ MIN_SKETCH_WORDS = 64
 MIN_SHINGLES = 3
 WORD_BITS = 1 << 16
 FOLD_BITS = 512
-CELL_ROWS = 4096
-#: Up to so many pairs, 16 bytes each, their ids go to every task that reads texts.
-BROADCAST_PAIRS = 1_000_000
 
 
 def _band_tops() -> np.ndarray:
@@ -108,7 +102,7 @@ def _sets(shingle_words: int):
                 folds.append(_parity((shingles % np.uint64(FOLD_BITS)).astype(np.int64), FOLD_BITS).tobytes())
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(keys, pa.binary()), pa.array(folds, pa.binary())],
-                names=["doc_id", "n_shingles", "set_key", "fold"])
+                names=["doc_id", "n_shingles", "set_key", "sketch"])
 
     return run
 
@@ -125,81 +119,13 @@ def _keys(shingle_words: int, percent: int):
     return run
 
 
-def _close_pairs(percent: int):
-    """Pairs of sets of one cell, but of different components, that the sketch bound allows."""
-    columns = ["key", "cell", "id", "component", "n_shingles", "fold"]
-
-    def found(table: pa.Table) -> pa.RecordBatch:
-        key, cell, ids, component, size = (table.column(c).to_numpy() for c in columns[:5])
-        fold = np.frombuffer(b"".join(table.column("fold").to_pylist()), np.uint64).reshape(-1, FOLD_BITS // 64)
-        left, right, at, step = [], [], np.arange(len(key)), 1
-        while len(at):
-            at = at[at + step < len(key)]
-            at = at[(key[at] == key[at + step]) & (cell[at] == cell[at + step])]
-            other = at + step
-            near = component[at] != component[other]
-            a, b = at[near], other[near]
-            apart = np.bitwise_count(fold[a] ^ fold[b]).sum(axis=1, dtype=np.int64)
-            near = apart <= max_difference(size[a] + size[b], percent)
-            left.append(ids[a[near]])
-            right.append(ids[b[near]])
-            step += 1
-        pairs = np.unique(np.stack([np.concatenate(left), np.concatenate(right)]), axis=1) if left else np.empty((2, 0), np.int64)
-        return pa.RecordBatch.from_arrays([pa.array(pairs.min(axis=0)), pa.array(pairs.max(axis=0))], names=["a", "b"])
+def _within_bound(percent: int):
+    """Whether two sets' sizes and parity sketches allow the wanted similarity."""
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        kept = None
-        for batch in chain(batches, repeat(None, 1)):
-            if batch is None:
-                if kept is not None:
-                    yield found(kept)
-                return
-            table = pa.Table.from_batches([batch]).select(columns)
-            kept = table if kept is None else pa.concat_tables([kept, table])
-            key, cell = kept.column("key").to_numpy(), kept.column("cell").to_numpy()
-            open_rows = np.flatnonzero((key != key[-1]) | (cell != cell[-1])) if len(key) else []
-            whole = int(open_rows[-1]) + 1 if len(open_rows) else 0
-            if whole:
-                yield found(kept.slice(0, whole))
-                kept = kept.slice(whole)
-
-    return run
-
-
-def _within_bound(pairs: DataFrame, sizes: DataFrame, percent: int) -> DataFrame:
-    """The pairs ``a, b`` that their sets' sizes and parity sketches allow."""
-
-    @F.arrow_udf("long")
-    def apart(one: pa.Array, other: pa.Array) -> pa.Array:
-        a, b = (np.frombuffer(b"".join(x.to_pylist()), np.uint64).reshape(-1, FOLD_BITS // 64) for x in (one, other))
-        return pa.array(np.bitwise_count(a ^ b).sum(axis=1, dtype=np.int64))
+    def close(n_a: np.ndarray, n_b: np.ndarray, one: np.ndarray, other: np.ndarray) -> np.ndarray:
+        return np.bitwise_count(one ^ other).sum(axis=1, dtype=np.int64) <= max_difference(n_a + n_b, percent)
 
-    first, second = (sizes.select(F.col("id").alias(x), F.col("n_shingles").alias(f"n_{x}"), F.col("fold").alias(f"fold_{x}")) for x in "ab")
-    most = F.floor((F.col("n_a") + F.col("n_b")) * (100 - percent) / (100 + percent))
-    return pairs.join(first, "a").join(second, "b").where(apart("fold_a", "fold_b") <= most).select("a", "b")
-
-
-def _verified(pairs: DataFrame, texts: DataFrame, shingle_words: int, percent: int) -> DataFrame:
-    """The pairs ``a, b`` whose sets are similar enough, by an exact comparison."""
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        last = (None, None)
-        for batch in batches:
-            keep = []
-            for a, b in zip(utf8_values(batch.column("text_a")), utf8_values(batch.column("text_b")), strict=True):
-                if a != last[0]:
-                    last = (a, shingle_set(a, shingle_words))
-                one, two = last[1], shingle_set(b, shingle_words)
-                both = len(np.intersect1d(one, two, assume_unique=True))
-                keep.append(100 * both >= percent * (len(one) + len(two) - both))
-            yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
-
-    pairs = pairs.checkpoint()
-    if pairs.count() <= BROADCAST_PAIRS:  # then only the texts that occur in pairs are moved
-        texts = texts.join(F.broadcast(pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()), "id", "left_semi")
-    first = texts.select(F.col("id").alias("a"), F.col("text").alias("text_a"))
-    second = texts.select(F.col("id").alias("b"), F.col("text").alias("text_b"))
-    return pairs.join(first, "a").join(second, "b").select("a", "b", "text_a", "text_b").mapInArrow(run, "a long, b long").distinct()
+    return close
 
 
 def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, min_percent: int = 80) -> DataFrame:
@@ -215,10 +141,10 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, min_percent:
     """
     ensure_checkpoint_dir(docs.sparkSession)
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    sets = docs.mapInArrow(_sets(shingle_words), "doc_id long, n_shingles long, set_key binary, fold binary").checkpoint()
+    sets = docs.mapInArrow(_sets(shingle_words), "doc_id long, n_shingles long, set_key binary, sketch binary").checkpoint()
 
     filled = sets.where("doc_id is not null and n_shingles > 0")
-    classes = filled.groupBy("set_key").agg(F.min("doc_id").alias("id"), F.first("n_shingles").alias("n_shingles"), F.first("fold").alias("fold"))
+    classes = filled.groupBy("set_key").agg(F.min("doc_id").alias("id"), F.first("n_shingles").alias("n_shingles"), F.first("sketch").alias("sketch"))
     texts = docs.select(F.col("doc_id").alias("id"), "text")
     distinct_texts = texts.join(classes.select("id").distinct(), "id", "left_semi")
 
@@ -226,31 +152,7 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, min_percent:
     so_far = Window.partitionBy("key").orderBy("id").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     met = keys.withColumn("centre", F.min("id").over(so_far)).where("centre != id").checkpoint()
 
-    # first one pair for every set: with the centre it meets most often
-    first = met.groupBy("id", "centre").agg(F.count(F.lit(1)).alias("times")).groupBy("id").agg(F.max_by("centre", F.struct("times", -F.col("centre"))).alias("b"))
-    links = _verified(_within_bound(first.select(F.col("id").alias("a"), "b"), classes, min_percent), texts, shingle_words, min_percent)
-    groups = connected_components(links)
-
-    # then the sets that share a key and are still apart
-    rest = _close_candidates(met, classes, groups, min_percent)
-    more = _verified(rest, texts, shingle_words, min_percent)
-    copies = filled.join(classes.select("set_key", "id"), "set_key").where("doc_id != id").select(F.col("doc_id").alias("a"), F.col("id").alias("b"))
-    whole = connected_components(
-        more.union(groups.where("node != component").select(F.col("node").alias("a"), F.col("component").alias("b"))).union(copies))
+    whole = linked_groups(filled, classes, met, texts, _within_bound(min_percent), np.uint64, shingle_words, min_percent)
     out = sets.join(whole.select(F.col("node").alias("doc_id"), "component"), "doc_id", "left")
     return out.select("doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id"))
 
-
-def _close_candidates(met: DataFrame, classes: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
-    """Pairs that share a key, lie in different components and pass the sketch bound."""
-    members = met.select("key", "id").union(met.select("key", F.col("centre").alias("id")).distinct())
-    members = members.join(groups.withColumnRenamed("node", "id"), "id", "left").withColumn("component", F.coalesce("component", "id"))
-    mixed = members.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.count(F.lit(1)).alias("rows")).where("low != high")
-    chunks = F.ceil(F.col("rows") / CELL_ROWS)
-    own = F.pmod(F.xxhash64("id"), chunks)
-    cells = F.transform(F.sequence(F.lit(0), chunks - 1), lambda k: F.least(k, own) * chunks + F.greatest(k, own))
-    rows = members.join(mixed, "key").select("key", F.explode(cells).alias("cell"), "id", "component")
-    return (
-        rows.join(classes.drop("set_key"), "id").repartition("key", "cell").sortWithinPartitions("key", "cell")
-        .mapInArrow(_close_pairs(percent), "a long, b long").distinct()
-    )
