@@ -20,6 +20,8 @@ from gridlens.llm.components import connected_components
 from gridlens.llm.words import shingle_set, utf8_values
 
 CELL_ROWS = 4096
+#: Bits of a parity sketch.
+FOLD_BITS = 512
 #: Size of the bitmap of candidate ids that every task reading texts receives (2 MB).
 BITMAP_BITS = 1 << 24
 
@@ -27,6 +29,26 @@ BITMAP_BITS = 1 << 24
 Close = Callable[[np.ndarray, np.ndarray, np.ndarray, np.ndarray], np.ndarray]
 
 
+def parity_sketch(shingles: np.ndarray) -> np.ndarray:
+    """XOR of one bit per shingle; two sketches differ in at most as many bits as shingles that only one set holds."""
+    odd = (np.bincount((shingles % np.uint64(FOLD_BITS)).astype(np.int64), minlength=FOLD_BITS) & 1).astype(np.uint8)
+    return np.packbits(odd).view(np.uint64)
+
+
+def max_difference(size_sum, percent: int):
+    """Most shingles that only one of two similar sets can hold, by their sizes' sum."""
+    return size_sum * (100 - percent) // (100 + percent)
+
+
+def within_bound(percent: int) -> Close:
+    """Whether two sets' sizes and parity sketches allow the wanted similarity."""
+
+    def close(n_a: np.ndarray, n_b: np.ndarray, one: np.ndarray, other: np.ndarray) -> np.ndarray:
+        return np.bitwise_count(one ^ other).sum(axis=1, dtype=np.int64) <= max_difference(n_a + n_b, percent)
+
+    return close
+
+
 def sketch_table(column: pa.Array | pa.ChunkedArray, kind: type) -> np.ndarray:
     """Equally long binary sketches as the rows of one array."""
     values = column.to_pylist()
@@ -97,25 +119,33 @@ def linked_groups(sets: DataFrame, classes: DataFrame, met: DataFrame, texts: Da
     """
     # first one pair for every set: with the centre it meets most often
     first = met.groupBy("id", "centre").agg(F.count(F.lit(1)).alias("times")).groupBy("id").agg(F.max_by("centre", F.struct("times", -F.col("centre"))).alias("b"))
-    links = verified_pairs(pairs_within_bound(first.select(F.col("id").alias("a"), "b"), classes, close, kind), texts, shingle_words, percent)
-    groups = connected_components(links)
+    groups = connected_components(verified_pairs(pairs_within_bound(first.select(F.col("id").alias("a"), "b"), classes, close, kind), texts, shingle_words, percent))
 
     # then the sets that share a key and are still apart
-    more = verified_pairs(_still_apart(met, classes, groups, close, kind), texts, shingle_words, percent)
+    more = verified_pairs(_still_apart(_mixed_keys(met, groups), classes, close, kind), texts, shingle_words, percent)
     copies = sets.join(classes.select("set_key", "id"), "set_key").where("doc_id != id").select(F.col("doc_id").alias("a"), F.col("id").alias("b"))
-    return connected_components(
-        more.union(groups.where("node != component").select(F.col("node").alias("a"), F.col("component").alias("b"))).union(copies))
+    return connected_components(more.union(_star(groups)).union(copies))
 
 
-def _still_apart(met: DataFrame, classes: DataFrame, groups: DataFrame, close: Close, kind: type) -> DataFrame:
-    """Pairs that share a key, lie in different components and have close sketches."""
+def _star(groups: DataFrame) -> DataFrame:
+    """Edges from every node to the smallest of its component."""
+    return groups.where("node != component").select(F.col("node").alias("a"), F.col("component").alias("b"))
+
+
+def _mixed_keys(met: DataFrame, groups: DataFrame) -> DataFrame:
+    """``key, id, component, rows`` of all sets whose key is shared by several components."""
     members = met.select("key", "id").union(met.select("key", F.col("centre").alias("id")).distinct())
     members = members.join(groups.withColumnRenamed("node", "id"), "id", "left").withColumn("component", F.coalesce("component", "id"))
     mixed = members.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.count(F.lit(1)).alias("rows")).where("low != high")
+    return members.join(mixed.select("key", "rows"), "key")
+
+
+def _still_apart(members: DataFrame, classes: DataFrame, close: Close, kind: type) -> DataFrame:
+    """Pairs that share a key, lie in different components and have close sketches."""
     chunks = F.ceil(F.col("rows") / CELL_ROWS)
     own = F.pmod(F.xxhash64("id"), chunks)
     cells = F.transform(F.sequence(F.lit(0), chunks - 1), lambda k: F.least(k, own) * chunks + F.greatest(k, own))
-    rows = members.join(mixed, "key").select("key", F.explode(cells).alias("cell"), "id", "component")
+    rows = members.select("key", F.explode(cells).alias("cell"), "id", "component")
     return (
         rows.join(classes.drop("set_key"), "id").repartition("key", "cell").sortWithinPartitions("key", "cell")
         .mapInArrow(_close_pairs(close, kind), "a long, b long").distinct()

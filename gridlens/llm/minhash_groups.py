@@ -6,7 +6,8 @@ similarity.  The minima are cut into bands of ``BAND_ROWS``; sets that agree in
 band are candidates.  A pair at a similarity of 0.85 misses all 32 bands with a chance of
 less than one in ten billion, at 0.8 of one in twenty million.
 
-Signatures then reject most candidates, the full sets decide on the rest, and links are
+Signatures then reject most candidates, together with a parity sketch that is sharper for
+short texts; the full sets decide on the rest, and links are
 gathered into components by alternating large-star and small-star steps.
 """
 
@@ -20,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gridlens.llm.linking import linked_groups
+from gridlens.llm.linking import linked_groups, parity_sketch, within_bound
 from gridlens.llm.words import mix, shingle_set, utf8_values
 from gridlens.session import ensure_checkpoint_dir
 
@@ -57,13 +58,13 @@ def band_keys(found: np.ndarray) -> np.ndarray:
 
 
 def _sets(shingle_words: int):
-    """Per text: size of its set, a 128-bit key of the set, 16 bits of each minimum, and its band keys."""
+    """Per text: size of its set, a 128-bit key of the set, 16 bits of each minimum with a parity sketch, and its band keys."""
 
     def finish(ids: list, sets: list[np.ndarray]) -> pa.RecordBatch:
         filled = [s for s in sets if len(s)]
         found = signatures(filled)
         sketches, keys = iter((found >> np.uint64(48)).astype(np.uint16)), iter(band_keys(found).view(np.int64))
-        rows = [(len(s), np.array([s.sum(dtype=np.uint64), mix(s ^ np.uint64(0xA5A5)).sum(dtype=np.uint64)]).tobytes(), next(sketches).tobytes(), next(keys)) if len(s) else (0, None, None, None) for s in sets]
+        rows = [(len(s), np.array([s.sum(dtype=np.uint64), mix(s ^ np.uint64(0xA5A5)).sum(dtype=np.uint64)]).tobytes(), next(sketches).tobytes() + parity_sketch(s).tobytes(), next(keys)) if len(s) else (0, None, None, None) for s in sets]
         size, key, sketch, bands = zip(*rows, strict=True)
         return pa.RecordBatch.from_arrays(
             [pa.array(ids, pa.int64()), pa.array(size, pa.int64()), pa.array(key, pa.binary()), pa.array(sketch, pa.binary()), pa.array(bands, pa.list_(pa.int64()))],
@@ -86,13 +87,15 @@ def _sets(shingle_words: int):
 
 
 def _agree(percent: int):
-    """Whether signatures leave room for the wanted similarity, by six and a half standard deviations."""
+    """Whether signatures, by six and a half standard deviations, and parity sketches allow the wanted similarity."""
     wanted = percent / 100
     least = MINIMA * wanted - 6.5 * math.sqrt(MINIMA * wanted * (1 - wanted))
+    few_differ = within_bound(percent)
 
     def close(n_a: np.ndarray, n_b: np.ndarray, one: np.ndarray, other: np.ndarray) -> np.ndarray:
-        sizes = 100 * np.minimum(n_a, n_b) >= percent * np.maximum(n_a, n_b)
-        return sizes & ((one == other).sum(axis=1) >= least)
+        near = few_differ(n_a, n_b, one[:, MINIMA:].copy().view(np.uint64), other[:, MINIMA:].copy().view(np.uint64))
+        near[near] = (one[near, :MINIMA] == other[near, :MINIMA]).sum(axis=1) >= least
+        return near
 
     return close
 

@@ -25,14 +25,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from gridlens.llm.linking import linked_groups
+from gridlens.llm.linking import linked_groups, max_difference, parity_sketch, within_bound
 from gridlens.llm.words import mix, shingle_set, utf8_values
 from gridlens.session import ensure_checkpoint_dir
 
 MIN_SKETCH_WORDS = 64
 MIN_SHINGLES = 3
 WORD_BITS = 1 << 16
-FOLD_BITS = 512
 
 
 def _band_tops() -> np.ndarray:
@@ -47,11 +46,6 @@ _TOPS = _band_tops()
 _BIT_CODES = mix(np.arange(1, WORD_BITS + 1, dtype=np.uint64))
 
 
-def max_difference(size_sum, percent: int):
-    """Most shingles that only one of two similar sets can hold, by their sizes' sum."""
-    return size_sum * (100 - percent) // (100 + percent)
-
-
 def sketch_keys(shingles: np.ndarray, percent: int) -> np.ndarray:
     """The join keys of a set: its sketch words in every band where a partner can be."""
     if not len(shingles):
@@ -83,11 +77,6 @@ def _word_codes(word: np.ndarray, code: np.ndarray) -> tuple[np.ndarray, np.ndar
     return word[starts][full], np.bitwise_xor.reduceat(code[order], starts)[full]
 
 
-def _parity(bits: np.ndarray, size: int) -> np.ndarray:
-    odd = (np.bincount(bits, minlength=size) & 1).astype(np.uint8)
-    return np.packbits(odd).view(np.uint64)
-
-
 def _sets(shingle_words: int):
     """Per text: size of its set, a 128-bit key of the set and a 512-bit parity sketch."""
 
@@ -99,7 +88,7 @@ def _sets(shingle_words: int):
                 sizes.append(len(shingles))
                 sums = [shingles.sum(dtype=np.uint64), mix(shingles ^ np.uint64(0xA5A5)).sum(dtype=np.uint64)]
                 keys.append(np.array(sums, np.uint64).tobytes())
-                folds.append(_parity((shingles % np.uint64(FOLD_BITS)).astype(np.int64), FOLD_BITS).tobytes())
+                folds.append(parity_sketch(shingles).tobytes())
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(keys, pa.binary()), pa.array(folds, pa.binary())],
                 names=["doc_id", "n_shingles", "set_key", "sketch"])
@@ -119,15 +108,6 @@ def _keys(shingle_words: int, percent: int):
     return run
 
 
-def _within_bound(percent: int):
-    """Whether two sets' sizes and parity sketches allow the wanted similarity."""
-
-    def close(n_a: np.ndarray, n_b: np.ndarray, one: np.ndarray, other: np.ndarray) -> np.ndarray:
-        return np.bitwise_count(one ^ other).sum(axis=1, dtype=np.int64) <= max_difference(n_a + n_b, percent)
-
-    return close
-
-
 def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, min_percent: int = 80) -> DataFrame:
     """Group texts whose shingle sets have a Jaccard similarity of ``min_percent`` or more.
 
@@ -152,7 +132,7 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, min_percent:
     so_far = Window.partitionBy("key").orderBy("id").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     met = keys.withColumn("centre", F.min("id").over(so_far)).where("centre != id").checkpoint()
 
-    whole = linked_groups(filled, classes, met, texts, _within_bound(min_percent), np.uint64, shingle_words, min_percent)
+    whole = linked_groups(filled, classes, met, texts, within_bound(min_percent), np.uint64, shingle_words, min_percent)
     out = sets.join(whole.select(F.col("node").alias("doc_id"), "component"), "doc_id", "left")
     return out.select("doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id"))
 

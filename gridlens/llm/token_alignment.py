@@ -188,11 +188,11 @@ def _align(byte_level: str, pieces: str):
         row = row_of_token[link_a]
         keys, times = np.unique(row << 40 | a[link_a] << 20 | b[link_b], return_counts=True)
         offsets = np.searchsorted(keys >> 40, rows).astype(np.int32)
-        links = pa.StructArray.from_arrays([pa.array(keys & ((1 << 40) - 1)), pa.array(times.astype(np.int32))], names=["pair", "times"])
+        lists = [pa.ListArray.from_arrays(offsets, pa.array(values)) for values in (keys & ((1 << 40) - 1), times.astype(np.int32))]
         return pa.RecordBatch.from_arrays([
             pa.array(ids), pa.array(n_a), pa.array(n_b), pa.array(np.diff(groups)), pa.array(np.bincount(row, minlength=len(ids))),
-            pa.array(_group_lists(a, b, first_a, first_b, groups, digits), pa.string()), pa.ListArray.from_arrays(offsets, links),
-        ], names=["doc_id", "n_a", "n_b", "n_groups", "n_links", "groups", "links"])
+            pa.array(_group_lists(a, b, first_a, first_b, groups, digits), pa.string()), *lists,
+        ], names=["doc_id", "n_a", "n_b", "n_groups", "n_links", "groups", "pairs", "times"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = WordTable(byte_level, pieces)
@@ -218,12 +218,12 @@ def align_tokens(docs: DataFrame, byte_level: str, pieces: str) -> DataFrame:
     ``byte_level`` is the file of a byte-level tokenizer, which encodes the text behind a
     space, ``pieces`` that of a sentence-piece model, which adds the space itself.  Returns
     per row ``doc_id``, ``n_a``, ``n_b`` (tokens), ``n_groups``, ``n_links``, ``groups``
-    (token ids as ``a1,a2|b1;a3|b2,b3``) and ``links``: every distinct ``pair`` of ids, the
-    first times 2**20 plus the second, and its number of ``times``.  A null or empty text,
+    (token ids as ``a1,a2|b1;a3|b2,b3``), ``pairs`` (every distinct pair of linked ids, the
+    first times 2**20 plus the second) and how many ``times`` each is linked.  A null or empty text,
     or one that a tokenizer does not give back byte by byte, has no tokens.
     """
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(
-        _align(byte_level, pieces), "doc_id long, n_a long, n_b long, n_groups long, n_links long, groups string, links array<struct<pair: long, times: int>>")
+        _align(byte_level, pieces), "doc_id long, n_a long, n_b long, n_groups long, n_links long, groups string, pairs array<long>, times array<int>")
 
 
 def _distinct_pairs(by_chunk: bool):
@@ -236,8 +236,7 @@ def _distinct_pairs(by_chunk: bool):
             return pa.RecordBatch.from_arrays([pa.array(np.full(len(keys), chunk or 0)), pa.array(keys), pa.array(counts)], names=["chunk", "pair", "texts"])
 
         for batch in batches:
-            lists = batch.column("links")
-            pairs, offsets = lists.values.field("pair").to_numpy(), lists.offsets.to_numpy()
+            pairs, offsets = batch.column("pairs").values.to_numpy(), batch.column("pairs").offsets.to_numpy()
             chunks = batch.column("chunk").to_numpy() if by_chunk else np.zeros(batch.num_rows, np.int64)
             borders = np.concatenate(([0], np.flatnonzero(np.diff(chunks)) + 1, [batch.num_rows])) if batch.num_rows else [0]
             for start, end in zip(borders[:-1], borders[1:], strict=True):
@@ -259,8 +258,7 @@ def _look_up(links: pa.Table, known: pa.Table) -> pa.Table:
     order = np.argsort(known.column("pair").to_numpy())
     pair, texts, best = (known.column(c).to_numpy(zero_copy_only=False)[order] for c in ("pair", "texts", "best"))
     n_best, total = [], []
-    for row in links.column("links").combine_chunks():
-        pairs, times = (row.values.field(c).to_numpy() for c in ("pair", "times"))
+    for pairs, times in zip(*([row.values.to_numpy() for row in links.column(c).combine_chunks()] for c in ("pairs", "times")), strict=True):
         at = np.searchsorted(pair, pairs)
         n_best.append(int(times[best[at]].sum()))
         total.append(int((times * texts[at]).sum()))
@@ -268,7 +266,7 @@ def _look_up(links: pa.Table, known: pa.Table) -> pa.Table:
 
 
 def count_links(aligned: DataFrame) -> DataFrame:
-    """Replace ``links`` by how common they are among all texts of ``aligned``.
+    """Replace ``pairs`` and ``times`` by how common they are among all texts of ``aligned``.
 
     A pair's count is the number of texts that hold it.  ``n_best`` counts a text's links
     whose count is the highest of their first token, ties included, and ``count_sum`` adds
@@ -276,17 +274,17 @@ def count_links(aligned: DataFrame) -> DataFrame:
     """
     ensure_checkpoint_dir(aligned.sparkSession)
     aligned = aligned.withColumn("row", F.monotonically_increasing_id()).checkpoint()
-    total = aligned.agg(F.sum(F.size("links"))).first()[0] or 0
+    total = aligned.agg(F.sum(F.size("pairs"))).first()[0] or 0
     chunks = int(total // CHUNK_LINKS) + 1
     asked = "chunk long, pair long, texts long"
-    counts = aligned.select("links").mapInArrow(_distinct_pairs(False), asked).groupBy("pair").agg(F.sum("texts").alias("texts")).checkpoint()
+    counts = aligned.select("pairs").mapInArrow(_distinct_pairs(False), asked).groupBy("pair").agg(F.sum("texts").alias("texts")).checkpoint()
     most = counts.groupBy(F.shiftright("pair", 20).alias("a")).agg(F.max("texts").alias("most"))
     known = counts.withColumn("a", F.shiftright("pair", 20)).join(most, "a").select("pair", "texts", (F.col("texts") == F.col("most")).alias("best"))
 
-    filled = aligned.where("n_links > 0").select("row", "links", F.pmod(F.xxhash64("row"), F.lit(chunks)).alias("chunk"))
+    filled = aligned.where("n_links > 0").select("row", "pairs", "times", F.pmod(F.xxhash64("row"), F.lit(chunks)).alias("chunk"))
     dealt = filled.repartition(chunks, "chunk").sortWithinPartitions("chunk")
     wanted = dealt.mapInArrow(_distinct_pairs(True), asked).select("chunk", "pair").join(known, "pair")
     found = dealt.groupBy("chunk").cogroup(wanted.groupBy("chunk")).applyInArrow(_look_up, "row long, n_best long, count_sum long")
     zero = F.lit(0).cast("long")
-    return aligned.drop("links").join(found, "row", "left").drop("row").withColumns(
+    return aligned.drop("pairs", "times").join(found, "row", "left").drop("row").withColumns(
         {name: F.coalesce(name, zero) for name in ("n_best", "count_sum")})
