@@ -1,14 +1,15 @@
 """Log-probabilities of texts under a backoff n-gram automaton.
 
-Every word of the training texts is a state, as is the boundary of a text.  An arc
-leaves a state for every counted word pair; any other word takes the state's failure
-arc to the root, where each word has its own smoothed probability.  Counts are
-discounted by a constant, and a state's failure weight is just the probability left
-over, so every state sums to one.
-
-States and arcs grow with the corpus and are never gathered anywhere.  Texts are dealt
-into chunks of a few million words; each chunk asks for the states and arcs it can
-take, gets them by a join, and is then traversed with that part of the automaton.
+Every word of the training texts is a state, as is the boundary of a text.  An arc leaves
+a state for every counted word pair; any other word takes the state's failure arc to the
+root, where each word has its own smoothed probability.  A state shares its probability
+between its counts and the root's as if it had seen ``PRIOR`` more words drawn from the
+root, so every state sums to one and a rare state leans on the root.
+
+States and arcs grow with the corpus and are never gathered anywhere.  Counts lie in parts
+by their hash.  Texts are dealt into chunks of a few million words; a chunk asks each part
+for the words and pairs that occur in it, as one packed row, and gets back their counts in
+the same order.  It is then traversed with that part of the automaton.
 """
 
 from __future__ import annotations
@@ -23,12 +24,14 @@ from pyspark.sql import functions as F
 from gridlens.llm.words import mix, sequence_hashes, utf8_values, word_hashes
 from gridlens.session import ensure_checkpoint_dir
 
-DISCOUNT = 0.75
-CHUNK_WORDS = 4_000_000
+PRIOR = 20.0
+CHUNK_BYTES = 8_000_000
 FLUSH_WORDS = 4_000_000
 
 #: Stands for the end of a text and, as the state before its first word, for its start.
 BOUNDARY = mix(np.array([2], np.uint64))
+#: Set in the keys of words, not in those of pairs.
+WORD_BIT = np.uint64(1 << 16)
 
 
 def tokens(text: bytes) -> np.ndarray:
@@ -36,29 +39,92 @@ def tokens(text: bytes) -> np.ndarray:
     return np.concatenate((word_hashes(text), BOUNDARY))
 
 
-def pair_keys(found: np.ndarray) -> np.ndarray:
-    """For each token the hash of the arc to it from the token before; the end of a text stands before its first word."""
-    return sequence_hashes(np.concatenate((found[-1:], found)), 2)
+def text_keys(found: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Keys of a text's tokens, and of the arcs to them; the end of a text stands before its first word."""
+    return found | WORD_BIT, sequence_hashes(np.concatenate((found[-1:], found)), 2) & ~WORD_BIT
 
 
-def _count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Sums of all texts' arcs with the states they leave, flushed every few million words."""
+def _bytes_by_place(values: np.ndarray, size: int) -> bytes:
+    """The lower bytes of numbers, all first ones first; slowly growing numbers then compress well."""
+    return np.ascontiguousarray(values.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :size].T).tobytes()
 
-    def flush(parts: list[np.ndarray]) -> pa.RecordBatch:
-        keys, at, counts = np.unique(np.concatenate([pair_keys(found) for found in parts]), return_index=True, return_counts=True)
-        states = np.concatenate([np.roll(found, 1) for found in parts])[at]
-        return pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(states.view(np.int64)), pa.array(counts, pa.int64())], names=["key", "state", "n"])
 
-    parts, held = [], 0
-    for batch in batches:
-        for text in utf8_values(batch.column("text")):
-            parts.append(tokens(text))
-            held += len(parts[-1])
-            if held >= FLUSH_WORDS:
-                yield flush(parts)
-                parts, held = [], 0
-    if parts:
-        yield flush(parts)
+def _numbers(packed: bytes, size: int) -> np.ndarray:
+    parts = np.frombuffer(packed, np.uint8).reshape(size, -1)
+    out = np.zeros((parts.shape[1], 8), np.uint8)
+    out[:, :size] = parts.T
+    return out.view("<u8").ravel()
+
+
+def _by_part(keys: np.ndarray, parts: int) -> tuple[np.ndarray, np.ndarray]:
+    """An order that puts sorted keys together by part, and the borders of the parts in it."""
+    part = keys % np.uint64(parts)
+    order = np.argsort(part, kind="stable")
+    return order, np.searchsorted(part[order], np.arange(parts + 1, dtype=np.uint64))
+
+
+def _packed(chunk: int, keys: np.ndarray, counts: np.ndarray | None, parts: int) -> pa.RecordBatch:
+    """One row per part with the upper 48 bits of its keys; the lower ones tell the part."""
+    order, borders = _by_part(keys, parts)
+    rows = [(p, order[a:b]) for p, (a, b) in enumerate(zip(borders[:-1], borders[1:], strict=True)) if b > a]
+    return pa.RecordBatch.from_arrays([
+        pa.array([p for p, _ in rows], pa.int64()), pa.array([chunk] * len(rows), pa.int64()),
+        pa.array([_bytes_by_place(keys[at] >> np.uint64(16), 6) for _, at in rows], pa.binary()),
+        pa.array([None if counts is None else _bytes_by_place(counts[at], 5) for _, at in rows], pa.binary())], names=["part", "chunk", "keys", "counts"])
+
+
+def _count(parts: int):
+    """Counts of all words and pairs, summed over a few million words at a time."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        waiting, held = [], 0
+        for batch in batches:
+            for text in utf8_values(batch.column("text")):
+                waiting += text_keys(tokens(text))
+                held += len(waiting[-1])
+                if held >= FLUSH_WORDS:
+                    yield _packed(0, *np.unique(np.concatenate(waiting), return_counts=True), parts)
+                    waiting, held = [], 0
+        if waiting:
+            yield _packed(0, *np.unique(np.concatenate(waiting), return_counts=True), parts)
+
+    return run
+
+
+def _chunk_keys(texts: list[bytes]) -> np.ndarray:
+    keys = [np.empty(0, np.uint64)]
+    for k, text in enumerate(texts):
+        keys += text_keys(tokens(text))
+        if k % 500 == 499:
+            keys = [np.unique(np.concatenate(keys))]
+    return np.unique(np.concatenate(keys))
+
+
+def _ask(parts: int):
+    def run(chunk: tuple[pa.Scalar, ...], docs: pa.Table) -> pa.Table:
+        keys = _chunk_keys(utf8_values(docs.column("text").combine_chunks()))
+        return pa.Table.from_batches([_packed(chunk[0].as_py(), keys, None, parts)])
+
+    return run
+
+
+def _answer(part: tuple[pa.Scalar, ...], counted: pa.Table, asked: pa.Table) -> pa.Table:
+    """Counts for every request of a part, in its order; chunk -1 gets the part's number of words and their sum."""
+    known, counts = np.empty(0, np.uint64), np.empty(0, np.uint64)
+    if counted.num_rows:
+        keys, n = (np.concatenate([_numbers(x, size) for x in counted.column(name).to_pylist()]) for name, size in (("keys", 6), ("counts", 5)))
+        order = np.argsort(keys, kind="stable")
+        starts = np.flatnonzero(np.concatenate(([True], np.diff(keys[order]) != 0)))
+        known, counts = keys[order][starts], np.add.reduceat(n[order], starts)
+    words = (known & np.uint64(1)) == 1
+    chunks, answers = [-1], [np.array([words.sum(), counts[words].sum()], "<u8").tobytes()]
+    for chunk, request in zip(asked.column("chunk").to_pylist(), asked.column("keys").to_pylist(), strict=True):
+        keys = _numbers(request, 6)
+        at = np.minimum(np.searchsorted(known, keys), max(len(known) - 1, 0))
+        found = np.where(known[at] == keys, counts[at], 0) if len(known) else np.zeros(len(keys), np.uint64)
+        chunks.append(chunk)
+        answers.append(_bytes_by_place(found, 5))
+    return pa.table({"chunk": pa.array(chunks, pa.int64()), "part": pa.array([part[0].as_py()] * len(chunks), pa.int64()), "counts": pa.array(answers, pa.binary())})
 
 
 def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
@@ -73,56 +139,35 @@ def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
     training data all tokens are unknown and both scores are 0.
     """
     ensure_checkpoint_dir(docs.sparkSession)
-    pairs = training.select("text").mapInArrow(_count_pairs, "key long, state long, n long").groupBy("key").agg(F.min("state").alias("state"), F.sum("n").alias("n")).checkpoint()
-    # one token follows each, so a state occurs as often as its arcs are taken
-    words = pairs.groupBy(F.col("state").alias("key")).agg(F.sum("n").alias("n"), F.count(F.lit(1)).alias("arcs")).checkpoint()
-    total, distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first()
-    chunks = int(total // CHUNK_WORDS) + 1
+    size = lambda table: int((table.agg(F.sum(F.octet_length("text") + F.lit(1).cast("long"))).first()[0] or 0) // CHUNK_BYTES) + 1
+    chunks, parts = size(docs), size(training)
     dealt = docs.select("doc_id", "text", F.pmod(F.xxhash64("doc_id", "text"), F.lit(chunks)).alias("chunk")).repartition(chunks, "chunk")
-
-    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        wanted: dict[int, list[np.ndarray]] = {}
-        for batch in batches:
-            for text, chunk in zip(utf8_values(batch.column("text")), batch.column("chunk").to_pylist(), strict=True):
-                found = tokens(text)
-                wanted.setdefault(chunk, []).append(np.unique(np.concatenate((found, pair_keys(found)))))
-                if len(wanted[chunk]) >= 500:
-                    wanted[chunk] = [np.unique(np.concatenate(wanted[chunk]))]
-        for chunk, parts in wanted.items():
-            keys = np.unique(np.concatenate(parts)).view(np.int64)
-            yield pa.RecordBatch.from_arrays([pa.array(np.full(len(keys), chunk)), pa.array(keys)], names=["chunk", "key"])
-
-    model = words.union(pairs.select("key", "n", F.lit(0).cast("long")))
-    known = dealt.mapInArrow(ask, "chunk long, key long").join(model, "key").select("chunk", "key", "n", "arcs")
-    return dealt.groupBy("chunk").cogroup(known.groupBy("chunk")).applyInArrow(
-        _scorer(int(total), int(distinct)), "doc_id long, n_tokens long, n_known long, train_tokens long, base_score double, score double")
-
-
-def _scorer(total: int, distinct: int):
-    def run(docs: pa.Table, model: pa.Table) -> pa.Table:
-        known = model.column("key").to_numpy().view(np.uint64)
-        order = np.argsort(known)
-        # a last row of zeros stands for all that was not seen in training
-        known = known[order]
-        counts, arcs = (np.append(model.column(name).to_numpy()[order], 0) for name in ("n", "arcs"))
-
-        def places(keys: np.ndarray) -> np.ndarray:
-            if not len(known):
-                return np.zeros(len(keys), np.int64)
-            place = np.minimum(np.searchsorted(known, keys), len(known) - 1)
-            return np.where(known[place] == keys, place, len(known))
+    packed = "part long, chunk long, keys binary, counts binary"
+    counted = training.select("text").mapInArrow(_count(parts), packed)
+    asked = dealt.groupBy("chunk").applyInArrow(_ask(parts), packed)
+    answers = counted.groupBy("part").cogroup(asked.groupBy("part")).applyInArrow(_answer, "chunk long, part long, counts binary").checkpoint()
+    sums = [np.frombuffer(r.counts, "<u8") for r in answers.where("chunk = -1").select("counts").toLocalIterator()]
+    distinct, total = (int(x) for x in np.sum(sums, axis=0)) if sums else (0, 0)
+    return dealt.groupBy("chunk").cogroup(answers.where("chunk >= 0").groupBy("chunk")).applyInArrow(
+        _scorer(total, distinct, parts), "doc_id long, n_tokens long, n_known long, train_tokens long, base_score double, score double")
+
+
+def _scorer(total: int, distinct: int, parts: int):
+    def run(docs: pa.Table, answers: pa.Table) -> pa.Table:
+        texts = utf8_values(docs.column("text").combine_chunks())
+        known = _chunk_keys(texts)
+        counts = np.zeros(len(known))
+        order, borders = _by_part(known, parts)
+        for part, packed in zip(answers.column("part").to_pylist(), answers.column("counts").to_pylist(), strict=True):
+            counts[order[borders[part]:borders[part + 1]]] = _numbers(packed, 5)
 
         rows = []
-        for batch in docs.to_batches(max_chunksize=500):
-            for text in utf8_values(batch.column("text")):
-                found = tokens(text)
-                word = places(found)
-                seen = counts[word]
-                alone = (seen + 0.1) / (total + 0.1 * (distinct + 1))
-                occurs, leaving = np.roll(seen, 1), np.roll(arcs[word], 1)
-                taken = np.maximum(counts[places(pair_keys(found))] - DISCOUNT, 0)
-                chance = np.where(occurs > 0, (taken + DISCOUNT * leaving * alone) / np.maximum(occurs, 1), alone)
-                rows.append((len(found), int((seen > 0).sum()), float(np.log10(alone).sum()), float(np.log10(chance).sum())))
+        for text in texts:
+            words, arcs = text_keys(tokens(text))
+            seen, taken = counts[np.searchsorted(known, words)], counts[np.searchsorted(known, arcs)]
+            alone = (seen + 0.1) / (total + 0.1 * (distinct + 1))
+            chance = (taken + PRIOR * alone) / (np.roll(seen, 1) + PRIOR)
+            rows.append((len(words), int((seen > 0).sum()), float(np.log10(alone).sum()), float(np.log10(chance).sum())))
         n_tokens, n_known, base, score = zip(*rows, strict=True) if rows else ((), (), (), ())
         return pa.table({
             "doc_id": docs.column("doc_id").cast(pa.int64()), "n_tokens": pa.array(n_tokens, pa.int64()), "n_known": pa.array(n_known, pa.int64()),

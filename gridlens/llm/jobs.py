@@ -18,7 +18,7 @@ from gridlens.llm.secret_scan import find_secrets, span_list
 from gridlens.llm.source_mix import mix_sources
 from gridlens.llm.token_alignment import align_tokens, count_links
 from gridlens.llm.url_templates import judge_urls
-from gridlens.llm.weighted_sampling import edit_fingerprints
+from gridlens.llm.weighted_sampling import fingerprints
 
 URL_RULES = [
     ("com/", "allow"),
@@ -89,9 +89,9 @@ def leaked_items(spark: SparkSession, folder: str) -> DataFrame:
     return benchmark_leaks(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
 
 
-def fingerprints(spark: SparkSession, folder: str) -> DataFrame:
-    """Fingerprints of all documents and of their edited copies."""
-    return edit_fingerprints(_table(spark, folder, "documents"))
+def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
+    """One fingerprint for every document and distinct text of it."""
+    return fingerprints(_table(spark, folder, "documents").select("doc_id", "text", F.xxhash64("text").alias("text_key")))
 
 
 def aligned_tokens(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:

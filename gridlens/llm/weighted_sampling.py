@@ -1,16 +1,13 @@
 """Document fingerprints by consistent weighted sampling.
 
-Every word of a text is a term, weighted by how often it occurs.  A fingerprint has
-``SAMPLES`` samples, each drawn over all terms of the text; two texts draw the same
-sample with a probability equal to their generalised Jaccard similarity, the sum of
-smaller weights by the sum of greater ones.
-
-Each occurrence of a term, told apart by its number, throws one dart a round.  Where
-darts land depends on nothing but the occurrence and the round, and the first dart to
-reach a sample decides it.  Once every sample has a dart, later rounds change nothing,
-so a text needs few rounds: about ``12 * SAMPLES`` darts in all.  Should a sample still
-be empty, all rounds are thrown; in the last ones, each round aims at one sample.  All
-steps are column expressions.
+Every word of a text is a term, weighted by how often it occurs.  For each sample and term
+three random variates follow from the term alone, two of them gamma-distributed.  With a
+term's weight they give a level and a value, and the term with the smallest value is drawn
+at its level.  Two texts draw the same with a probability equal to their generalised
+Jaccard similarity, the sum of smaller weights by the sum of greater ones.
+
+Terms are rows, and drawing is an aggregation by minimum, so Spark compiles it, combines it
+within tasks, and no text has to fit a single expression.
 """
 
 from __future__ import annotations
@@ -18,11 +15,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gridlens.functions.ranking import exact_rank
-from gridlens.session import ensure_checkpoint_dir
-
-SAMPLES = 128
-_DARTS = 12 * SAMPLES
+#: Samples of a fingerprint; likeness has a standard error of at most 0.09.
+SAMPLES = 32
 
 
 def _bind(value: Column, use) -> Column:
@@ -30,8 +24,8 @@ def _bind(value: Column, use) -> Column:
     return F.element_at(F.transform(F.array(value), use), 1)
 
 
-def _term_weights(words: Column) -> Column:
-    """Array of ``term`` (hash) and ``weight`` (count) of an array of words."""
+def _term_weights(text: Column) -> Column:
+    """Array of ``term`` (hash) and ``weight`` (count) of a text's words."""
 
     def runs(terms: Column) -> Column:
         starts = F.filter(F.sequence(F.lit(0), F.size(terms)), lambda k: (k == 0) | (k == F.size(terms)) | (F.get(terms, k) != F.get(terms, k - 1)))
@@ -39,88 +33,39 @@ def _term_weights(words: Column) -> Column:
             F.slice(at, 1, F.size(at) - 1),
             lambda begin, k: F.struct(F.get(terms, begin).alias("term"), (F.get(at, k + 1) - begin).alias("weight"))))
 
-    return _bind(F.sort_array(F.transform(words, lambda w: F.xxhash64(w))), runs)
-
-
-def _occurrences(words: Column) -> Column:
-    """One hash per word of an array, different for each occurrence of a term."""
-    return F.flatten(F.transform(_term_weights(words), lambda entry: F.transform(
-        F.sequence(F.lit(1), entry["weight"]), lambda number: F.xxhash64(entry["term"], number))))
-
+    words = F.filter(F.split(text, r"[\x20\x09-\x0D]+"), lambda w: w != "")
+    return F.when(text.rlike(r"[^\x20\x09-\x0D]"), _bind(F.sort_array(F.transform(words, lambda w: F.xxhash64(w))), runs))
 
-def _samples(occurrences: Column, rounds: Column) -> Column:
-    """The first dart of each sample that one has reached: sample, round and place in one number."""
 
-    def dart(occurrence: Column, number: Column) -> Column:
-        def packed(bits: Column) -> Column:
-            sample = F.when(number < SAMPLES, bits.bitwiseAND(F.lit(SAMPLES - 1))).otherwise(number - SAMPLES)
-            return F.shiftleft(sample, 56) + F.shiftleft(number, 48) + F.shiftrightunsigned(bits, 16)
+def _draw(sample: int) -> str:
+    """The drawn term of one sample: its value in the upper half of a number, term and level in the lower."""
+    bits, more = f"xxhash64(term, {2 * sample})", f"xxhash64(term, {2 * sample + 1})"
+    uniform = lambda source, shift: f"((shiftrightunsigned({source}, {shift}) & 4294967295) + 0.5D)"
+    # two gamma variates of shape 2, each the logarithm of two uniform ones, and a uniform one
+    scale = f"(44.3614195558365D - ln({uniform(bits, 0)} * {uniform(bits, 32)}))"
+    choice = f"ln(44.3614195558365D - ln({uniform(more, 0)} * {uniform(more, 32)}))"
+    offset = f"((shiftrightunsigned({bits} ^ {more}, 12) & 1048575) / 1048576D)"
+    level = f"floor(log_weight / {scale} + {offset})"
+    value = f"{choice} - {scale} * ({level} - {offset} + 1)"
+    return f"min(shiftleft(cast(({value} + 1024D) * 1048576D as bigint), 32) | (((term & 4294967295L) + {level} * 2654435761L) & 4294967295L))"
 
-        return _bind(F.xxhash64(occurrence, number), packed)
 
-    darts = F.flatten(F.transform(F.sequence(F.lit(0).cast("long"), rounds - 1), lambda number: F.transform(occurrences, lambda o: dart(o, number))))
-    return _bind(F.sort_array(darts), lambda found: F.filter(
-        found, lambda d, k: (k == 0) | (F.shiftright(d, 56) != F.shiftright(F.get(found, k - 1), 56))))
+def fingerprints(texts: DataFrame, text: str = "text") -> DataFrame:
+    """The fingerprint of every distinct row of ``texts`` as column ``fingerprint``, an array of numbers.
 
-
-def fingerprint(text: Column) -> Column:
-    """The samples of a text; null counts as empty.
-
-    Words are runs of characters other than ASCII white space, as written.  Equal
-    texts have equal fingerprints, and a text without words an empty one.
+    The column named by ``text`` is left out, the others stay.  Words are runs of
+    characters other than ASCII white space, as written.  Equal texts have equal
+    fingerprints; a text without words, or null, has an empty one.
     """
-    words = F.filter(F.split(F.coalesce(text, F.lit("")), r"[\x20\x09-\x0D]+"), lambda w: w != "")
-    every = F.lit(2 * SAMPLES).cast("long")
-
-    def draw(occurrences: Column) -> Column:
-        enough = F.least(F.ceil(F.lit(float(_DARTS)) / F.greatest(F.size(occurrences), F.lit(1))), every)
-        return _bind(_samples(occurrences, enough), lambda first: F.when(F.size(first) < SAMPLES, _samples(occurrences, every)).otherwise(first))
-
-    return F.transform(_bind(_occurrences(words), draw), lambda s: F.shiftleft(F.shiftright(s, 56), 32) + s.bitwiseAND(F.lit(0xFFFFFFFF)))
+    keys = [name for name in texts.columns if name != text]
+    terms = texts.select(*keys, F.explode_outer(_term_weights(F.col(text))).alias("entry"))
+    terms = terms.select(*keys, F.col("entry.term").alias("term"), F.ln("entry.weight").alias("log_weight"))
+    drawn = terms.groupBy(*keys).agg(*[F.expr(_draw(k)).alias(f"_{k}") for k in range(SAMPLES)])
+    samples = F.array(*[F.col(f"_{k}").bitwiseAND(F.lit(0xFFFFFFFF)) + F.lit(k << 32) for k in range(SAMPLES)])
+    return drawn.select(*keys, F.when(F.col("_0").isNull(), F.array().cast("array<bigint>")).otherwise(samples).alias("fingerprint"))
 
 
 def likeness(one: Column, other: Column) -> Column:
     """Share of equal samples; 1 for two empty texts, 0 if only one is empty."""
     size = F.when(one.isNotNull() & other.isNotNull(), F.greatest(F.size(one), F.size(other)))
     return F.when(size == 0, F.lit(1.0)).otherwise(F.size(F.array_intersect(one, other)) / size)
-
-
-def next_documents(docs: DataFrame) -> DataFrame:
-    """``doc_id, next_id``: the next smaller id, and for the smallest id the greatest."""
-    ranked = exact_rank(docs.select("doc_id").where("doc_id is not null").distinct(), [], ["doc_id"])
-    before = ranked.select(F.pmod(F.col("row_rank") + 1, F.col("group_size")).alias("row_rank"), F.col("doc_id").alias("next_id"))
-    return ranked.join(before, "row_rank").select("doc_id", "next_id")
-
-
-def edit_fingerprints(docs: DataFrame) -> DataFrame:
-    """Fingerprints of all texts and of copies whose last third is foreign text.
-
-    ``docs`` has ``doc_id`` (integer) and ``text``; other columns are ignored.  The
-    last third of a text (in code points, rounded down) gives way to the first as
-    many of the next document by falling ``doc_id``; the first follows the last.
-    Returns per row ``doc_id``, ``n_chars``, ``edited_sha256``, ``fingerprint``,
-    ``edited_fingerprint``, ``near_edited`` and ``near_next`` (likeness to the edited
-    text and to the next document).  A null text is empty.  Of several texts under
-    one ``doc_id`` the one that sorts first is its neighbour's next document.
-    A row without ``doc_id`` has no next document: its last third is cut off.
-    """
-    ensure_checkpoint_dir(docs.sparkSession)
-    docs = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    named = docs.where("doc_id is not null")
-
-    # each document's next one sends it the start of its text and its fingerprint
-    need = named.groupBy("doc_id").agg(F.max(F.floor(F.length("text") / 3)).cast("int").alias("need"))
-    asked = next_documents(need).join(need, "doc_id").select(F.col("next_id").alias("doc_id"), F.col("doc_id").alias("asker"), "need")
-    sent = named.join(asked, "doc_id").select(F.col("asker").alias("doc_id"), F.struct(F.expr("left(text, need)").alias("head"), fingerprint(F.col("text")).alias("fingerprint")).alias("next"))
-    sent = sent.groupBy("doc_id").agg(F.min("next").alias("next"))
-
-    alone = docs.where("doc_id is null").withColumn("next", F.lit(None).cast(sent.schema["next"].dataType))
-    third = "cast(floor(length(text) / 3) as int)"
-    edited = F.concat(F.expr(f"left(text, length(text) - {third})"), F.coalesce(F.expr(f"left(next.head, {third})"), F.lit("")))
-    prints = named.join(sent, "doc_id").union(alone).select(
-        "doc_id", F.length("text").cast("long").alias("n_chars"), F.sha2(edited, 256).alias("edited_sha256"),
-        fingerprint(F.col("text")).alias("fingerprint"), fingerprint(edited).alias("edited_fingerprint"), F.col("next.fingerprint").alias("next_fingerprint"))
-    return prints.select(
-        "doc_id", "n_chars", "edited_sha256", "fingerprint", "edited_fingerprint",
-        likeness(F.col("fingerprint"), F.col("edited_fingerprint")).alias("near_edited"),
-        likeness(F.col("fingerprint"), F.col("next_fingerprint")).alias("near_next"))

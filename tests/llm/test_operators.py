@@ -5,7 +5,6 @@ All texts, passwords and keys in this file are made up for the tests.
 
 from __future__ import annotations
 
-import hashlib
 import math
 import random
 import re
@@ -15,7 +14,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from corpus_pipeline import keep_known_languages
-from gridlens.llm.backoff_model import score_texts
+from gridlens.llm import backoff_model
+from gridlens.llm.backoff_model import PRIOR, score_texts
 from gridlens.llm.benchmark_leaks import benchmark_leaks
 from gridlens.llm.components import connected_components
 from gridlens.llm.language_mixture import language_of, train_languages
@@ -25,7 +25,7 @@ from gridlens.llm.passage_dedup import drop_repeated_passages
 from gridlens.llm.secret_scan import find_secrets, redact, span_list
 from gridlens.llm.source_mix import emit_copies, mix_sources
 from gridlens.llm.url_templates import judge_urls
-from gridlens.llm.weighted_sampling import edit_fingerprints, fingerprint, likeness
+from gridlens.llm.weighted_sampling import fingerprints, likeness
 from gridlens.llm.words import PIECE_BYTES, word_hashes
 
 DOCS = "doc_id long, text string, source string, lang string"
@@ -176,15 +176,28 @@ def test_model_scores_equal_counts_and_states_sum_to_one(spark):
     single = {r.doc_id: r.score for r in got}
     ends = {}
     for k, word in enumerate([*WORDS, "unseen"]):
-        pairs = Counter(b for s in range(20) for a, b in zip(prose(s, 80), [*prose(s, 80)[1:], None], strict=True) if a == word)
+        ended = sum(prose(s, 80)[-1] == word for s in range(20))
         alone = (counts[None] + 0.1) / (total + 0.1 * (distinct + 1))
-        left = 1 - (sum(pairs.values()) - 0.75 * len(pairs)) / counts[word] if counts[word] else 1
-        ends[100 + k] = math.log10((max(pairs[None] - 0.75, 0) / counts[word] if counts[word] else 0) + left * alone)
+        ends[100 + k] = math.log10((ended + PRIOR * alone) / (counts[word] + PRIOR))
     first = sum(10 ** (single[i] - ends[i]) for i in ends)
     end_first = 10 ** single[2]
     assert first + end_first == pytest.approx(1)
 
 
+def test_packed_counts_equal_plain_ones_in_many_parts(spark, monkeypatch):
+    training, tested = docs(spark, [(k, " ".join(prose(k, 300))) for k in range(30)]), docs(spark, [(k, " ".join(prose(k, 90))) for k in range(25, 60)])
+    whole = {r.doc_id: tuple(r) for r in score_texts(tested, training).collect()}
+    monkeypatch.setattr(backoff_model, "CHUNK_BYTES", 3000)
+    assert {r.doc_id: tuple(r) for r in score_texts(tested, training).collect()} == whole
+    texts = [[*prose(k, 300), None] for k in range(30)]
+    words, pairs = Counter(w for t in texts for w in t), Counter(p for t in texts for p in zip([None, *t], t, strict=False))
+    alone = lambda w: (words[w] + 0.1) / (words.total() + 0.1 * (len(words) + 1))
+    for k, row in whole.items():
+        text = [*prose(k, 90), None]
+        want = sum(math.log10((pairs[p] + PRIOR * alone(p[1])) / (words[p[0]] + PRIOR)) for p in zip([None, *text], text, strict=False))
+        assert row[5] == pytest.approx(want)
+
+
 def test_pairs_of_rare_words_are_scored_as_pairs(spark):
     # 30,000 different words, each far below a ten-thousandth of all
     training = docs(spark, [(k, " ".join(f"w{k}x{j}" for j in range(100))) for k in range(300)])
@@ -192,8 +205,8 @@ def test_pairs_of_rare_words_are_scored_as_pairs(spark):
     total, distinct = 300 * 101, 300 * 100 + 1
     word, end = (n + 0.1 for n in (1, 300))
     word, end = word / (total + 0.1 * (distinct + 1)), end / (total + 0.1 * (distinct + 1))
-    start = 0.75 * 300 / 300 * word  # the first words of the 300 texts all differ
-    assert got[1].score == pytest.approx(math.log10(start * (0.25 + 0.75 * word) * 0.75 * end))
+    start = PRIOR * word / (300 + PRIOR)  # no text starts with either
+    assert got[1].score == pytest.approx(math.log10(start * (1 + PRIOR * word) / (1 + PRIOR) * PRIOR * end / (1 + PRIOR)))
     assert got[2].score == pytest.approx(math.log10(start * 0.75 * word * 0.75 * end))
 
 
@@ -302,34 +315,24 @@ def test_edited_item_is_found_in_many_documents(spark):
     assert got == {**{(k, 10): pytest.approx(20 / 30) for k in range(12)}, **{(50 + k, 11): pytest.approx(0.6) for k in range(4)}}
 
 
-def test_fingerprints_of_edited_texts(spark):
-    rows = [(k, " ".join(prose(k // 2, 300))) for k in range(40)] + [(50, None), (51, "é")]
-    got = {r.doc_id: r for r in edit_fingerprints(docs(spark, [*rows, (None, "abc")])).collect()}
-    texts = {k: t or "" for k, t in rows}
-    order = sorted(texts, reverse=True)
-    errors = []
-    for k, doc_id in enumerate(order):
-        after = order[(k + 1) % len(order)]
-        text = texts[doc_id]
-        cut = len(text) // 3
-        edited = text[:len(text) - cut] + texts[after][:cut]
-        assert got[doc_id].edited_sha256 == hashlib.sha256(edited.encode()).hexdigest() and got[doc_id].n_chars == len(text)
-        a, b = Counter(text.split()), Counter(edited.split())
-        if a or b:
-            errors.append(got[doc_id].near_edited - sum((a & b).values()) / sum((a | b).values()))
-    assert got[1].fingerprint == got[0].fingerprint and got[1].near_next == 1
-    assert abs(sum(errors) / len(errors)) < 0.06 and max(map(abs, errors)) < 0.35
-    assert got[None].near_next is None
-
-
-def test_heavy_terms_weigh_in_every_sample(spark):
-    one, other = (" ".join(["same"] * 1000 + [f"{side}{k}" for k in range(100)]) for side in "ab")
-    few = ["x y", "x z"]  # a third of their weight in common
-    frame = spark.createDataFrame([(one, other), (few[0], few[1]), (few[0], few[0]), (few[0], "")], "a string, b string")
-    got = [r.near for r in frame.select(likeness(fingerprint(F.col("a")), fingerprint(F.col("b"))).alias("near")).collect()]
-    assert got[0] == pytest.approx(1000 / 1200, abs=0.12)
-    assert got[1] == pytest.approx(1 / 3, abs=0.15)
-    assert got[2:] == [1, 0]
+def weighted_jaccard(one: str, other: str) -> float:
+    a, b = Counter(one.split()), Counter(other.split())
+    return sum((a & b).values()) / sum((a | b).values())
+
+
+def test_likeness_estimates_the_similarity_of_weighted_words(spark):
+    texts = {k: " ".join(prose(k // 2, 300 - 100 * (k % 2)) + prose(900 + k, 60)) for k in range(40)}
+    # one word that makes up most of two texts weighs in every sample
+    texts |= {50 + k: " ".join(["same"] * 1000 + [f"{side}{n}" for n in range(100)]) for k, side in enumerate("ab")}
+    rows = [*texts.items(), (60, None), (61, " \n"), (62, texts[0]), (62, texts[0])]
+    found = {r.doc_id: r.fingerprint for r in fingerprints(docs(spark, rows).select("doc_id", "text")).collect()}
+    assert len(found) == 45 and found[60] == found[61] == [] and found[62] == found[0]
+    pairs = [(k, k + 1) for k in range(0, 40, 2)] + [(k, k + 2) for k in range(0, 38)] + [(50, 51), (60, 61), (60, 0)]
+    frame = spark.createDataFrame([(found[a], found[b]) for a, b in pairs], "a array<long>, b array<long>")
+    near = [r.near for r in frame.select(likeness(F.col("a"), F.col("b")).alias("near")).collect()]
+    assert near[-2:] == [1, 0]
+    errors = [got - weighted_jaccard(texts[a], texts[b]) for got, (a, b) in zip(near[:-2], pairs[:-2], strict=True)]
+    assert abs(sum(errors) / len(errors)) < 0.04 and max(map(abs, errors)) < 0.35 and abs(errors[-1]) < 0.25
 
 
 OPERATORS = {
@@ -341,7 +344,6 @@ OPERATORS = {
     "redaction": redact,
     "mix": mix_sources,
     "languages": lambda d: d.select(language_of(F.col("text"), train_languages(d))),
-    "fingerprints": edit_fingerprints,
 }
 
 
