@@ -1,7 +1,7 @@
 """Holiday loads: upsert typed rows into the stored table, and calendar export.
 
 Upserts apply file rows in file order, so the last row of a key sets the
-flag and the source.  The merged table is written as a new snapshot.
+flag and the source.  Only the years that occur in the file are written again.
 """
 
 from __future__ import annotations
@@ -57,10 +57,9 @@ def upsert_holidays(store: TableStore, typed: DataFrame) -> tuple[DataFrame, int
     kept_ids = stored.select(*HOLIDAY_KEY, "id")
     updates = newest.join(kept_ids, on=HOLIDAY_KEY, how="left").withColumn(
         "id", F.coalesce(F.col("id"), natural_key_id(*HOLIDAY_KEY)))
-    merged = stored.join(newest.select(*HOLIDAY_KEY), on=HOLIDAY_KEY, how="left_anti").unionByName(
-        updates.select(*stored.columns))
-    store.replace("holidays", merged)
-    return store.read("holidays").select(*HOLIDAY_COLUMNS), n_input
+    updates = updates.select(*stored.columns).checkpoint()
+    store.rewrite("holidays", updates, lambda rows: rows.join(updates.select(*HOLIDAY_KEY), on=HOLIDAY_KEY, how="left_anti").unionByName(updates))
+    return store.read("holidays").select(*HOLIDAY_COLUMNS).checkpoint(), n_input
 
 
 def ingest_holidays(store: TableStore, raw: DataFrame, strict: bool = False) -> tuple[DataFrame, int]:

@@ -61,17 +61,13 @@ def insert_raw_imports(store: TableStore, records: DataFrame) -> DataFrame:
     ``max`` over a struct, which is combined before the shuffle, so many
     copies of one chunk never meet in one task.  ``raw_import_id`` is the
     stored id (the smallest when the key is stored twice) or the new id.  Only
-    stored records inside the batch's chunk range are read.
+    stored records of the batch's months are read.
     """
     ensure_checkpoint_dir(store.spark)
     fields = [c for c in records.columns if c not in RAW_KEY and c not in ("fetched_at", "raw_payload", "source_url")]
     latest = F.max(F.struct("fetched_at", "raw_payload", "source_url", *fields)).alias("_latest")
     batch = records.groupBy(*RAW_KEY).agg(latest).select(*RAW_KEY, "_latest.*")
-    lo, hi = batch.agg(F.min("chunk_timestamp_ms"), F.max("chunk_timestamp_ms")).first()
-    stored_rows = store.read("raw_imports")
-    if lo is not None:
-        stored_rows = stored_rows.filter(F.col("chunk_timestamp_ms").between(lo, hi))
-    stored = stored_rows.groupBy(*RAW_KEY).agg(F.min_by("id", _numeric_first("id")).alias("_stored_id"))
+    stored = store.read("raw_imports", near=records).groupBy(*RAW_KEY).agg(F.min_by("id", _numeric_first("id")).alias("_stored_id"))
     outcome = (
         batch.join(stored, on=RAW_KEY, how="left")
         .withColumn("existed", F.col("_stored_id").isNotNull())
@@ -102,19 +98,6 @@ def first_write_per_key(candidates: DataFrame) -> DataFrame:
     return candidates.groupBy(*MEASUREMENT_KEY).agg(first).select(*MEASUREMENT_KEY, "_first.*")
 
 
-def stored_keys_near(stored: DataFrame, batch: DataFrame) -> DataFrame:
-    """Stored measurement keys within the batch's time range.
-
-    The range is two literals on a bare column, so the scan skips row groups
-    and files outside it instead of shuffling every stored key.  Copies of a
-    stored key collapse before the shuffle.
-    """
-    lo, hi = batch.agg(F.min("observation_timestamp_ms"), F.max("observation_timestamp_ms")).first()
-    if lo is None:
-        return stored.select(*MEASUREMENT_KEY).limit(0)
-    return stored.filter(F.col("observation_timestamp_ms").between(lo, hi)).select(*MEASUREMENT_KEY).distinct()
-
-
 def insert_measurements(store: TableStore, candidates: DataFrame,
                         raw_outcome: DataFrame | None = None) -> DataFrame:
     """Append candidates whose natural key is not stored; returns the appended rows.
@@ -123,8 +106,9 @@ def insert_measurements(store: TableStore, candidates: DataFrame,
     row points at its chunk's raw import id; otherwise at the chunk key's id.
     """
     ensure_checkpoint_dir(store.spark)
-    batch = first_write_per_key(candidates)
-    fresh = batch.join(stored_keys_near(store.read("measurements"), batch), on=MEASUREMENT_KEY, how="left_anti")
+    batch = first_write_per_key(candidates).checkpoint()
+    stored = store.read("measurements", near=batch).select(*MEASUREMENT_KEY).distinct()
+    fresh = batch.join(stored, on=MEASUREMENT_KEY, how="left_anti")
     if raw_outcome is not None:
         fresh = fresh.join(broadcast_if_small(raw_outcome.select(*RAW_KEY, "raw_import_id")), on=RAW_KEY, how="left")
     else:

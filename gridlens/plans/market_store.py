@@ -23,12 +23,13 @@ def load_market_store(store: TableStore, holiday_file: DataFrame, catalog: DataF
     of the latest load.  The views show the tables as they are after the load.
     """
     spark = store.spark
-    for name, schema in BASE_SCHEMAS.items():
-        if not store.segments(name):
-            store.replace(name, store.seeds.get(name, spark.createDataFrame([], schema)))
+    for name in BASE_SCHEMAS:
+        store.adopt(name)
     before = {name: store.read(name).count() for name in BASE_SCHEMAS}
     ingest_holidays(store, holiday_file)
-    store.replace("series_loads", ingest_series(store, catalog, chunk_index, chunk_payloads, start, end, settings=settings))
+    loads = ingest_series(store, catalog, chunk_index, chunk_payloads, start, end, settings=settings).checkpoint()
+    before_load = store.read("series_loads").select("resolution")
+    store.rewrite("series_loads", before_load.union(loads.select("resolution")), lambda rows: loads)
     tables = {name: store.read(name) for name in BASE_SCHEMAS}
     views = publish_analysis_views(spark, tables, settings)
     counts = {name: table.count() for name, table in tables.items()}

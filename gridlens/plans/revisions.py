@@ -24,14 +24,13 @@ def apply_measurement_revisions(store: TableStore, chunk_payloads: DataFrame, ca
 
     Stored nulls are filled and differing values replaced; a fetched null changes
     nothing, and hours that are not stored are not added.  Running it again changes
-    nothing.  Only stored rows in the time range of the payloads are compared.
+    nothing.  Only stored rows of the payloads' months are compared, and only
+    partitions with changes are written again.
     """
     ensure_checkpoint_dir(store.spark)
     fetched = explode_payloads(chunk_payloads, catalog, settings).where("value is not null")
     newest = fetched.groupBy(*MEASUREMENT_KEY).agg(F.max(F.struct("fetched_at", "value")).alias("_new")).select(*MEASUREMENT_KEY, F.col("_new.value").alias("new_value")).checkpoint()
-    first, last = newest.agg(F.min("observation_timestamp_ms"), F.max("observation_timestamp_ms")).first()
-    stored = store.read("measurements")
-    near = stored.where(F.col("observation_timestamp_ms").between(F.lit(first), F.lit(last)))
+    near = store.read("measurements", near=newest)
     changes = (
         near.select("id", *MEASUREMENT_KEY, F.col("value").alias("old_value")).distinct().join(newest, MEASUREMENT_KEY)
         .where("old_value is null or old_value != new_value")
@@ -40,7 +39,7 @@ def apply_measurement_revisions(store: TableStore, chunk_payloads: DataFrame, ca
     )
     if not changes.isEmpty():
         new_values = broadcast_if_small(changes.select("id", "new_value"))
-        store.replace("measurements", stored.join(new_values, "id", "left").withColumn("value", F.coalesce("new_value", "value")))
+        store.rewrite("measurements", changes, lambda rows: rows.join(new_values, "id", "left").withColumn("value", F.coalesce("new_value", "value")))
     return changes
 
 
@@ -68,7 +67,9 @@ def rebuild_measurements(store: TableStore) -> DataFrame:
         F.try_variant_get("_pair", "$[1]", "string").try_cast("decimal(18,6)").alias("value"))
     order = F.struct("fetched_at", F.col("_number").isNull(), "_number", "raw_import_id", "_place", "series_name", "unit", "value")
     first = pairs.groupBy(*MEASUREMENT_KEY).agg(F.min(order).alias("_first")).select(*MEASUREMENT_KEY, "_first.raw_import_id", "_first.series_name", "_first.unit", "_first.value")
-    store.replace("rebuilt_measurements", first.withColumn("id", natural_key_id(*MEASUREMENT_KEY)).withColumn("observation_timestamp", instant_from_epoch_ms(F.col("observation_timestamp_ms"))))
+    rebuilt = first.withColumn("id", natural_key_id(*MEASUREMENT_KEY)).withColumn("observation_timestamp", instant_from_epoch_ms(F.col("observation_timestamp_ms"))).checkpoint()
+    old = store.read("rebuilt_measurements").select("region", "observation_timestamp_ms")
+    store.rewrite("rebuilt_measurements", old.union(rebuilt.select(*old.columns)), lambda rows: rebuilt)
     stored = store.read("measurements").select(*MEASUREMENT_KEY).distinct().withColumn("_stored", F.lit(True))
     return store.read("rebuilt_measurements").join(stored, MEASUREMENT_KEY, "left").select(
         *MEASUREMENT_KEY, "raw_import_id", "series_name", "unit", "value", F.coalesce("_stored", F.lit(False)).alias("was_stored"))
@@ -95,7 +96,8 @@ def chunk_refetch_plan(catalog: DataFrame, chunk_index: DataFrame, raw_imports:
         .withColumn("expected_hours", F.greatest(F.lit(0), F.least(hours, F.coalesce(step(F.col("_next")), hours)) - F.greatest(F.lit(0), step(F.col("chunk_timestamp_ms")))))
         .select(*CHUNK_KEY, "series_name", "expected_hours")
     )
-    present = hourly.groupBy(*SERIES_KEY, at.alias("_at")).agg(F.count("value").alias("_values"))
+    on_the_hour = hourly.join(broadcast_if_small(bounds), "region").where((at - F.col("_first")) % HOUR_MS == 0)
+    present = on_the_hour.groupBy(*SERIES_KEY, at.alias("_at")).agg(F.count("value").alias("_values"))
     starts = chunks.select(*SERIES_KEY, F.col("chunk_timestamp_ms").alias("_at"), F.lit(None).cast("long").alias("_values"), "chunk_timestamp_ms")
     so_far = Window.partitionBy(*SERIES_KEY).orderBy("_at", F.col("chunk_timestamp_ms").isNull()).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     covered = starts.union(present.withColumn("chunk_timestamp_ms", F.lit(None).cast("long"))).select(

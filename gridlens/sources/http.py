@@ -3,10 +3,12 @@
 Downloads run in executor Python workers through ``mapInPandas``: the
 manifest of URLs is a DataFrame, repartitioned so that at most
 ``max_parallel_fetches`` tasks talk to the service at once.  Each request
-has a timeout; a failed request is recorded with its status and error.  By
-default the load then refuses to continue, as a partial index or chunk set
-must not be mistaken for a complete one; with ``on_error="record"`` the
-failures are landed next to the successes for a later retry.
+has a timeout; a failed request is recorded with its status and error, and
+tried again without the others.  What was landed counts as fetched, so a
+stopped load goes on where it was.  If requests still fail, the load refuses
+to continue by default, as a partial index or chunk set must not be mistaken
+for a complete one; with ``on_error="record"`` the failures are returned next
+to the successes.
 """
 
 from __future__ import annotations
@@ -21,6 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark import cloudpickle
 
+from gridlens.session import ensure_checkpoint_dir
 from gridlens.settings import DEFAULT_SETTINGS, MarketSettings
 from gridlens.sources.catalog import SERIES_KEY, active_series
 from gridlens.sources.chunks import CHUNK_KEY, chunk_index_entries, select_chunks
@@ -71,6 +74,30 @@ def fetch_urls(manifest: DataFrame, url_col: str = "source_url",
     return manifest.repartition(max_parallel_fetches, url_col).mapInPandas(_fetcher(url_col, timeout), schema)
 
 
+def fetch_missing(manifest: DataFrame, folder: str, timeout: float = DEFAULT_TIMEOUT_SECONDS,
+                  max_parallel_fetches: int = 8, attempts: int = 2) -> DataFrame:
+    """Fetch the URLs of ``manifest`` that ``folder`` lacks, and add them to it.
+
+    Each attempt asks only for what no earlier one brought.  Returns one row per URL of
+    ``manifest``: the first success, else the last failure.
+    """
+    spark = manifest.sparkSession
+    schema = fetch_urls(manifest).schema
+    path = spark._jvm.org.apache.hadoop.fs.Path(f"{folder}/_SUCCESS")
+    exists = lambda: path.getFileSystem(spark._jsc.hadoopConfiguration()).exists(path)
+    landed = lambda: spark.read.schema(schema).parquet(folder) if exists() else spark.createDataFrame([], schema)
+    succeeded = F.coalesce(F.col("fetch_error").isNull() & (F.col("http_status") == 200), F.lit(False))
+    manifest = manifest.checkpoint()
+    for _ in range(attempts):
+        left = manifest.join(landed().where(succeeded).select("source_url"), "source_url", "left_anti").select(*manifest.columns)
+        if left.isEmpty():
+            break
+        fetch_urls(left, timeout=timeout, max_parallel_fetches=max_parallel_fetches).write.mode("append").parquet(folder)
+    time = F.unix_micros("fetched_at")
+    best = F.max_by(F.struct(*schema.names), F.struct(succeeded, F.when(succeeded, -time).otherwise(time))).alias("best")
+    return landed().join(manifest.select("source_url").distinct(), "source_url", "left_semi").groupBy("source_url").agg(best).select("best.*")
+
+
 def _require_success(fetched: DataFrame, what: str) -> None:
     failed = fetched.filter(F.col("fetch_error").isNotNull() | (F.col("http_status") != 200)).limit(5).collect()
     if failed:
@@ -80,24 +107,24 @@ def _require_success(fetched: DataFrame, what: str) -> None:
 def fetch_payloads_http(spark: SparkSession, catalog: DataFrame, base_url: str, land_dir: str,
                         start: datetime | str | None = None, end: datetime | str | None = None,
                         timeout: float = DEFAULT_TIMEOUT_SECONDS, max_parallel_fetches: int = 8,
-                        on_error: str = "fail", settings: MarketSettings = DEFAULT_SETTINGS) -> DataFrame:
+                        on_error: str = "fail", attempts: int = 2, settings: MarketSettings = DEFAULT_SETTINGS) -> DataFrame:
     """Fetch the index of every active series, then every selected chunk, and land both.
 
     Index rows land in ``<land_dir>/chunk_index`` and payloads in
-    ``<land_dir>/chunk_payloads``, in the layout of the stored fetch tables.
-    Returns the landed payload rows, with ``fetch_error`` set on failed ones
-    when ``on_error`` is ``"record"``.
+    ``<land_dir>/chunk_payloads``.  Requests are tried up to ``attempts`` times; with a
+    ``land_dir`` that an earlier load left, only what it lacks is fetched.  Returns the
+    selected chunks in the layout of the stored payloads, with ``fetch_error`` set on
+    failed ones when ``on_error`` is ``"record"``.
     """
     if on_error not in ("fail", "record"):
         raise ValueError("on_error must be 'fail' or 'record'")
+    ensure_checkpoint_dir(spark)
     base = base_url.rstrip("/")
     series = active_series(catalog).select(*SERIES_KEY).distinct()
     index_manifest = series.withColumn("source_url", F.format_string(
         f"{base}/%s/%s/index_%s.json", "source_series_id", "region", "resolution"))
-    index = fetch_urls(index_manifest, timeout=timeout, max_parallel_fetches=max_parallel_fetches)
-    index.select(*SERIES_KEY, "fetched_at", F.col("body").alias("index_json"), "http_status", "fetch_error") \
-        .write.parquet(f"{land_dir}/chunk_index")
-    landed_index = spark.read.parquet(f"{land_dir}/chunk_index")
+    limits = {"timeout": timeout, "max_parallel_fetches": max_parallel_fetches, "attempts": attempts}
+    landed_index = fetch_missing(index_manifest, f"{land_dir}/chunk_index", **limits).withColumnRenamed("body", "index_json").drop("source_url")
     if on_error == "fail":
         _require_success(landed_index, "index fetch")
     entries = chunk_index_entries(landed_index.filter(F.col("fetch_error").isNull()).drop("http_status", "fetch_error"))
@@ -105,10 +132,8 @@ def fetch_payloads_http(spark: SparkSession, catalog: DataFrame, base_url: str,
     payload_manifest = selected.withColumn("source_url", F.format_string(
         f"{base}/%s/%s/%s_%s_%s_%d.json", "source_series_id", "region", "source_series_id", "region",
         "resolution", "chunk_timestamp_ms"))
-    payloads = fetch_urls(payload_manifest, timeout=timeout, max_parallel_fetches=max_parallel_fetches)
-    payloads.select("source_url", *CHUNK_KEY, "fetched_at", "http_status", F.col("body").alias("payload"),
-                    "fetch_error").write.parquet(f"{land_dir}/chunk_payloads")
-    landed = spark.read.parquet(f"{land_dir}/chunk_payloads")
+    landed = fetch_missing(payload_manifest, f"{land_dir}/chunk_payloads", **limits).select(
+        "source_url", *CHUNK_KEY, "fetched_at", "http_status", F.col("body").alias("payload"), "fetch_error")
     if on_error == "fail":
         _require_success(landed, "payload fetch")
     return landed

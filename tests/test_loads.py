@@ -126,8 +126,6 @@ def test_delete_cascades_children_first(spark, tmp_path, sf0001):
     assert store.read("measurements").filter(F.col("raw_import_id").isin(list(gone))).count() == 0
     before = t.measurements.count()
     assert store.read("measurements").count() == before - sum(r.measurement_rows_deleted for r in deleted)
-    kinds = [kind for _, kind, _ in store.segments("measurements")]
-    assert kinds == ["snapshot"]
 
 
 def _holiday_csv(spark, rows):
@@ -189,17 +187,40 @@ def test_strict_ingest_refuses_invalid_file(spark, tmp_path):
     store = _store(spark, tmp_path)
     with pytest.raises(ValueError, match="bad_boolean: 1"):
         holiday_load.ingest_holidays(store, raw, strict=True)
-    assert store.segments("holidays") == []
+    assert not store.exists("holidays")
 
 
-def test_compact_keeps_content(spark, tmp_path, sf0001):
+def _files(tmp_path, name):
+    return {str(p.relative_to(tmp_path)) for p in (tmp_path / "store" / name).rglob("part-*.parquet")}
+
+
+def test_changes_write_only_touched_partitions_again(spark, tmp_path, sf0001):
+    t = Tables(spark, sf0001)
+    store = _store(spark, tmp_path, measurements=t.measurements, raw_imports=t.raw_imports)
+    store.adopt("measurements")
+    whole, before = sorted(map(tuple, store.read("measurements").select("id", "value").collect()), key=str), _files(tmp_path, "measurements")
+    assert whole == sorted(((str(i), v) for i, v in t.measurements.select("id", "value").collect()), key=str)
+
+    one = store.read("measurements").where("region = 'DE-LU'").orderBy("observation_timestamp_ms").limit(1).checkpoint()
+    gone = one.first()
+    store.rewrite("measurements", one, lambda rows: rows.where(F.col("region") != gone.region))
+    changed = before - _files(tmp_path, "measurements")
+    assert len({name.rsplit("/", 1)[0] for name in changed}) == 1 and "in_region=DE-LU" in next(iter(changed))
+    assert len(_files(tmp_path, "measurements") & before) == len(before) - len(changed) > 0
+    # all rows of the partition went, and nothing else
+    month = F.floor(F.col("observation_timestamp_ms") / 2_629_746_000)
+    same = (F.col("region") == gone.region) & (month == gone.observation_timestamp_ms // 2_629_746_000)
+    left = sorted(((str(i), v) for i, v in t.measurements.where(~same).select("id", "value").collect()), key=str)
+    assert sorted(map(tuple, store.read("measurements").select("id", "value").collect()), key=str) == left
+
+
+def test_a_load_reads_only_the_months_of_its_batch(spark, tmp_path, sf0001):
     t = Tables(spark, sf0001)
     store = _store(spark, tmp_path, measurements=t.measurements)
-    store.append("measurements", store.read("measurements").limit(5))
-    before = sorted(map(tuple, store.read("measurements").select("id", "value").collect()))
-    store.compact("measurements")
-    assert [kind for _, kind, _ in store.segments("measurements")][-1] == "snapshot"
-    assert sorted(map(tuple, store.read("measurements").select("id", "value").collect())) == before
+    store.adopt("measurements")
+    near = store.read("measurements", near=t.measurements.orderBy("observation_timestamp_ms").limit(3))
+    assert len({file.split("in_month=")[1].split("/")[0] for file in near.inputFiles()}) == 1
+    assert near.select("observation_timestamp_ms").distinct().count() <= 31 * 24
 
 
 def test_resumed_load_equals_whole_one_with_overlapping_chunks_and_quarantines_once(spark, tmp_path, sf0001):

@@ -222,3 +222,19 @@ def test_latest_fetch_wins_over_a_better_labelled_older_one(spark):
     older = payload_rows(spark, ["old", "new"]).withColumn("chunk_timestamp_ms", F.lit(1735513200000))
     got = chunks.latest_chunk_payloads(older).collect()
     assert [r.payload for r in got] == ["new"]
+
+
+def test_failed_requests_are_tried_again_without_the_others(spark, tmp_path):
+    """The pages are files made for the test; one appears only after the first load."""
+    from gridlens.sources.http import fetch_missing
+
+    there, late = tmp_path / "there.json", tmp_path / "late.json"
+    there.write_text("first")
+    pages = spark.createDataFrame([(there.as_uri(),), (late.as_uri(),)], "source_url string")
+    load = lambda: {r.source_url: r.body for r in fetch_missing(pages, str(tmp_path / "landed")).collect()}
+    assert load() == {there.as_uri(): "first", late.as_uri(): None}
+    there.write_text("changed")
+    late.write_text("second")
+    assert load() == {there.as_uri(): "first", late.as_uri(): "second"}
+    asked = [r.source_url for r in spark.read.parquet(str(tmp_path / "landed")).collect()]
+    assert asked.count(there.as_uri()) == 1 and asked.count(late.as_uri()) == 3
