@@ -21,12 +21,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gridlens.llm.words import mix, sequence_hashes, utf8_values, word_hashes
+from gridlens.llm.words import mix, sequence_hashes, utf8_values, word_spans
 from gridlens.session import ensure_checkpoint_dir
 
 PRIOR = 20.0
 CHUNK_BYTES = 8_000_000
-FLUSH_WORDS = 4_000_000
+FLUSH_BYTES = 16_000_000
 
 #: Stands for the end of a text and, as the state before its first word, for its start.
 BOUNDARY = mix(np.array([2], np.uint64))
@@ -34,14 +34,21 @@ BOUNDARY = mix(np.array([2], np.uint64))
 WORD_BIT = np.uint64(1 << 16)
 
 
-def tokens(text: bytes) -> np.ndarray:
-    """A text's words and its end."""
-    return np.concatenate((word_hashes(text), BOUNDARY))
+def tokens(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """The words of some texts in one sequence, each text closed by its end, and where the ends are."""
+    borders = np.cumsum([0, *(len(text) + 1 for text in texts)])
+    words, starts, _ = word_spans(b"\n".join(texts))
+    ends = np.cumsum(np.diff(np.searchsorted(starts, borders)) + 1) - 1
+    found = np.full(len(words) + len(texts), BOUNDARY[0])
+    is_word = np.ones(len(found), bool)
+    is_word[ends] = False
+    found[is_word] = words
+    return found, ends
 
 
-def text_keys(found: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Keys of a text's tokens, and of the arcs to them; the end of a text stands before its first word."""
-    return found | WORD_BIT, sequence_hashes(np.concatenate((found[-1:], found)), 2) & ~WORD_BIT
+def token_keys(found: np.ndarray) -> np.ndarray:
+    """Keys of all tokens, then of the arcs to them; a text's first word follows an end."""
+    return np.concatenate((found | WORD_BIT, sequence_hashes(np.concatenate((BOUNDARY, found)), 2) & ~WORD_BIT))
 
 
 def _bytes_by_place(values: np.ndarray, size: int) -> bytes:
@@ -74,36 +81,27 @@ def _packed(chunk: int, keys: np.ndarray, counts: np.ndarray | None, parts: int)
 
 
 def _count(parts: int):
-    """Counts of all words and pairs, summed over a few million words at a time."""
+    """Counts of all words and pairs, summed over some megabytes of text at a time."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         waiting, held = [], 0
         for batch in batches:
             for text in utf8_values(batch.column("text")):
-                waiting += text_keys(tokens(text))
-                held += len(waiting[-1])
-                if held >= FLUSH_WORDS:
-                    yield _packed(0, *np.unique(np.concatenate(waiting), return_counts=True), parts)
+                waiting.append(text)
+                held += len(text)
+                if held >= FLUSH_BYTES:
+                    yield _packed(0, *np.unique(token_keys(tokens(waiting)[0]), return_counts=True), parts)
                     waiting, held = [], 0
         if waiting:
-            yield _packed(0, *np.unique(np.concatenate(waiting), return_counts=True), parts)
+            yield _packed(0, *np.unique(token_keys(tokens(waiting)[0]), return_counts=True), parts)
 
     return run
 
 
-def _chunk_keys(texts: list[bytes]) -> np.ndarray:
-    keys = [np.empty(0, np.uint64)]
-    for k, text in enumerate(texts):
-        keys += text_keys(tokens(text))
-        if k % 500 == 499:
-            keys = [np.unique(np.concatenate(keys))]
-    return np.unique(np.concatenate(keys))
-
-
 def _ask(parts: int):
     def run(chunk: tuple[pa.Scalar, ...], docs: pa.Table) -> pa.Table:
-        keys = _chunk_keys(utf8_values(docs.column("text").combine_chunks()))
-        return pa.Table.from_batches([_packed(chunk[0].as_py(), keys, None, parts)])
+        found, _ = tokens(utf8_values(docs.column("text").combine_chunks()))
+        return pa.Table.from_batches([_packed(chunk[0].as_py(), np.unique(token_keys(found)), None, parts)])
 
     return run
 
@@ -154,24 +152,23 @@ def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
 
 def _scorer(total: int, distinct: int, parts: int):
     def run(docs: pa.Table, answers: pa.Table) -> pa.Table:
-        texts = utf8_values(docs.column("text").combine_chunks())
-        known = _chunk_keys(texts)
+        found, ends = tokens(utf8_values(docs.column("text").combine_chunks()))
+        known, at = np.unique(token_keys(found), return_inverse=True)
         counts = np.zeros(len(known))
         order, borders = _by_part(known, parts)
         for part, packed in zip(answers.column("part").to_pylist(), answers.column("counts").to_pylist(), strict=True):
             counts[order[borders[part]:borders[part + 1]]] = _numbers(packed, 5)
 
-        rows = []
-        for text in texts:
-            words, arcs = text_keys(tokens(text))
-            seen, taken = counts[np.searchsorted(known, words)], counts[np.searchsorted(known, arcs)]
-            alone = (seen + 0.1) / (total + 0.1 * (distinct + 1))
-            chance = (taken + PRIOR * alone) / (np.roll(seen, 1) + PRIOR)
-            rows.append((len(words), int((seen > 0).sum()), float(np.log10(alone).sum()), float(np.log10(chance).sum())))
-        n_tokens, n_known, base, score = zip(*rows, strict=True) if rows else ((), (), (), ())
+        seen, taken = np.split(counts[at], 2)
+        alone = (seen + 0.1) / (total + 0.1 * (distinct + 1))
+        # the state before a text's first word is the end of a text
+        before = np.concatenate((seen[ends[:1]], seen[:-1]))
+        chance = (taken + PRIOR * alone) / (before + PRIOR)
+        starts = np.concatenate(([0], ends + 1))[:len(ends)]
+        per_text = lambda values: np.add.reduceat(values, starts) if len(starts) else values
         return pa.table({
-            "doc_id": docs.column("doc_id").cast(pa.int64()), "n_tokens": pa.array(n_tokens, pa.int64()), "n_known": pa.array(n_known, pa.int64()),
-            "train_tokens": pa.array([total] * len(rows), pa.int64()), "base_score": pa.array(base, pa.float64()), "score": pa.array(score, pa.float64()),
+            "doc_id": docs.column("doc_id").cast(pa.int64()), "n_tokens": pa.array(ends - starts + 1), "n_known": pa.array(per_text((seen > 0).astype(np.int64))),
+            "train_tokens": pa.array(np.full(len(ends), total)), "base_score": pa.array(per_text(np.log10(alone))), "score": pa.array(per_text(np.log10(chance))),
         })
 
     return run

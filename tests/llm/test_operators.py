@@ -207,7 +207,7 @@ def test_pairs_of_rare_words_are_scored_as_pairs(spark):
     word, end = word / (total + 0.1 * (distinct + 1)), end / (total + 0.1 * (distinct + 1))
     start = PRIOR * word / (300 + PRIOR)  # no text starts with either
     assert got[1].score == pytest.approx(math.log10(start * (1 + PRIOR * word) / (1 + PRIOR) * PRIOR * end / (1 + PRIOR)))
-    assert got[2].score == pytest.approx(math.log10(start * 0.75 * word * 0.75 * end))
+    assert got[2].score == pytest.approx(math.log10(start * (PRIOR / (1 + PRIOR)) ** 2 * word * end))
 
 
 def test_secret_spans_equal_patterns_and_random_strings_are_added(spark):
