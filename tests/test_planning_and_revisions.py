@@ -106,6 +106,8 @@ def test_rebuild_takes_the_first_fetch_and_quarantines_once(spark, tmp_path):
 def test_refetch_plan_counts_hours_per_chunk(spark):
     at = lambda h: T0 + timedelta(hours=h)
     stored = measurements(spark, [("DE-LU", "grid_load", at(h), v) for h, v in ((0, 1), (1, None), (3, 1), (4, 1), (5, 1), (6, 1))] + [("DE-LU", "day_ahead_price", at(7), 1)])
+    # a row off the hour doesn't stand for the missing hour 2
+    stored = stored.union(measurements(spark, [("DE-LU", "grid_load", at(2.5), 1)]))
     index = [(key, "DE-LU", "hour", T0, json.dumps({"timestamps": [ms(at(h)) for h in hours]})) for key, hours in (("410", (-9, 0, 4, 7)), ("411", (2,)))]
     index = spark.createDataFrame(index, "source_series_id string, region string, resolution string, fetched_at timestamp, index_json string")
     raw = spark.createDataFrame([("410", "DE-LU", "hour", ms(at(0)))] * 2, "source_series_id string, region string, resolution string, chunk_timestamp_ms long")
