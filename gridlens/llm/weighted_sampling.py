@@ -15,8 +15,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: Samples of a fingerprint; likeness has a standard error of at most 0.09.
-SAMPLES = 32
+#: Samples of a fingerprint, up to 32; likeness has a standard error of at most 0.11.
+SAMPLES = 24
 
 
 def _bind(value: Column, use) -> Column:
@@ -61,8 +61,9 @@ def fingerprints(texts: DataFrame, text: str = "text") -> DataFrame:
     terms = texts.select(*keys, F.explode_outer(_term_weights(F.col(text))).alias("entry"))
     terms = terms.select(*keys, F.col("entry.term").alias("term"), F.ln("entry.weight").alias("log_weight"))
     drawn = terms.groupBy(*keys).agg(*[F.expr(_draw(k)).alias(f"_{k}") for k in range(SAMPLES)])
-    samples = F.array(*[F.col(f"_{k}").bitwiseAND(F.lit(0xFFFFFFFF)) + F.lit(k << 32) for k in range(SAMPLES)])
-    return drawn.select(*keys, F.when(F.col("_0").isNull(), F.array().cast("array<bigint>")).otherwise(samples).alias("fingerprint"))
+    # 26 bits of the drawn term and level, and the sample's number
+    samples = F.array(*[(F.shiftleft(F.col(f"_{k}").bitwiseAND(F.lit((1 << 26) - 1)), 5) + F.lit(k)).cast("int") for k in range(SAMPLES)])
+    return drawn.select(*keys, F.when(F.col("_0").isNull(), F.array().cast("array<int>")).otherwise(samples).alias("fingerprint"))
 
 
 def likeness(one: Column, other: Column) -> Column:

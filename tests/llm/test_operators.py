@@ -328,11 +328,11 @@ def test_likeness_estimates_the_similarity_of_weighted_words(spark):
     found = {r.doc_id: r.fingerprint for r in fingerprints(docs(spark, rows).select("doc_id", "text")).collect()}
     assert len(found) == 45 and found[60] == found[61] == [] and found[62] == found[0]
     pairs = [(k, k + 1) for k in range(0, 40, 2)] + [(k, k + 2) for k in range(0, 38)] + [(50, 51), (60, 61), (60, 0)]
-    frame = spark.createDataFrame([(found[a], found[b]) for a, b in pairs], "a array<long>, b array<long>")
+    frame = spark.createDataFrame([(found[a], found[b]) for a, b in pairs], "a array<int>, b array<int>")
     near = [r.near for r in frame.select(likeness(F.col("a"), F.col("b")).alias("near")).collect()]
     assert near[-2:] == [1, 0]
     errors = [got - weighted_jaccard(texts[a], texts[b]) for got, (a, b) in zip(near[:-2], pairs[:-2], strict=True)]
-    assert abs(sum(errors) / len(errors)) < 0.04 and max(map(abs, errors)) < 0.35 and abs(errors[-1]) < 0.25
+    assert abs(sum(errors) / len(errors)) < 0.05 and max(map(abs, errors)) < 0.4 and abs(errors[-1]) < 0.25
 
 
 OPERATORS = {
