@@ -14,6 +14,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from corpus_pipeline import drop_benchmark_leaks, keep_one_of_near_duplicates
 from gridlens.llm.linking import rows_with_ids
 from gridlens.llm.minhash_groups import minhash_groups, signatures
 from gridlens.llm.parity_join import near_duplicate_groups
@@ -168,3 +169,15 @@ def test_bitmap_passes_all_wanted_rows(spark):
     got = {r.id for r in rows_with_ids(rows, spark.range(0, 5000, 7)).collect()}
     assert got >= set(range(0, 5000, 7)) and len(got) < 800 and None not in got
     assert rows_with_ids(rows, spark.range(0)).count() == 0
+
+
+def test_pipeline_stages_judge_rows_without_an_id_and_with_the_same(spark, tmp_path):
+    item, other = (" ".join(random.Random(seed).choices(SYLLABLES, k=60)) for seed in (1, 2))
+    spark.createDataFrame([(1, item)], "item_id long, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
+    rows = [(None, f"before {item} after"), (None, other), (1, item), (2, other), (3, None), (4, "")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    left = drop_benchmark_leaks(spark, docs, str(tmp_path))
+    assert left.columns == docs.columns and Counter(map(tuple, left.collect())) == Counter([(None, other), (2, other), (3, None), (4, "")])
+    assert drop_benchmark_leaks(spark, docs.limit(0), str(tmp_path)).collect() == []
+    twice = spark.createDataFrame([(7, "b c"), (7, "a b"), (None, "b c")], "doc_id long, text string")
+    assert {tuple(r) for r in keep_one_of_near_duplicates(spark, twice, "").collect()} == {(7, "a b"), (None, "b c")}
