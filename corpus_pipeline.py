@@ -32,19 +32,21 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each group of near duplicates.
 
-    Of rows that share an id one stays. Rows without an id all stay.
+    Of rows that share an id the one that sorts first stays. Rows without an id all stay.
     """
     groups = near_duplicate_groups(docs)
     gone = groups.where("doc_id != component_id").select("doc_id").distinct()
     left = docs.where("doc_id is not null").join(gone, "doc_id", "left_anti").select(*docs.columns)
-    return left.dropDuplicates(["doc_id"]).union(docs.where("doc_id is null"))
+    first = F.min(F.struct(*docs.columns)).alias("first")
+    return left.groupBy("doc_id").agg(first).select("first.*").union(docs.where("doc_id is null"))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that hold a benchmark item."""
+    """Drop documents that hold a benchmark item, with or without an id; equal texts share their fate."""
     items = spark.read.parquet(f"{sf_dir}/benchmark.parquet")
-    leaks = benchmark_leaks(docs, items).select("doc_id").distinct()
-    return docs.join(leaks, "doc_id", "left_anti").select(*docs.columns)
+    key = F.xxhash64("text")
+    leaks = benchmark_leaks(docs.select(key.alias("doc_id"), "text"), items).select(F.col("doc_id").alias("leaked")).distinct()
+    return docs.join(leaks, key == F.col("leaked"), "left_anti")
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
