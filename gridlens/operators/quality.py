@@ -45,45 +45,63 @@ def measurement_quality_issues(measurements: DataFrame) -> DataFrame:
     )
 
 
-def missing_hourly_measurements(measurements: DataFrame, week_hours: int = 168,
-                                settings: MarketSettings = DEFAULT_SETTINGS) -> DataFrame:
-    """Every expected series-hour without a stored row, between each region's hourly bounds.
+def _expected_series(measurements: DataFrame, settings: MarketSettings) -> DataFrame:
+    """Per stored hourly series its names and the hours that its region spans.
 
-    One aggregation gives every series' first and last hour; a window over
-    that small table widens them to the region's bounds (nuclear rows count
-    for the bounds but are not expected).  The hour grid is generated in two
-    steps, weeks then hours, with a repartition in between, so no single row
-    expands to the whole range.
-    A row with a null value counts as present, and the match ignores the
-    series name.
+    Hours are counted from the epoch; ``_phase`` is how far the region's steps are off
+    the full hour.  Nuclear rows count for the span but are not expected.
     """
     hourly = measurements.filter(F.col("resolution") == settings.hourly_resolution)
-    series_cols = ["source_system", "source_series_id", "series_name", "region", "resolution"]
     region = Window.partitionBy("region")
-    expected = (
-        hourly.groupBy(*series_cols)
+    spans = (
+        hourly.groupBy(*SERIES, "series_name")
         .agg(F.min("observation_timestamp").alias("_lo"), F.max("observation_timestamp").alias("_hi"))
-        .withColumn("_lo", F.min("_lo").over(region))
-        .withColumn("_hi", F.max("_hi").over(region))
+        .withColumn("_lo", F.unix_micros(F.min("_lo").over(region)))
+        .withColumn("_hi", F.unix_micros(F.max("_hi").over(region)))
         .filter(F.col("series_name") != SKIPPED_SERIES)
-        .withColumn("_lo_us", F.unix_micros("_lo"))
-        .withColumn("_n", ((F.unix_micros("_hi") - F.col("_lo_us")) / HOUR_MICROS).cast("long"))
-    )
-    weeks = expected.withColumn(
-        "_week", F.explode(F.sequence(F.lit(0).cast("long"), F.floor(F.col("_n") / week_hours)))
-    ).repartition("source_series_id", "region", "_week")
-    grid = weeks.withColumn(
-        "_h", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(week_hours - 1).cast("long")))
-    ).withColumn("_hour", F.col("_week") * week_hours + F.col("_h")).filter(
-        F.col("_hour") <= F.col("_n")
-    ).withColumn(
-        "observation_timestamp", F.timestamp_micros(F.col("_lo_us") + F.col("_hour") * HOUR_MICROS)
     )
-    present = hourly.select(*SERIES, "observation_timestamp").distinct()
-    return grid.join(present, on=[*SERIES, "observation_timestamp"], how="left_anti").select(
+    return spans.groupBy(*SERIES).agg(F.collect_set("series_name").alias("_names"), F.min("_lo").alias("_lo"), F.min("_hi").alias("_hi")).selectExpr(
+        *SERIES, "_names", f"floor(_lo / {HOUR_MICROS}) AS _first", f"floor(_lo / {HOUR_MICROS}) + (_hi - _lo) div {HOUR_MICROS} AS _last",
+        f"pmod(_lo, {HOUR_MICROS}) AS _phase")
+
+
+def missing_hour_stretches(measurements: DataFrame, settings: MarketSettings = DEFAULT_SETTINGS) -> DataFrame:
+    """Stretches of 64 hours with a missing hour: per series and stretch a bit for each.
+
+    Stored hours are first folded into one bit mask per series and stretch, so only
+    these masks are shuffled.  A stretch without any row shows as a gap between its
+    neighbours.  Whole stretches cost nothing further.
+    """
+    series = _expected_series(measurements, settings)
+    hour = f"floor(unix_micros(observation_timestamp) / {HOUR_MICROS})"
+    stored = measurements.filter(F.col("resolution") == settings.hourly_resolution).selectExpr(
+        *SERIES, f"pmod(unix_micros(observation_timestamp), {HOUR_MICROS}) AS _phase", f"floor({hour} / 64) AS _stretch",
+        f"shiftleft(1L, CAST(pmod({hour}, 64) AS INT)) AS _bit")
+    masks = stored.groupBy(*SERIES, "_phase", "_stretch").agg(F.bit_or("_bit").alias("_stored"))
+    # a full stretch ahead of each series makes the gap before its first row one like the others
+    ahead = series.selectExpr("*", "floor(_first / 64) - 1 AS _stretch", "-1L AS _stored")
+    rows = series.join(masks, [*SERIES, "_phase"]).select(*ahead.columns).union(ahead)
+    following = f"lead(_stretch) OVER (PARTITION BY {', '.join(SERIES)} ORDER BY _stretch)"
+    gaps = rows.selectExpr("*", f"coalesce({following}, floor(_last / 64) + 1) AS _next").filter("_next > _stretch + 1 OR _stored != -1")
+    stretches = gaps.selectExpr(*SERIES, "_names", "_first", "_last", "_phase", "_stretch AS _own", "_stored", "explode(sequence(_stretch, _next - 1)) AS _stretch")
+    since_first = "CASE WHEN _first > _stretch * 64 THEN shiftleft(-1L, CAST(_first - _stretch * 64 AS INT)) ELSE -1L END"
+    until_last = "CASE WHEN _last < _stretch * 64 + 63 THEN shiftrightunsigned(-1L, CAST(_stretch * 64 + 63 - _last AS INT)) ELSE -1L END"
+    return stretches.filter("_stretch >= floor(_first / 64)").selectExpr(
+        *SERIES, "_names", "_phase", "_stretch", f"CASE WHEN _stretch = _own THEN ~_stored ELSE -1L END & ({since_first}) & ({until_last}) AS _missing",
+    ).filter("_missing != 0")
+
+
+def missing_hourly_measurements(measurements: DataFrame, settings: MarketSettings = DEFAULT_SETTINGS) -> DataFrame:
+    """Every expected series-hour without a stored row, between each region's hourly bounds.
+
+    Only gaps are expanded to hours.  A row with a null value counts as present, and
+    the match ignores the series name.
+    """
+    hours = missing_hour_stretches(measurements, settings).withColumn("series_name", F.explode("_names")).selectExpr(
+        "*", "explode(filter(sequence(0, 63), k -> getbit(_missing, k) = 1)) AS _hour")
+    return hours.selectExpr(
         "source_system", "source_series_id", "series_name", "region", "resolution",
-        "observation_timestamp",
-    )
+        f"timestamp_micros((_stretch * 64 + _hour) * {HOUR_MICROS} + _phase) AS observation_timestamp")
 
 
 def data_quality_report(measurements: DataFrame, raw_imports: DataFrame,
@@ -118,8 +136,8 @@ def data_quality_report(measurements: DataFrame, raw_imports: DataFrame,
         F.count_if(F.col("_rows") > 1).alias("duplicate_key_count"),
         F.sum("_orphans").alias("orphan_row_count"),
     )
-    missing = missing_hourly_measurements(measurements, settings=settings).groupBy(*SERIES).agg(
-        F.count(F.lit(1)).alias("missing_hour_count"))
+    missing = missing_hour_stretches(measurements, settings).groupBy(*SERIES).agg(
+        F.sum(F.bit_count("_missing") * F.size("_names")).alias("missing_hour_count"))
     return per_series.join(missing, on=SERIES, how="left").select(
         *SERIES, "series_name",
         F.col("row_count").cast("long"), F.col("null_value_count").cast("long"),
@@ -129,45 +147,44 @@ def data_quality_report(measurements: DataFrame, raw_imports: DataFrame,
     )
 
 
-def _null_required(df: DataFrame, optional: tuple[str, ...] = ()) -> DataFrame:
-    required = [c for c in df.columns if c not in optional]
-    any_null = F.lit(False)
-    for c in required:
-        any_null = any_null | F.col(c).isNull()
-    return df.agg(F.count_if(any_null).alias("violation_count"))
-
-
-def _duplicates(df: DataFrame, key: list[str]) -> DataFrame:
-    return (
-        df.groupBy(*key).agg(F.count(F.lit(1)).alias("_n"))
-        .agg(F.count_if(F.col("_n") > 1).alias("violation_count"))
-    )
+def _violations(table: str, rows: DataFrame, key: list[str], optional: tuple[str, ...] = (),
+                parents: DataFrame | None = None) -> DataFrame:
+    """One row per check of a table, all counted in a single scan of it.
 
-
-def _tag(df: DataFrame, table: str, check: str) -> DataFrame:
-    return df.select(F.lit(table).alias("table_name"), F.lit(check).alias("check_name"),
-                     F.col("violation_count").cast("long"))
+    Grouping sets count the rows of every natural key, every id and, with ``parents``
+    (``id``), every raw import.  Parents join the same grouping as rows that count
+    nothing, so a raw import with measurements but no such row is an orphans' one.
+    """
+    any_null = F.greatest(*[F.col(c).isNull() for c in rows.columns if c not in optional])
+    links = [] if parents is None else ["raw_import_id"]
+    names = [*key, "id", *links]
+    counted = rows.select(*names, F.lit(1).alias("_n"), any_null.cast("int").alias("_null"), F.lit(0).alias("_parent"))
+    if parents is not None:
+        empty = [F.lit(None).cast(rows.schema[c].dataType).alias(c) for c in names[:-1]]
+        known = parents.where("id is not null").select(*empty, F.col("id").alias("raw_import_id"), F.lit(0).alias("_n"), F.lit(0).alias("_null"), F.lit(1).alias("_parent"))
+        counted = counted.union(known)
+    groups = counted.groupingSets([[F.col(c) for c in part] for part in (key, ["id"], links) if part], *[F.col(c) for c in names]).agg(
+        F.grouping(key[0]).alias("_not_key"), F.grouping("id").alias("_not_id"),
+        F.sum("_n").alias("_rows"), F.sum("_null").alias("_nulls"), F.max("_parent").alias("_has_parent"))
+    of_key, of_id = F.col("_not_key") == 0, F.col("_not_id") == 0
+    checks = {
+        "null_required": F.sum(F.when(of_key, F.col("_nulls"))),
+        "duplicate_key": F.count_if(of_key & (F.col("_rows") > 1)),
+        "duplicate_id": F.count_if(of_id & (F.col("_rows") > 1)),
+        "orphan": F.sum(F.when(~of_key & ~of_id & (F.col("_has_parent") == 0), F.col("_rows"))),
+    }
+    if parents is None:
+        del checks["orphan"]
+    totals = groups.agg(*[F.coalesce(count, F.lit(0)).cast("long").alias(name) for name, count in checks.items()])
+    return totals.select(F.explode(F.array(*[F.struct(F.lit(name).alias("check_name"), F.col(name).alias("violation_count")) for name in checks])).alias("check")).select(
+        F.lit(table).alias("table_name"), "check.*")
 
 
 def check_constraints(raw_imports: DataFrame, measurements: DataFrame,
                       holidays: DataFrame) -> DataFrame:
     """One row per (table, check) with the number of violations; zero when clean."""
-    orphans = measurements.groupBy("raw_import_id").agg(F.count(F.lit(1)).alias("_rows")).join(
-        broadcast_if_small(raw_imports.select(F.col("id").alias("raw_import_id")).distinct()),
-        on="raw_import_id", how="left_anti",
-    ).agg(F.coalesce(F.sum("_rows"), F.lit(0)).alias("violation_count"))
-    parts = [
-        _tag(_null_required(raw_imports), "raw_imports", "null_required"),
-        _tag(_duplicates(raw_imports, RAW_IMPORT_KEY), "raw_imports", "duplicate_key"),
-        _tag(_duplicates(raw_imports, ["id"]), "raw_imports", "duplicate_id"),
-        _tag(_null_required(measurements, ("value",)), "measurements", "null_required"),
-        _tag(_duplicates(measurements, MEASUREMENT_KEY), "measurements", "duplicate_key"),
-        _tag(_duplicates(measurements, ["id"]), "measurements", "duplicate_id"),
-        _tag(orphans, "measurements", "orphan"),
-        _tag(_null_required(holidays, ("source",)), "holidays", "null_required"),
-        _tag(_duplicates(holidays, HOLIDAY_KEY), "holidays", "duplicate_key"),
-    ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    return (
+        _violations("raw_imports", raw_imports, RAW_IMPORT_KEY)
+        .union(_violations("measurements", measurements, MEASUREMENT_KEY, ("value",), raw_imports.select("id")))
+        .union(_violations("holidays", holidays, HOLIDAY_KEY, ("source",)).where("check_name != 'duplicate_id'"))
+    )

@@ -24,7 +24,7 @@ class MarketSettings:
     decile_count: int = 10
     minimum_runtimes_hours: tuple[int, ...] = (1, 2, 4, 6)
     # Span of the time buckets used to spread per-zone ordered work over
-    # many tasks (event numbering, gap grids).
+    # many tasks (event numbering, live events).
     time_bucket_days: int = 28
 
 

@@ -177,11 +177,26 @@ def test_missing_hours_use_region_bounds(spark):
     rows = [("DE-LU", "grid_load", t + timedelta(hours=h), 1) for h in range(4)]
     rows += [("DE-LU", "onshore_wind_generation", t + timedelta(hours=1), None),
              ("DE-LU", "onshore_wind_generation", t + timedelta(hours=2), 3)]
-    got = q.missing_hourly_measurements(measurements(spark, rows), week_hours=2).collect()
+    got = q.missing_hourly_measurements(measurements(spark, rows)).collect()
     assert sorted((r.series_name, r.observation_timestamp.replace(tzinfo=None).hour) for r in got) == \
         [("onshore_wind_generation", 0), ("onshore_wind_generation", 3)]
 
 
+def test_missing_hours_over_long_gaps_equal_the_plain_grid(spark):
+    rnd, start = random.Random(3), utc(2023, 12, 28, 5) + timedelta(minutes=30)
+    stored = {
+        "grid_load": {h for h in range(700) if not 100 < h < 420 and rnd.random() < 0.97},
+        "onshore_wind_generation": {300},
+        "day_ahead_price": {0, 64, 128, 699},
+        "photovoltaic_generation": set(range(700)),
+    }
+    rows = [("DE-LU", name, start + timedelta(hours=h), 1) for name, hours in stored.items() for h in hours]
+    rows += [("DE-LU", "onshore_wind_generation", start + timedelta(hours=10, minutes=10), 1)]  # off the steps
+    got = q.missing_hourly_measurements(measurements(spark, rows)).select("series_name", F.unix_seconds("observation_timestamp")).collect()
+    first = int(start.timestamp())
+    assert sorted(map(tuple, got)) == sorted((name, first + 3600 * h) for name, hours in stored.items() for h in range(700) if h not in hours)
+
+
 def _plain_event_ids(df):
     w = Window.partitionBy("region", "resolution").orderBy("observation_timestamp")
     prev = F.lag("observation_timestamp").over(w)

@@ -41,6 +41,14 @@ def test_late_prices_correct_emitted_events(spark, tmp_path):
     assert live_events(spark, source, folder) == {("A", "2024-12-31T22", 4)}
 
 
+def test_a_higher_price_splits_an_event_that_crosses_stretches(spark, tmp_path):
+    source, folder = str(tmp_path / "in"), str(tmp_path / "live")
+    price_rows(spark, "A", [-1] * 1400 + [5]).coalesce(1).write.parquet(source)
+    assert live_events(spark, source, folder) == {("A", "2025-01-01T00", 1400)}
+    price_rows(spark, "A", [2], utc(2025, 1, 1, 9)).coalesce(1).write.mode("append").parquet(source)
+    assert live_events(spark, source, folder) == {("A", "2025-01-01T00", 9), ("A", "2025-01-01T10", 1390)}
+
+
 def test_only_events_at_their_regions_last_hour_are_held_back(spark, sf001):
     live = jobs.live_negative_price_events_job(spark, sf001)
     m = spark.read.parquet(table_path(sf001, "measurements"))
