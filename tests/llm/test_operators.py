@@ -8,6 +8,7 @@ from __future__ import annotations
 import math
 import random
 import re
+import time
 from collections import Counter
 
 import pytest
@@ -227,6 +228,17 @@ def test_secret_spans_equal_patterns_and_random_strings_are_added(spark):
     assert clean[103].text == "see [SECRET] and internationalisierung-der-woerter" and clean[101].text is None
 
 
+def test_a_text_of_very_many_secrets_takes_little_time(spark):
+    rng = random.Random(5)
+    keys = ["%040x" % rng.getrandbits(160) for _ in range(40_000)]  # made up for the test
+    text = "é " + " ".join(keys)
+    began = time.monotonic()
+    spans = find_secrets(docs(spark, [(1, text)])).selectExpr("transform(spans, s -> s.begin) as begins").first().begins
+    assert spans == [m.start() for m in re.finditer("[0-9a-f]{24,}", text)]
+    assert redact(docs(spark, [(1, text)])).first().text == "é " + " ".join(["[SECRET]"] * len(keys))
+    assert time.monotonic() - began < 300
+
+
 def test_mix_meets_targets_and_limits(spark):
     rows = [(k, " ".join(prose(k, 5 + k % 40)), source) for k, source in enumerate(["a"] * 900 + ["b"] * 300 + ["c"] * 20 + [None] * 300)]
     mixed = mix_sources(docs(spark, [*rows, (5000, None, "a"), (5001, "", "empty")]).withColumn("size", F.lit("clash")))
