@@ -2,21 +2,23 @@
 
 Tokens are summed per source and compared with the source's target; the quotient is
 its repetition rate.  A document is taken as often as the rate's whole part says,
-and once more with a probability equal to the fraction.  The draws of a source start
-at a hash of its name and the seed, so a rerun mixes alike, and go on in steps of the
-fraction through its documents in order of size: what is taken differs from the target
-by no more than the largest document.
+and once more with a probability equal to the fraction, drawn from a hash of the
+document and a seed.  Several seeds are tried at once, and each source uses the one
+that brings it nearest its target, so a rerun mixes alike and small sources come near
+their targets too.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridlens.functions.ranking import exact_rank
 from gridlens.session import ensure_checkpoint_dir
 
 MAX_REPEATS = 3
+#: Seeds that are compared for each source.
+SEEDS = 64
 
 
 def word_count(text):
@@ -58,36 +60,41 @@ def mix_sources(docs: DataFrame, weights: DataFrame | None = None, seed: int = 0
     ``target`` (words wanted from the row's source), ``copies`` and ``taken`` (words
     taken); columns of these names are replaced.  Null is a source like any other.
     A source of size 0 or without a weight has target 0.  Rows with equal
-    ``doc_id``, source and size share one draw.
+    ``doc_id``, text and source share one draw.
     """
     ensure_checkpoint_dir(docs.sparkSession)
     added = ["size", "source_size", "target", "copies", "taken"]
     docs = docs.drop(*added).withColumn("size", word_count(F.col("text")))
-    sums = docs.groupBy("source").agg(F.sum("size").alias("source_size")).checkpoint()
+    document = F.xxhash64("doc_id", "text", F.lit(seed))
+    drawn = docs.select("source", "size", document.alias("document")).checkpoint()
+    sums = drawn.groupBy("source").agg(F.sum("size").alias("source_size")).checkpoint()
     weights = cyclic_weights(sums) if weights is None else weights
     weights = weights.select(F.col("source").alias("weighted"), "weight")
     sizes = sums.join(weights, F.col("source").eqNullSafe(F.col("weighted")), "left").select("source", "source_size", F.coalesce("weight", F.lit(0.0)).alias("weight")).checkpoint()
-    targets = source_targets(sizes).select(F.col("source").alias("of_source"), "source_size", "target")
     rate = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
-    fraction = rate - F.floor(rate)
-    position = F.col("_start") + F.col("_place") * fraction
-    plan = _places(docs.select("source", "size", "doc_id"), seed)
-    mixed = docs.join(targets, F.col("source").eqNullSafe(F.col("of_source"))).drop("of_source")
-    same = (mixed["size"] == plan["_size"]) & mixed["doc_id"].eqNullSafe(plan["_doc_id"]) & mixed["source"].eqNullSafe(plan["_source"])
+    targets = source_targets(sizes).select(F.col("source").alias("of_source"), "source_size", "target", F.floor(rate).alias("whole"), (rate - F.floor(rate)).alias("fraction"))
+    seeds = _nearest_seeds(drawn, targets).checkpoint()
+    mixed = docs.join(seeds, F.col("source").eqNullSafe(F.col("of_source")))
     return (
-        mixed.join(plan, same)
-        .withColumn("copies", (F.floor(rate) + F.floor(position + fraction) - F.floor(position)).cast("int"))
+        mixed.withColumn("copies", (F.col("whole") + _extra(document, F.col("nearest"))).cast("int"))
         .withColumn("taken", F.col("size") * F.col("copies"))
-        .drop("_size", "_doc_id", "_source", "_start", "_place")
+        .drop("of_source", "whole", "fraction", "nearest")
     )
 
 
-def _places(docs: DataFrame, seed: int) -> DataFrame:
-    """Each distinct document's place in its source by size, and where the source's draws start."""
-    rows = docs.distinct().select(F.col("source").alias("_source"), F.col("size").alias("_size"), F.col("doc_id").alias("_doc_id"), F.xxhash64("source", F.col("source").isNull(), F.lit(seed)).alias("_group"))
-    start = F.shiftrightunsigned("_group", 11) / F.lit(float(1 << 53))
-    ranked = exact_rank(rows, ["_group"], ["_size", "_doc_id"])
-    return ranked.select("_source", "_size", "_doc_id", start.alias("_start"), F.col("row_rank").alias("_place"))
+def _extra(document: Column, number: Column) -> Column:
+    """1 if the draw of that number takes the document once more, else 0."""
+    chance = F.shiftrightunsigned(F.xxhash64(document, number), 11) / F.lit(float(1 << 53))
+    return (chance < F.col("fraction")).cast("int")
+
+
+def _nearest_seeds(drawn: DataFrame, targets: DataFrame) -> DataFrame:
+    """Add to each source's target the number of the draw that comes nearest to it."""
+    rows = drawn.join(targets, F.col("source").eqNullSafe(F.col("of_source")))
+    taken = [F.sum(F.col("size") * (F.col("whole") + _extra(F.col("document"), F.lit(k)))) for k in range(SEEDS)]
+    tried = rows.groupBy(*targets.columns).agg(F.array(*taken).alias("taken"))
+    misses = F.transform("taken", lambda words, k: F.struct(F.abs(words - F.col("target")).alias("by"), k.alias("number")))
+    return tried.select(*targets.columns, F.array_min(misses)["number"].alias("nearest"))
 
 
 def emit_copies(mixed: DataFrame) -> DataFrame:
