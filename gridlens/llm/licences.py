@@ -31,6 +31,23 @@ LICENCE_NAMES = {
     "eclipse public license version 2.0": "EPL-2.0",
     "cc0 1.0": "CC0-1.0",
 }
+#: Short names, which count in grants only, and their SPDX identifiers.
+SHORT_NAMES = {
+    "mit": "MIT",
+    "isc": "ISC",
+    "apache 2.0": "Apache-2.0",
+    "apache-2.0": "Apache-2.0",
+    "bsd-2-clause": "BSD-2-Clause",
+    "bsd-3-clause": "BSD-3-Clause",
+    "gplv2": "GPL-2.0",
+    "gplv3": "GPL-3.0",
+    "lgplv3": "LGPL-3.0",
+    "agplv3": "AGPL-3.0",
+    "mpl 2.0": "MPL-2.0",
+    "mpl-2.0": "MPL-2.0",
+    "unlicense": "Unlicense",
+    "zlib license": "Zlib",
+}
 CREATIVE_COMMONS = re.compile(r"(?:cc|creative commons) (by(?:-nc)?(?:-sa|-nd)?) (\d\.\d)(?: international)?(?: license)?")
 GRANT = re.compile(
     r"(?:(?:this|the) [\w ]{1,40} is )?(?:dual )?(?:licensed|released|distributed|published|available|made available)"
@@ -43,6 +60,8 @@ NOTICES = (
     (re.compile(
         r"(?:.{1,200} is free software )?you can redistribute it and/or modify it under the terms of the gnu (?P<kind>lesser |library |affero )?general public license "
         r"as published by the free software foundation (?:either )?version (?P<version>\d(?:\.\d)?) of the license(?: or at your option any later version)?"), "gnu"),
+    (re.compile(r"gnu (?P<kind>lesser |library |affero )?general public license version (?P<version>\d(?:\.\d)?) \d{1,2} [a-z]+ \d{4}"), "gnu"),
+    (re.compile(r"apache license version 2\.0 january 2004(?: https?//www\.apache\.org/licenses/?)?"), "grant:Apache-2.0"),
     (re.compile(r"(?:.{1,200} )?under the apache license version 2\.0 the license you may not use (?:this|these) files? except in compliance with the license"), "apache-notice"),
     (re.compile(r"this source code form is subject to the terms of the mozilla public license v 2\.0"), "grant:MPL-2.0"),
     (re.compile(r"this program and the accompanying materials are made available under the terms of the eclipse public license (?:v |version )?2\.0(?: which .{1,200})?"), "grant:EPL-2.0"),
@@ -64,21 +83,28 @@ SENTENCES = {
     "redistribution and use in source and binary forms with or without modification are permitted provided that the following conditions are met": "bsd-permission",
     "redistributions of source code must retain the above copyright notice this list of conditions and the following disclaimer": "bsd-source",
     "redistributions in binary form must reproduce the above copyright notice this list of conditions and the following disclaimer in the documentation and/or other materials provided with the distribution": "bsd-binary",
+    "all advertising materials mentioning features or use of this software must display the following acknowledgement": "bsd-advertising",
+    "all advertising materials mentioning features or use of this software must display the following acknowledgment": "bsd-advertising",
+    "permission is granted to anyone to use this software for any purpose including commercial applications and to alter it and redistribute it freely subject to the following restrictions": "zlib-permission",
+    "this is free and unencumbered software released into the public domain": "public-domain",
     "you may not use this file except in compliance with the license": "apache-compliance",
 }
 
 #: Licences by their sequence of sentences; of two that fit, the one listed first counts.
 RULES = (
+    ("BSD-4-Clause", ("bsd-permission", "bsd-source", "bsd-binary", "bsd-advertising", "bsd-endorsement")),
     ("BSD-3-Clause", ("bsd-permission", "bsd-source", "bsd-binary", "bsd-endorsement")),
     ("BSD-2-Clause", ("bsd-permission", "bsd-source", "bsd-binary")),
     ("MIT", ("mit-permission", "mit-notice")),
     ("ISC", ("isc-permission",)),
+    ("Zlib", ("zlib-permission",)),
+    ("Unlicense", ("public-domain",)),
     ("Apache-2.0", ("grant:Apache-2.0", "apache-compliance")),
     ("Apache-2.0", ("apache-notice",)),
     ("all-rights-reserved", ("reserved",)),
 )
 
-_TRIGGER = re.compile(r"licen[cs]e|rights reserved|permi(?:ssion|tted)|redistribution|neighboring rights", re.IGNORECASE)
+_TRIGGER = re.compile(r"licen[cs]e|rights reserved|permi(?:ssion|tted)|redistribution|neighboring rights|advertising materials|unencumbered", re.IGNORECASE)
 _SENTENCE_END = re.compile(r"(?<=[.!?:])\s+(?!\d)|(?<=[.!?:;])\s*\n(?=[ \t]*\(?[a-zA-Z\d]{1,2}[.)]\s)|\n\s*\n")
 _COMMENT_SIGNS = re.compile(r"^[ \t]*(?:/\*+|\*+/?|#+|//+|;+|--+|<!--+)(?=\s|$)|[ \t]*(?:\*+/|--+>)[ \t]*$", re.MULTILINE)
 _NOISE = re.compile(r"""^[\s*#/;.-]*(?:\(?[a-z\d]{1,2}[.)]\s)?|[,:;"'()]|\.(?=\s|$)""")
@@ -94,10 +120,13 @@ def sentence_id(sentence: str) -> str | None:
     plain = normalised(sentence)
     if plain in SENTENCES:
         return SENTENCES[plain]
+    heading = re.sub(r"^the | mit$", "", plain)
+    if heading in LICENCE_NAMES:
+        return "grant:" + LICENCE_NAMES[heading]
     if grant := GRANT.fullmatch(plain):
         name = re.sub(r"^the ", "", grant[1])
-        if name in LICENCE_NAMES:
-            return "grant:" + LICENCE_NAMES[name]
+        if found := LICENCE_NAMES.get(name) or SHORT_NAMES.get(name):
+            return "grant:" + found
         name = re.sub(r"(?<=^creative commons )[a-z-]+", lambda terms: "-".join(COMMONS_TERMS.get(term, term) for term in terms[0].split("-")), name)
         if commons := CREATIVE_COMMONS.fullmatch(name):
             return f"grant:CC-{commons[1].upper().replace(' ', '-')}-{commons[2]}"
@@ -130,7 +159,9 @@ def recognise(text: str) -> tuple[list[str], list[str]]:
                     continue
                 whole = sentence_id(sentence)
                 ids += [whole] if whole else [found for line in sentence.split("\n") if (found := sentence_id(line))]
-    left, licences = list(ids), []
+    # the copyright line that opens a licence's own text reserves nothing that the text grants
+    left = [name for name, following in zip(ids, [*ids[1:], ""], strict=False) if name != "reserved" or not following.endswith("-permission")]
+    licences = []
     for licence, rule in RULES:
         place = 0
         while place + len(rule) <= len(left):

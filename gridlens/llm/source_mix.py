@@ -14,11 +14,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridlens.functions.ranking import exact_rank
+from gridlens.functions.sizing import DEFAULT_BROADCAST_BYTES
 from gridlens.session import ensure_checkpoint_dir
 
 MAX_REPEATS = 3
 #: Seeds that are compared for each source.
 SEEDS = 64
+#: Room for the numbers that go with a source's name.
+ROW_BYTES = 100
 
 
 def word_count(text):
@@ -73,12 +76,15 @@ def mix_sources(docs: DataFrame, weights: DataFrame | None = None, seed: int = 0
     sizes = sums.join(weights, F.col("source").eqNullSafe(F.col("weighted")), "left").select("source", "source_size", F.coalesce("weight", F.lit(0.0)).alias("weight")).checkpoint()
     rate = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
     targets = source_targets(sizes).select(F.col("source").alias("of_source"), "source_size", "target", F.floor(rate).alias("whole"), (rate - F.floor(rate)).alias("fraction"))
-    seeds = _nearest_seeds(drawn, targets).checkpoint()
-    mixed = docs.join(seeds, F.col("source").eqNullSafe(F.col("of_source")))
+    # what each source needs is small unless there are millions of them: documents then stay where they are
+    names = sizes.agg(F.coalesce(F.sum(F.coalesce(F.octet_length("source"), F.lit(0)) + ROW_BYTES), F.lit(0))).first()[0]
+    shipped = F.broadcast if names <= DEFAULT_BROADCAST_BYTES else lambda rows: rows
+    seeds = _nearest_seeds(drawn, shipped(targets)).checkpoint()
+    mixed = docs.withColumn("_document", document).join(shipped(seeds), F.col("source").eqNullSafe(F.col("of_source")))
     return (
-        mixed.withColumn("copies", (F.col("whole") + _extra(document, F.col("nearest"))).cast("int"))
+        mixed.withColumn("copies", (F.col("whole") + _extra(F.col("_document"), F.col("nearest"))).cast("int"))
         .withColumn("taken", F.col("size") * F.col("copies"))
-        .drop("of_source", "whole", "fraction", "nearest")
+        .drop("_document", "of_source", "whole", "fraction", "nearest")
     )
 
 

@@ -162,6 +162,44 @@ def test_standard_notices(text):
     assert recognise(text)[1] == NOTICES[text]
 
 
+BSD_TERMS = """Copyright (c) 2001, Example Ltd.
+All rights reserved.
+
+Redistribution and use in source and binary forms, with or without
+modification, are permitted provided that the following conditions are met:
+1. Redistributions of source code must retain the above copyright
+   notice, this list of conditions and the following disclaimer.
+2. Redistributions in binary form must reproduce the above copyright
+   notice, this list of conditions and the following disclaimer in the
+   documentation and/or other materials provided with the distribution.
+"""
+
+
+@pytest.mark.parametrize(("text", "licence"), [
+    (BSD_TERMS, "BSD-2-Clause"),
+    (BSD_TERMS + """3. All advertising materials mentioning features or use of this software
+   must display the following acknowledgement:
+   This product includes software developed by Example Ltd.
+4. Neither the name of Example Ltd. nor the
+   names of its contributors may be used to endorse or promote products
+   derived from this software without specific prior written permission.
+""", "BSD-4-Clause"),
+    ("Licensed under MIT.", "MIT"),
+    ("MIT License\n\nCopyright (c) 2020 Example Ltd.", "MIT"),
+    ("The MIT License (MIT)\n\nCopyright (c) 2020 Example Ltd.", "MIT"),
+    ("""Permission is granted to anyone to use this software for any purpose,
+including commercial applications, and to alter it and redistribute it
+freely, subject to the following restrictions:""", "Zlib"),
+    ("This is free and unencumbered software released into the public domain.\n", "Unlicense"),
+    ("Mozilla Public License Version 2.0\n==================================\n\n1. Definitions", "MPL-2.0"),
+    ("                   GNU LESSER GENERAL PUBLIC LICENSE\n                       Version 3, 29 June 2007\n\n Copyright (C) 2007", "LGPL-3.0"),
+    ("                                 Apache License\n                           Version 2.0, January 2004\n                        http://www.apache.org/licenses/\n\n", "Apache-2.0"),
+    ("Copyright 2020 Example Ltd. All rights reserved.", "all-rights-reserved"),
+])
+def test_full_texts_headings_and_short_names(text, licence):
+    assert recognise(text)[1] == [licence]
+
+
 def test_model_scores_equal_counts_and_states_sum_to_one(spark):
     training = docs(spark, [(k, " ".join(prose(k, 80))) for k in range(20)])
     tested = docs(spark, [(1, "badan KEFEL unseen"), (2, None), (3, " "), (3, " "), (None, "badan")] + [(100 + k, w) for k, w in enumerate([*WORDS, "unseen"])])
