@@ -1,19 +1,16 @@
-WITH hourly AS (
-  SELECT * FROM measurements WHERE resolution = 'hour'
-), bounds AS (
-  SELECT region, min(observation_timestamp) AS lo, max(observation_timestamp) AS hi FROM hourly GROUP BY region
-), expected AS (
-  SELECT DISTINCT source_system, source_series_id, series_name, region, resolution
-  FROM hourly WHERE series_name <> 'nuclear_generation'
-), grid AS (
-  SELECT e.*, unnest(generate_series(b.lo, b.hi, INTERVAL 1 HOUR)) AS observation_timestamp
-  FROM expected AS e JOIN bounds AS b USING (region)
-)
-SELECT g.source_system, g.source_series_id, g.series_name, g.region, g.resolution, g.observation_timestamp
-FROM grid AS g
-WHERE NOT EXISTS (
-  SELECT 1 FROM hourly AS m
-  WHERE m.source_system = g.source_system AND m.source_series_id = g.source_series_id
-    AND m.region = g.region AND m.resolution = g.resolution
-    AND m.observation_timestamp = g.observation_timestamp
-)
+-- Hours that a region spans, less the hours stored for the series; names are added last, as the match ignores them.
+SELECT named.source_system, source_series_id, series_name, region, resolution, observation_timestamp
+FROM (
+  SELECT series.source_system, series.source_series_id, region, 'hour' AS resolution, unnest(span.hours) AS observation_timestamp
+  FROM (SELECT DISTINCT source_system, source_series_id, region FROM measurements WHERE resolution = 'hour') AS series
+  JOIN (
+    SELECT region, generate_series(min(observation_timestamp), max(observation_timestamp), INTERVAL 1 HOUR) AS hours
+    FROM measurements WHERE resolution = 'hour' GROUP BY region
+  ) AS span USING (region)
+  EXCEPT
+  SELECT source_system, source_series_id, region, resolution, observation_timestamp FROM measurements
+) AS absent
+JOIN (
+  SELECT DISTINCT source_system, source_series_id, region, resolution, series_name
+  FROM measurements WHERE series_name <> 'nuclear_generation'
+) AS named USING (source_system, source_series_id, region, resolution)
