@@ -80,32 +80,39 @@ def chunk_refetch_plan(catalog: DataFrame, chunk_index: DataFrame, raw_imports:
     """Chunks of active hourly series that cover hours missing or null in the store.
 
     A chunk covers the hours up to the series' next chunk start, within the first and
-    last stored hour of its region.  Stored hours find their chunk by a scan of each
-    series in time order; repeats collapse before, so a scan holds at most one row per hour.
+    last stored hour of its region.  Stored hours are first folded into bit masks of 64
+    hours per series; a chunk counts the bits of the stretches that it covers, so neither
+    tasks nor shuffles hold single hours.
     """
-    hourly = measurements.where(F.col("resolution") == settings.hourly_resolution)
-    at = F.unix_millis("observation_timestamp")
-    bounds = hourly.groupBy("region").agg(F.min(at).alias("_first"), F.max(at).alias("_last"))
+    hourly = measurements.where(F.col("resolution") == settings.hourly_resolution).withColumn("_at", F.unix_millis("observation_timestamp"))
+    bounds = hourly.groupBy("region").agg(F.min("_at").alias("_first"), F.max("_at").alias("_last")).selectExpr(
+        "region", f"pmod(_first, {HOUR_MS}) AS _phase", f"floor(_first / {HOUR_MS}) AS _first_hour",
+        f"floor(_first / {HOUR_MS}) + floor((_last - _first) / {HOUR_MS}) + 1 AS _end_hour")
+    masks = (
+        hourly.selectExpr(*SERIES_KEY, f"pmod(_at, {HOUR_MS}) AS _phase", f"floor(_at / {HOUR_MS}) AS _hour", "value IS NOT NULL AS _known")
+        .selectExpr(*SERIES_KEY, "_phase", "floor(_hour / 64) AS _stretch", "shiftleft(1L, cast(pmod(_hour, 64) AS int)) AS _bit", "_known")
+        .groupBy(*SERIES_KEY, "_phase", "_stretch").agg(F.bit_or("_bit").alias("_stored"), F.bit_or(F.expr("if(_known, _bit, 0L)")).alias("_valued"))
+    )
     series = active_series(catalog).where(F.col("resolution") == settings.hourly_resolution).groupBy(*SERIES_KEY).agg(F.min("series_name").alias("series_name"))
     in_order = Window.partitionBy(*SERIES_KEY).orderBy("chunk_timestamp_ms")
-    step = lambda ms: F.ceil((ms - F.col("_first")) / HOUR_MS)
-    hours = F.floor((F.col("_last") - F.col("_first")) / HOUR_MS) + 1
+    hour_from = lambda ms: f"ceil(({ms} - _phase) / {HOUR_MS})"
     chunks = (
-        chunk_index_entries(chunk_index).join(broadcast_if_small(series), SERIES_KEY).join(broadcast_if_small(bounds), "region")
-        .withColumn("_next", F.lead("chunk_timestamp_ms").over(in_order))
-        .withColumn("expected_hours", F.greatest(F.lit(0), F.least(hours, F.coalesce(step(F.col("_next")), hours)) - F.greatest(F.lit(0), step(F.col("chunk_timestamp_ms")))))
-        .select(*CHUNK_KEY, "series_name", "expected_hours")
+        chunk_index_entries(chunk_index).join(broadcast_if_small(series), SERIES_KEY)
+        .withColumn("_next", F.lead("chunk_timestamp_ms").over(in_order)).join(broadcast_if_small(bounds), "region")
+        .selectExpr(*CHUNK_KEY, "series_name", "_phase", f"greatest(_first_hour, {hour_from('chunk_timestamp_ms')}) AS _from",
+                    f"least(_end_hour, {hour_from('_next')}) AS _to")
+        .where("_from < _to")
+    )
+    covered = chunks.selectExpr("*", "explode(sequence(floor(_from / 64), floor((_to - 1) / 64))) AS _stretch").withColumn("_covers", F.expr(
+        "shiftleft(-1L, cast(greatest(0, _from - _stretch * 64) AS int)) & shiftrightunsigned(-1L, cast(greatest(0, _stretch * 64 + 64 - _to) AS int))"))
+    counts = (
+        covered.join(masks, [*SERIES_KEY, "_phase", "_stretch"], "left")
+        .groupBy(*CHUNK_KEY, "series_name", (F.col("_to") - F.col("_from")).alias("expected_hours"))
+        .agg(F.expr("sum(bit_count(_covers & ~coalesce(_stored, 0L)))").alias("missing_hours"),
+             F.expr("sum(bit_count(_covers & coalesce(_stored & ~_valued, 0L)))").alias("null_hours"))
     )
-    on_the_hour = hourly.join(broadcast_if_small(bounds), "region").where((at - F.col("_first")) % HOUR_MS == 0)
-    present = on_the_hour.groupBy(*SERIES_KEY, at.alias("_at")).agg(F.count("value").alias("_values"))
-    starts = chunks.select(*SERIES_KEY, F.col("chunk_timestamp_ms").alias("_at"), F.lit(None).cast("long").alias("_values"), "chunk_timestamp_ms")
-    so_far = Window.partitionBy(*SERIES_KEY).orderBy("_at", F.col("chunk_timestamp_ms").isNull()).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    covered = starts.union(present.withColumn("chunk_timestamp_ms", F.lit(None).cast("long"))).select(
-        *SERIES_KEY, "_values", F.last("chunk_timestamp_ms", ignorenulls=True).over(so_far).alias("chunk_timestamp_ms"))
-    counts = covered.groupBy(*CHUNK_KEY).agg(F.count("_values").alias("_present"), F.count_if(F.col("_values") == 0).alias("null_hours"))
     stored = raw_imports.select(*CHUNK_KEY).distinct().withColumn("_stored", F.lit(True))
     return (
-        chunks.join(counts, CHUNK_KEY).withColumn("missing_hours", F.col("expected_hours") - F.col("_present"))
-        .where("missing_hours > 0 or null_hours > 0").join(stored, CHUNK_KEY, "left")
+        counts.where("missing_hours > 0 or null_hours > 0").join(stored, CHUNK_KEY, "left")
         .select(*CHUNK_KEY, "series_name", "expected_hours", "missing_hours", "null_hours", F.coalesce("_stored", F.lit(False)).alias("is_stored"))
     )

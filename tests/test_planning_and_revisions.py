@@ -116,6 +116,20 @@ def test_refetch_plan_counts_hours_per_chunk(spark):
         ("410", ms(at(0)), 4, 1, 1, True), ("410", ms(at(7)), 1, 1, 0, False), ("411", ms(at(2)), 6, 6, 0, False)}
 
 
+def test_refetch_plan_counts_long_chunks_without_sorting_hours(spark):
+    at = lambda h: T0 + timedelta(hours=h)
+    gaps, nulls = {70, 127, 128, 200}, {63, 64, 191, 192}
+    stored = measurements(spark, [("DE-LU", "grid_load", at(h), None if h in nulls else 1) for h in range(300) if h not in gaps])
+    index = [("410", "DE-LU", "hour", T0, json.dumps({"timestamps": [ms(at(h)) for h in (-200, 0, 64, 128, 192.5)]}))]
+    index = spark.createDataFrame(index, "source_series_id string, region string, resolution string, fetched_at timestamp, index_json string")
+    raw = spark.createDataFrame([], "source_series_id string, region string, resolution string, chunk_timestamp_ms long")
+    plan = chunk_refetch_plan(catalog(spark, ("grid_load", "410")), index, raw, stored)
+    assert {(r.chunk_timestamp_ms, r.expected_hours, r.missing_hours, r.null_hours) for r in plan.collect()} == {
+        (ms(at(0)), 64, 0, 1), (ms(at(64)), 64, 2, 1), (ms(at(128)), 65, 1, 2), (ms(at(192.5)), 107, 1, 0)}
+    # only chunk starts are put in order: hours would have to be held by the task of their series
+    assert sum(line.lstrip(" :+-").startswith("Window ") for line in plan._jdf.queryExecution().optimizedPlan().toString().splitlines()) == 1
+
+
 def test_second_load_of_a_store_adds_nothing(spark, sf0001, tmp_path):
     first = {r.object_name: r for r in jobs.load_market_store_job(spark, sf0001, str(tmp_path), datetime(2025, 10, 1)).collect()}
     again = {r.object_name: r for r in jobs.load_market_store_job(spark, sf0001, str(tmp_path), datetime(2025, 10, 1)).collect()}
