@@ -45,6 +45,11 @@ INSERTED_COLUMNS = [
 ]
 
 
+WEEK_MS = 604_800_000
+#: Most weeks of series that are shipped whole to every task.
+BROADCAST_WEEKS = 400_000
+
+
 class IngestStopped(RuntimeError):
     """Raised when a load is told to stop after a number of waves."""
 
@@ -98,6 +103,21 @@ def first_write_per_key(candidates: DataFrame) -> DataFrame:
     return candidates.groupBy(*MEASUREMENT_KEY).agg(first).select(*MEASUREMENT_KEY, "_first.*")
 
 
+def stored_keys_near(store: TableStore, batch: DataFrame) -> DataFrame:
+    """Natural keys stored in the months of ``batch``, repeats included.
+
+    A batch usually covers a few weeks of each series.  Keys of other weeks can't be
+    equal to one of its own, so they are dropped before the shuffle unless the batch
+    covers too many weeks to ship them to every task.
+    """
+    stored = store.read("measurements", near=batch).select(*MEASUREMENT_KEY)
+    week = F.floor(F.col("observation_timestamp_ms") / WEEK_MS).alias("_week")
+    weeks = batch.select(*SERIES_KEY, week).distinct().checkpoint()
+    if weeks.count() > BROADCAST_WEEKS:
+        return stored
+    return stored.select("*", week).join(F.broadcast(weeks), [*SERIES_KEY, "_week"], "left_semi").select(*MEASUREMENT_KEY)
+
+
 def insert_measurements(store: TableStore, candidates: DataFrame,
                         raw_outcome: DataFrame | None = None) -> DataFrame:
     """Append candidates whose natural key is not stored; returns the appended rows.
@@ -107,8 +127,7 @@ def insert_measurements(store: TableStore, candidates: DataFrame,
     """
     ensure_checkpoint_dir(store.spark)
     batch = first_write_per_key(candidates).checkpoint()
-    stored = store.read("measurements", near=batch).select(*MEASUREMENT_KEY).distinct()
-    fresh = batch.join(stored, on=MEASUREMENT_KEY, how="left_anti")
+    fresh = batch.join(stored_keys_near(store, batch), on=MEASUREMENT_KEY, how="left_anti")
     if raw_outcome is not None:
         fresh = fresh.join(broadcast_if_small(raw_outcome.select(*RAW_KEY, "raw_import_id")), on=RAW_KEY, how="left")
     else:

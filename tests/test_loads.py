@@ -223,6 +223,19 @@ def test_a_load_reads_only_the_months_of_its_batch(spark, tmp_path, sf0001):
     assert near.select("observation_timestamp_ms").distinct().count() <= 31 * 24
 
 
+def test_a_load_compares_only_the_weeks_of_its_series(spark, tmp_path, sf0001, monkeypatch):
+    t = Tables(spark, sf0001)
+    store = _store(spark, tmp_path, measurements=t.measurements)
+    batch = t.measurements.orderBy("observation_timestamp_ms", "source_series_id", "region", "resolution").limit(1)
+    row = batch.first()
+    near = ingest.stored_keys_near(store, batch).collect()
+    assert {(r.source_series_id, r.region, r.resolution) for r in near} == {(row.source_series_id, row.region, row.resolution)}
+    assert row.observation_timestamp_ms in {r.observation_timestamp_ms for r in near}
+    # a batch of very many weeks is compared with all stored keys of its months
+    monkeypatch.setattr(ingest, "BROADCAST_WEEKS", 0)
+    assert ingest.stored_keys_near(store, batch).count() > len(near)
+
+
 def test_resumed_load_equals_whole_one_with_overlapping_chunks_and_quarantines_once(spark, tmp_path, sf0001):
     t = Tables(spark, sf0001)
     # the same hours again under another chunk start, with other values
