@@ -67,9 +67,8 @@ def rebuild_measurements(store: TableStore) -> DataFrame:
         F.try_variant_get("_pair", "$[1]", "string").try_cast("decimal(18,6)").alias("value"))
     order = F.struct("fetched_at", F.col("_number").isNull(), "_number", "raw_import_id", "_place", "series_name", "unit", "value")
     first = pairs.groupBy(*MEASUREMENT_KEY).agg(F.min(order).alias("_first")).select(*MEASUREMENT_KEY, "_first.raw_import_id", "_first.series_name", "_first.unit", "_first.value")
-    rebuilt = first.withColumn("id", natural_key_id(*MEASUREMENT_KEY)).withColumn("observation_timestamp", instant_from_epoch_ms(F.col("observation_timestamp_ms"))).checkpoint()
-    old = store.read("rebuilt_measurements").select("region", "observation_timestamp_ms")
-    store.rewrite("rebuilt_measurements", old.union(rebuilt.select(*old.columns)), lambda rows: rebuilt)
+    rebuilt = first.withColumn("observation_timestamp", instant_from_epoch_ms(F.col("observation_timestamp_ms"))).checkpoint()
+    store.replace("rebuilt_measurements", rebuilt, {"id": natural_key_id(*MEASUREMENT_KEY)})
     stored = store.read("measurements").select(*MEASUREMENT_KEY).distinct().withColumn("_stored", F.lit(True))
     return store.read("rebuilt_measurements").join(stored, MEASUREMENT_KEY, "left").select(
         *MEASUREMENT_KEY, "raw_import_id", "series_name", "unit", "value", F.coalesce("_stored", F.lit(False)).alias("was_stored"))

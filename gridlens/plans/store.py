@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridlens.functions.sizing import broadcast_if_small
@@ -84,9 +84,11 @@ class TableStore:
         own = conform(own, STORE_SCHEMAS[name])
         return own if seed is None else conform(seed, STORE_SCHEMAS[name]).unionByName(own)
 
-    def _write(self, name: str, rows: DataFrame, mode: str) -> None:
+    def _write(self, name: str, rows: DataFrame, mode: str, late: dict[str, Column] | None = None) -> None:
+        """Write rows; ``late`` columns are computed after the shuffle.  Zstandard halves hexadecimal ids."""
         parts = list(PARTITIONS[name])
-        rows.hint("rebalance", *parts).write.mode(mode).option("partitionOverwriteMode", "dynamic").partitionBy(*parts).parquet(f"{self.root}/{name}")
+        placed = rows.hint("rebalance", *parts).withColumns(late or {})
+        placed.write.mode(mode).option("partitionOverwriteMode", "dynamic").option("compression", "zstd").partitionBy(*parts).parquet(f"{self.root}/{name}")
 
     def _placed(self, name: str, rows: DataFrame) -> DataFrame:
         return conform(rows, STORE_SCHEMAS[name]).withColumns({IS_ROW: F.lit(True)} | {column: F.expr(rule) for column, rule in PARTITIONS[name].items()})
@@ -107,6 +109,17 @@ class TableStore:
             self.spark.range(0).write.mode("append").parquet(f"{self.root}/adopted/{name}")
         self.seeds.pop(name, None)
 
+    def replace(self, name: str, rows: DataFrame, late: dict[str, Column]) -> None:
+        """Replace a table's whole content by ``rows``, which must not be read from it.
+
+        ``late`` gives columns that follow from others; being computed as the rows are
+        written, they are not shuffled.
+        """
+        self.seeds.pop(name, None)
+        marks = self._own(name).select(*PARTITIONS[name]).distinct().withColumn(IS_ROW, F.lit(False)).checkpoint()
+        placed = self._placed(name, rows.withColumns({column: F.lit(None) for column in late})).drop(*late)
+        self._write(name, placed.unionByName(marks, allowMissingColumns=True), "overwrite", late)
+
     def rewrite(self, name: str, affected: DataFrame, change: Callable[[DataFrame], DataFrame]) -> None:
         """Replace the partitions that ``affected`` rows belong to by what ``change`` makes of their rows.
 

@@ -214,6 +214,18 @@ def test_changes_write_only_touched_partitions_again(spark, tmp_path, sf0001):
     assert sorted(map(tuple, store.read("measurements").select("id", "value").collect()), key=str) == left
 
 
+def test_replaced_table_has_only_new_rows_and_shuffles_no_ids(spark, tmp_path, sf0001, monkeypatch):
+    rows = Tables(spark, sf0001).measurements.drop("id")
+    store, shuffled = _store(spark, tmp_path), []
+    write = TableStore._write
+    monkeypatch.setattr(TableStore, "_write", lambda self, name, rows, *rest: (shuffled.append(rows.columns), write(self, name, rows, *rest)))
+    for part in (rows, rows.where("region = 'DE-LU'").limit(5).checkpoint()):
+        store.replace("rebuilt_measurements", part, {"id": F.concat("region", F.lit("!"))})
+        assert store.read("rebuilt_measurements").count() == part.count()
+        assert "id" not in shuffled[-1]
+    assert {r.id for r in store.read("rebuilt_measurements").collect()} == {"DE-LU!"}
+
+
 def test_a_load_reads_only_the_months_of_its_batch(spark, tmp_path, sf0001):
     t = Tables(spark, sf0001)
     store = _store(spark, tmp_path, measurements=t.measurements)
