@@ -7,26 +7,23 @@ between its counts and the root's as if it had seen ``PRIOR`` more words drawn f
 root, so every state sums to one and a rare state leans on the root.
 
 States and arcs grow with the corpus and are never gathered anywhere.  Counts lie in parts
-by their hash.  Texts are dealt into chunks of a few million words; a chunk asks each part
-for the words and pairs that occur in it, as one packed row, and gets back their counts in
-the same order.  It is then traversed with that part of the automaton.
+by their hash.  Texts are dealt into chunks of a few million words; a chunk sends each part
+the words and pairs that occur in it with their counts in its own training texts, as one
+packed row, and gets back their counts in all of them in the same order.  It is then
+traversed with that part of the automaton.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridlens.llm.words import mix, sequence_hashes, utf8_values, word_spans
-from gridlens.session import ensure_checkpoint_dir
 
 PRIOR = 20.0
 CHUNK_BYTES = 8_000_000
-FLUSH_BYTES = 16_000_000
 
 #: Stands for the end of a text and, as the state before its first word, for its start.
 BOUNDARY = mix(np.array([2], np.uint64))
@@ -70,88 +67,69 @@ def _by_part(keys: np.ndarray, parts: int) -> tuple[np.ndarray, np.ndarray]:
     return order, np.searchsorted(part[order], np.arange(parts + 1, dtype=np.uint64))
 
 
-def _packed(chunk: int, keys: np.ndarray, counts: np.ndarray | None, parts: int) -> pa.RecordBatch:
-    """One row per part with the upper 48 bits of its keys; the lower ones tell the part."""
-    order, borders = _by_part(keys, parts)
-    rows = [(p, order[a:b]) for p, (a, b) in enumerate(zip(borders[:-1], borders[1:], strict=True)) if b > a]
-    return pa.RecordBatch.from_arrays([
-        pa.array([p for p, _ in rows], pa.int64()), pa.array([chunk] * len(rows), pa.int64()),
-        pa.array([_bytes_by_place(keys[at] >> np.uint64(16), 6) for _, at in rows], pa.binary()),
-        pa.array([None if counts is None else _bytes_by_place(counts[at], 5) for _, at in rows], pa.binary())], names=["part", "chunk", "keys", "counts"])
-
-
 def _count(parts: int):
-    """Counts of all words and pairs, summed over some megabytes of text at a time."""
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        waiting, held = [], 0
-        for batch in batches:
-            for text in utf8_values(batch.column("text")):
-                waiting.append(text)
-                held += len(text)
-                if held >= FLUSH_BYTES:
-                    yield _packed(0, *np.unique(token_keys(tokens(waiting)[0]), return_counts=True), parts)
-                    waiting, held = [], 0
-        if waiting:
-            yield _packed(0, *np.unique(token_keys(tokens(waiting)[0]), return_counts=True), parts)
-
-    return run
+    """A chunk's words and pairs with their counts in its training texts, one row per part.
 
+    Keys are sent without their lower 16 bits; the part tells those apart.
+    """
 
-def _ask(parts: int):
     def run(chunk: tuple[pa.Scalar, ...], docs: pa.Table) -> pa.Table:
-        found, _ = tokens(utf8_values(docs.column("text").combine_chunks()))
-        return pa.Table.from_batches([_packed(chunk[0].as_py(), np.unique(token_keys(found)), None, parts)])
+        found, ends = tokens(utf8_values(docs.column("text").combine_chunks()))
+        learned = np.repeat(docs.column("learned").to_numpy(), np.diff(ends, prepend=-1))
+        keys, at = np.unique(token_keys(found), return_inverse=True)
+        counts = np.bincount(at[np.tile(learned, 2)], minlength=len(keys))
+        order, borders = _by_part(keys, parts)
+        rows = [order[a:b] for a, b in zip(borders[:-1], borders[1:], strict=True)]
+        return pa.table({
+            "part": pa.array(range(parts), pa.int64()), "chunk": pa.array([chunk[0].as_py()] * parts, pa.int64()),
+            "keys": pa.array([_bytes_by_place(keys[row] >> np.uint64(16), 6) for row in rows], pa.binary()),
+            "counts": pa.array([_bytes_by_place(counts[row], 5) for row in rows], pa.binary())})
 
     return run
 
 
-def _answer(part: tuple[pa.Scalar, ...], counted: pa.Table, asked: pa.Table) -> pa.Table:
-    """Counts for every request of a part, in its order; chunk -1 gets the part's number of words and their sum."""
-    known, counts = np.empty(0, np.uint64), np.empty(0, np.uint64)
-    if counted.num_rows:
-        keys, n = (np.concatenate([_numbers(x, size) for x in counted.column(name).to_pylist()]) for name, size in (("keys", 6), ("counts", 5)))
-        order = np.argsort(keys, kind="stable")
-        starts = np.flatnonzero(np.concatenate(([True], np.diff(keys[order]) != 0)))
-        known, counts = keys[order][starts], np.add.reduceat(n[order], starts)
-    words = (known & np.uint64(1)) == 1
-    chunks, answers = [-1], [np.array([words.sum(), counts[words].sum()], "<u8").tobytes()]
-    for chunk, request in zip(asked.column("chunk").to_pylist(), asked.column("keys").to_pylist(), strict=True):
-        keys = _numbers(request, 6)
-        at = np.minimum(np.searchsorted(known, keys), max(len(known) - 1, 0))
-        found = np.where(known[at] == keys, counts[at], 0) if len(known) else np.zeros(len(keys), np.uint64)
-        chunks.append(chunk)
-        answers.append(_bytes_by_place(found, 5))
-    return pa.table({"chunk": pa.array(chunks, pa.int64()), "part": pa.array([part[0].as_py()] * len(chunks), pa.int64()), "counts": pa.array(answers, pa.binary())})
-
-
-def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
+def _sum(part: tuple[pa.Scalar, ...], sent: pa.Table) -> pa.Table:
+    """The sums of a part's counts for every chunk, in its order, and how many words the part knows and has seen."""
+    keys, counts = ([_numbers(packed, size) for packed in sent.column(name).to_pylist()] for name, size in (("keys", 6), ("counts", 5)))
+    known, at = np.unique(np.concatenate(keys), return_inverse=True)
+    sums = np.bincount(at, np.concatenate(counts), len(known)).astype(np.uint64)
+    words = sums[(known & np.uint64(1)) == 1]
+    answers = np.split(sums[at], np.cumsum([len(k) for k in keys])[:-1])
+    return pa.table({
+        "chunk": sent.column("chunk"), "part": sent.column("part"), "counts": pa.array([_bytes_by_place(answer, 5) for answer in answers], pa.binary()),
+        "distinct": pa.array([np.count_nonzero(words)] * len(keys), pa.int64()), "total": pa.array([int(words.sum())] * len(keys), pa.int64())})
+
+
+def score_texts(docs: DataFrame, training: DataFrame | Column) -> DataFrame:
     """Score every text of ``docs`` with a model of the texts of ``training``.
 
-    ``docs`` has ``doc_id`` and ``text``, ``training`` has ``text``; other columns
-    are ignored.  A text's tokens are its words, A-Z as a-z, and one end; a null
-    or blank text is one end.  Returns, per row of ``docs``, ``doc_id``,
-    ``n_tokens``, ``n_known`` (tokens seen in training), ``train_tokens``,
+    ``docs`` has ``doc_id`` and ``text``; other columns are ignored.  ``training``
+    has ``text``, or is the condition on ``docs`` for a text to be learned from, which
+    moves those texts once instead of twice.  A text's tokens are its words, A-Z as
+    a-z, and one end; a null or blank text is one end.  Returns, per row of ``docs``,
+    ``doc_id``, ``n_tokens``, ``n_known`` (tokens seen in training), ``train_tokens``,
     ``base_score`` (log10 probability with each token by itself, 0.1 added to all
     counts) and ``score`` (log10 probability under the automaton).  With empty
     training data all tokens are unknown and both scores are 0.
     """
-    ensure_checkpoint_dir(docs.sparkSession)
-    size = lambda table: int((table.agg(F.sum(F.octet_length("text") + F.lit(1).cast("long"))).first()[0] or 0) // CHUNK_BYTES) + 1
-    chunks, parts = size(docs), size(training)
-    dealt = docs.select("doc_id", "text", F.pmod(F.xxhash64("doc_id", "text"), F.lit(chunks)).alias("chunk")).repartition(chunks, "chunk")
-    packed = "part long, chunk long, keys binary, counts binary"
-    counted = training.select("text").mapInArrow(_count(parts), packed)
-    asked = dealt.groupBy("chunk").applyInArrow(_ask(parts), packed)
-    answers = counted.groupBy("part").cogroup(asked.groupBy("part")).applyInArrow(_answer, "chunk long, part long, counts binary").checkpoint()
-    sums = [np.frombuffer(r.counts, "<u8") for r in answers.where("chunk = -1").select("counts").toLocalIterator()]
-    distinct, total = (int(x) for x in np.sum(sums, axis=0)) if sums else (0, 0)
-    return dealt.groupBy("chunk").cogroup(answers.where("chunk >= 0").groupBy("chunk")).applyInArrow(
-        _scorer(total, distinct, parts), "doc_id long, n_tokens long, n_known long, train_tokens long, base_score double, score double")
-
-
-def _scorer(total: int, distinct: int, parts: int):
+    if isinstance(training, Column):
+        texts = docs.select("doc_id", "text", F.coalesce(training, F.lit(False)).alias("learned"), F.lit(True).alias("scored"))
+    else:
+        texts = docs.select("doc_id", "text", F.lit(False).alias("learned"), F.lit(True).alias("scored")).union(
+            training.select(F.monotonically_increasing_id(), "text", F.lit(True), F.lit(False)))
+    size = texts.agg(F.sum(F.octet_length("text") + F.lit(1).cast("long"))).first()[0] or 0
+    chunks = parts = int(size // CHUNK_BYTES) + 1
+    # both uses of the dealt texts read one shuffle, as long as they take the same columns
+    dealt = texts.withColumn("chunk", F.pmod(F.xxhash64("doc_id", "text"), F.lit(chunks))).repartition(chunks, "chunk").groupBy("chunk")
+    sent = dealt.applyInArrow(_count(parts), "part long, chunk long, keys binary, counts binary")
+    answers = sent.groupBy("part").applyInArrow(_sum, "chunk long, part long, counts binary, distinct long, total long")
+    return dealt.cogroup(answers.groupBy("chunk")).applyInArrow(
+        _scorer(parts), "doc_id long, n_tokens long, n_known long, train_tokens long, base_score double, score double")
+
+
+def _scorer(parts: int):
     def run(docs: pa.Table, answers: pa.Table) -> pa.Table:
+        distinct, total = (sum(answers.column(name).to_pylist()) for name in ("distinct", "total"))
         found, ends = tokens(utf8_values(docs.column("text").combine_chunks()))
         known, at = np.unique(token_keys(found), return_inverse=True)
         counts = np.zeros(len(known))
@@ -169,6 +147,6 @@ def _scorer(total: int, distinct: int, parts: int):
         return pa.table({
             "doc_id": docs.column("doc_id").cast(pa.int64()), "n_tokens": pa.array(ends - starts + 1), "n_known": pa.array(per_text((seen > 0).astype(np.int64))),
             "train_tokens": pa.array(np.full(len(ends), total)), "base_score": pa.array(per_text(np.log10(alone))), "score": pa.array(per_text(np.log10(chance))),
-        })
+        }).filter(docs.column("scored"))
 
     return run

@@ -56,7 +56,7 @@ def licences(spark: SparkSession, folder: str) -> DataFrame:
 def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Log-probability of each document under a model of nine tenths of them."""
     docs = _table(spark, folder, "documents").select("doc_id", "text")
-    return score_texts(docs, docs.where(~_held_out(10, 0))).withColumn("held_out", _held_out(10, 0))
+    return score_texts(docs, ~_held_out(10, 0)).withColumn("held_out", _held_out(10, 0))
 
 
 def secrets(spark: SparkSession, folder: str) -> DataFrame:

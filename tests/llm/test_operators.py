@@ -237,6 +237,16 @@ def test_packed_counts_equal_plain_ones_in_many_parts(spark, monkeypatch):
         assert row[5] == pytest.approx(want)
 
 
+def test_texts_learned_by_condition_are_moved_once(spark, monkeypatch):
+    monkeypatch.setattr(backoff_model, "CHUNK_BYTES", 3000)
+    rows = docs(spark, [*((k, " ".join(prose(k, 90))) for k in range(40)), (7, None), (None, "badan kefel")])
+    learned = F.col("doc_id") % 3 != 0
+    scored = score_texts(rows, learned)
+    order = lambda found: sorted(map(tuple, found), key=str)
+    assert order(scored.collect()) == order(score_texts(rows, rows.where(learned)).collect())
+    assert re.search(r"ReusedExchange \[[^]]*\btext#", scored._jdf.queryExecution().executedPlan().toString())
+
+
 def test_pairs_of_rare_words_are_scored_as_pairs(spark):
     # 30,000 different words, each far below a ten-thousandth of all
     training = docs(spark, [(k, " ".join(f"w{k}x{j}" for j in range(100))) for k in range(300)])
