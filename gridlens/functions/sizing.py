@@ -1,12 +1,14 @@
-"""Join helpers that broadcast a side only after checking its size."""
+"""Helpers that fit a step to the size of its data: what to broadcast, and over how many tasks to deal rows."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Largest estimated size of a side that is shipped whole to every task.
 DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
+#: Rows that one task is given to sort or to group.
+ROWS_PER_TASK = 400_000
 
 
 def estimated_bytes(df: DataFrame) -> int:
@@ -27,3 +29,18 @@ def broadcast_if_small(df: DataFrame, max_bytes: int = DEFAULT_BROADCAST_BYTES)
     be small.
     """
     return F.broadcast(df) if estimated_bytes(df) <= max_bytes else df
+
+
+def deal(df: DataFrame, rows: int, *keys: str) -> DataFrame:
+    """Deal ``df`` by ``keys`` to so many tasks that each gets about ``ROWS_PER_TASK`` of its ``rows``.
+
+    Spark sizes the tasks after a shuffle by compressed bytes.  Rows of repeated names
+    and times take many times that in memory, so tasks would grow with the table.
+    """
+    tasks = max(df.sparkSession.sparkContext.defaultParallelism, -(-rows // ROWS_PER_TASK))
+    return df.repartition(tasks, *keys)
+
+
+def total_occurrences(df: DataFrame, text: Column, character: str) -> int:
+    """How often ``character`` occurs in a text column: a cheap bound of the elements in JSON lists."""
+    return df.agg(F.sum(F.length(text) - F.length(F.replace(text, F.lit(character))))).first()[0] or 0

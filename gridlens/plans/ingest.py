@@ -25,7 +25,7 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gridlens.functions.sizing import broadcast_if_small
+from gridlens.functions.sizing import broadcast_if_small, deal
 from gridlens.plans.store import TableStore, append_unseen
 from gridlens.session import ensure_checkpoint_dir
 from gridlens.settings import DEFAULT_SETTINGS, MarketSettings
@@ -34,7 +34,7 @@ from gridlens.sources.chunks import (
     CHUNK_KEY, chunk_index_entries, latest_chunk_payloads, natural_key_id, raw_import_records,
     select_chunks,
 )
-from gridlens.sources.payloads import explode_payloads, has_series_key, payloads_without_series
+from gridlens.sources.payloads import explode_payloads, has_series_key, most_pairs, payloads_without_series
 from gridlens.sources.period import period_predicate
 
 RAW_KEY = ["source_system", *CHUNK_KEY]
@@ -46,8 +46,8 @@ INSERTED_COLUMNS = [
 
 
 WEEK_MS = 604_800_000
-#: Most weeks of series that are shipped whole to every task.
-BROADCAST_WEEKS = 400_000
+#: Most weeks of series that are shipped to every task, as a number each.
+BROADCAST_WEEKS = 2_000_000
 
 
 class IngestStopped(RuntimeError):
@@ -89,18 +89,21 @@ def quarantine_payloads(store: TableStore, rows: DataFrame) -> None:
     append_unseen(store, "payload_quarantine", rows.distinct())
 
 
-def first_write_per_key(candidates: DataFrame) -> DataFrame:
+def first_write_per_key(candidates: DataFrame, rows: int | None = None) -> DataFrame:
     """The candidate of each natural key from the earliest fetch, then the earliest array position.
 
     URL and value break any remaining tie, so a retried task picks the same
-    row.  The pick is a ``min`` over a struct led by the ordering fields; it
-    is combined before the shuffle, so copies of a key collapse map-side.
+    row.  The pick is a ``min`` over a struct led by the ordering fields.  Candidates
+    are dealt out by their number, ``rows`` at most (counted when not given), and
+    sorted once, so a task's memory does not grow with the load.
     """
+    rows = candidates.count() if rows is None else rows
     first = F.min(F.struct(
         "fetched_at", "pair_index", "source_url", "value", "chunk_timestamp_ms", "series_name", "unit",
         "observation_timestamp",
     )).alias("_first")
-    return candidates.groupBy(*MEASUREMENT_KEY).agg(first).select(*MEASUREMENT_KEY, "_first.*")
+    hour = [*SERIES_KEY, "observation_timestamp_ms"]
+    return deal(candidates, rows, *hour).groupBy(*MEASUREMENT_KEY).agg(first).select(*MEASUREMENT_KEY, "_first.*")
 
 
 def stored_keys_near(store: TableStore, batch: DataFrame) -> DataFrame:
@@ -108,26 +111,30 @@ def stored_keys_near(store: TableStore, batch: DataFrame) -> DataFrame:
 
     A batch usually covers a few weeks of each series.  Keys of other weeks can't be
     equal to one of its own, so they are dropped before the shuffle unless the batch
-    covers too many weeks to ship them to every task.
+    covers too many weeks to ship them to every task.  Weeks are told apart by a hash;
+    one that meets another's only lets more keys through.
     """
     stored = store.read("measurements", near=batch).select(*MEASUREMENT_KEY)
-    week = F.floor(F.col("observation_timestamp_ms") / WEEK_MS).alias("_week")
-    weeks = batch.select(*SERIES_KEY, week).distinct().checkpoint()
+    week = F.xxhash64(*SERIES_KEY, F.floor(F.col("observation_timestamp_ms") / WEEK_MS)).alias("_week")
+    weeks = batch.select(week).distinct().checkpoint()
     if weeks.count() > BROADCAST_WEEKS:
         return stored
-    return stored.select("*", week).join(F.broadcast(weeks), [*SERIES_KEY, "_week"], "left_semi").select(*MEASUREMENT_KEY)
+    return stored.select("*", week).join(F.broadcast(weeks), "_week", "left_semi").select(*MEASUREMENT_KEY)
 
 
 def insert_measurements(store: TableStore, candidates: DataFrame,
-                        raw_outcome: DataFrame | None = None) -> DataFrame:
+                        raw_outcome: DataFrame | None = None, rows: int | None = None) -> DataFrame:
     """Append candidates whose natural key is not stored; returns the appended rows.
 
     ``candidates`` come from ``explode_payloads``.  With ``raw_outcome`` each
     row points at its chunk's raw import id; otherwise at the chunk key's id.
+    ``rows`` is the most candidates that there can be; without it they are counted.
     """
     ensure_checkpoint_dir(store.spark)
-    batch = first_write_per_key(candidates).checkpoint()
-    fresh = batch.join(stored_keys_near(store, batch), on=MEASUREMENT_KEY, how="left_anti")
+    batch = first_write_per_key(candidates, rows).checkpoint()
+    stored = stored_keys_near(store, batch)
+    compared = batch.count() + stored.count()
+    fresh = deal(batch, compared, *MEASUREMENT_KEY).join(deal(stored, compared, *MEASUREMENT_KEY), on=MEASUREMENT_KEY, how="left_anti")
     if raw_outcome is not None:
         fresh = fresh.join(broadcast_if_small(raw_outcome.select(*RAW_KEY, "raw_import_id")), on=RAW_KEY, how="left")
     else:
@@ -179,7 +186,7 @@ def ingest_series(store: TableStore, catalog: DataFrame, chunk_index: DataFrame,
         candidates = explode_payloads(part, catalog, settings)
         if start is not None:
             candidates = candidates.filter(period_predicate(start, end, settings))
-        appended_parts.append(insert_measurements(store, candidates, outcome))
+        appended_parts.append(insert_measurements(store, candidates, outcome, most_pairs(part)))
         if stop_after_waves is not None and wave + 1 >= stop_after_waves and wave + 1 < waves:
             raise IngestStopped(f"stopped after {wave + 1} of {waves} waves")
 

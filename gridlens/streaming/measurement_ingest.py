@@ -18,7 +18,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from gridlens.plans.ingest import insert_measurements, quarantine_payloads
 from gridlens.plans.store import TableStore
-from gridlens.sources.payloads import explode_payloads, payloads_without_series
+from gridlens.sources.payloads import explode_payloads, most_pairs, payloads_without_series
 from gridlens.streaming import read_parquet_stream
 
 PAYLOAD_STREAM_SCHEMA = T.StructType([
@@ -47,7 +47,7 @@ def start_measurement_ingest(spark: SparkSession, source_dir: str, store: TableS
     stream = read_parquet_stream(spark, source_dir, PAYLOAD_STREAM_SCHEMA, files_per_trigger)
     def load_batch(batch: DataFrame, epoch_id: int) -> None:
         quarantine_payloads(store, payloads_without_series(batch))
-        insert_measurements(store, explode_payloads(batch, series=series))
+        insert_measurements(store, explode_payloads(batch, series=series), rows=most_pairs(batch))
 
     return (
         stream.writeStream.foreachBatch(load_batch)

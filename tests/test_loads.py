@@ -5,6 +5,7 @@ from datetime import date, datetime, timezone
 import pytest
 from pyspark.sql import functions as F
 
+from gridlens.functions import sizing
 from gridlens.operators.holidays import generate_holidays
 from gridlens.plans import holiday_load, ingest, maintenance
 from gridlens.plans.store import TableStore
@@ -248,6 +249,20 @@ def test_a_load_compares_only_the_weeks_of_its_series(spark, tmp_path, sf0001, m
     assert ingest.stored_keys_near(store, batch).count() > len(near)
 
 
+def _largest_task(rows):
+    return rows.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0]
+
+
+def test_a_larger_load_has_more_tasks_not_larger_ones(spark, sf0001, monkeypatch):
+    t = Tables(spark, sf0001)
+    candidates = payloads.explode_payloads(t.chunk_payloads, t.series_catalog).checkpoint()
+    assert payloads.most_pairs(t.chunk_payloads) >= candidates.count() > 0
+    assert payloads.most_pairs(t.chunk_payloads.limit(0)) == 0
+    monkeypatch.setattr(sizing, "ROWS_PER_TASK", candidates.count() // 40)
+    for rows in (None, payloads.most_pairs(t.chunk_payloads)):
+        assert _largest_task(ingest.first_write_per_key(candidates, rows)) < candidates.count() / 10
+
+
 def test_resumed_load_equals_whole_one_with_overlapping_chunks_and_quarantines_once(spark, tmp_path, sf0001):
     t = Tables(spark, sf0001)
     # the same hours again under another chunk start, with other values
