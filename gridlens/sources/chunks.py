@@ -12,7 +12,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from gridlens.functions.sizing import broadcast_if_small
+from gridlens.functions.sizing import broadcast_if_small, deal, total_occurrences
 from gridlens.functions.timecols import epoch_ms, instant_from_epoch_ms, to_utc_instant
 from gridlens.settings import DEFAULT_SETTINGS, MarketSettings
 from gridlens.sources.catalog import SERIES_KEY, catalog_entries
@@ -37,15 +37,19 @@ def chunk_index_entries(chunk_index: DataFrame) -> DataFrame:
     Index fetches sharing the latest time are merged.  A missing or empty
     ``timestamps`` list gives no rows.  The latest time per series is a small
     aggregate joined back (broadcast after a size check), so the fetches of
-    one series are never gathered in one task.
+    one series are never gathered in one task.  Entries are dealt out by their number
+    before repeated ones are dropped.
     """
     latest = broadcast_if_small(
         chunk_index.groupBy(*SERIES_KEY).agg(F.max("fetched_at").alias("fetched_at")))
     newest = chunk_index.join(latest, on=[*SERIES_KEY, "fetched_at"], how="left_semi")
     parsed = F.from_json("index_json", INDEX_SCHEMA)
-    return (
+    entries = (
         newest.select(*SERIES_KEY, F.explode(parsed["timestamps"]).alias("chunk_timestamp_ms"))
         .filter(F.col("chunk_timestamp_ms").isNotNull())
+    )
+    return (
+        deal(entries, total_occurrences(newest, F.col("index_json"), ","), *CHUNK_KEY)
         .distinct()
         .withColumn("chunk_timestamp", instant_from_epoch_ms(F.col("chunk_timestamp_ms")))
     )

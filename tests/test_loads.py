@@ -263,6 +263,15 @@ def test_a_larger_load_has_more_tasks_not_larger_ones(spark, sf0001, monkeypatch
         assert _largest_task(ingest.first_write_per_key(candidates, rows)) < candidates.count() / 10
 
 
+def test_a_longer_chunk_index_has_more_tasks_not_larger_ones(spark, sf0001, monkeypatch):
+    index = Tables(spark, sf0001).chunk_index
+    whole = chunks.chunk_index_entries(index).count()
+    monkeypatch.setattr(sizing, "ROWS_PER_TASK", whole // 40)
+    entries = chunks.chunk_index_entries(index)
+    assert entries.count() == whole
+    assert _largest_task(entries) < whole / 10
+
+
 def test_resumed_load_equals_whole_one_with_overlapping_chunks_and_quarantines_once(spark, tmp_path, sf0001):
     t = Tables(spark, sf0001)
     # the same hours again under another chunk start, with other values
