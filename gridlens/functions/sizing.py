@@ -41,6 +41,19 @@ def deal(df: DataFrame, rows: int, *keys: str) -> DataFrame:
     return df.repartition(tasks, *keys)
 
 
+def deal_in_order(df: DataFrame, *keys: str) -> DataFrame:
+    """Deal ``df`` in order of ``keys`` to tasks that each get about ``ROWS_PER_TASK`` rows.
+
+    Unlike ``deal`` it also splits rows that share the first keys, and a task gets few of
+    their values, which keeps written files large.  A larger ``df`` is read twice more, to
+    count it and to find the bounds, so it should be stored or checkpointed.
+    """
+    rows = df.count()
+    if rows <= ROWS_PER_TASK:
+        return df.hint("rebalance", *keys)
+    return df.repartitionByRange(max(df.sparkSession.sparkContext.defaultParallelism, -(-rows // ROWS_PER_TASK)), *keys)
+
+
 def total_occurrences(df: DataFrame, text: Column, character: str) -> int:
     """How often ``character`` occurs in a text column: a cheap bound of the elements in JSON lists."""
     return df.agg(F.sum(F.length(text) - F.length(F.replace(text, F.lit(character))))).first()[0] or 0

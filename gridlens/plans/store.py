@@ -16,7 +16,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridlens.functions.sizing import broadcast_if_small
+from gridlens.functions.sizing import broadcast_if_small, deal_in_order
 from gridlens.schemas import STORE_SCHEMAS, conform
 from gridlens.session import ensure_checkpoint_dir
 
@@ -27,6 +27,8 @@ MONTH_MS = 2_629_746_000
 #: The time that loads compare a batch by.
 TIMES = {"measurements": "observation_timestamp_ms", "rebuilt_measurements": "observation_timestamp_ms", "raw_imports": "chunk_timestamp_ms"}
 
+MEASUREMENT_TABLES = ("measurements", "rebuilt_measurements")
+
 
 def _market(time: str) -> dict[str, str]:
     return {"in_month": f"cast(floor({time} / {MONTH_MS}) as int)", "in_region": "region"}
@@ -85,9 +87,14 @@ class TableStore:
         return own if seed is None else conform(seed, STORE_SCHEMAS[name]).unionByName(own)
 
     def _write(self, name: str, rows: DataFrame, mode: str, late: dict[str, Column] | None = None) -> None:
-        """Write rows; ``late`` columns are computed after the shuffle.  Zstandard halves hexadecimal ids."""
+        """Write rows; ``late`` columns are computed after the shuffle.  Zstandard halves hexadecimal ids.
+
+        Each task sorts its rows by partition.  Measurements take many times their packed
+        size in memory, so they are dealt out by their number; other rows by their size.
+        """
         parts = list(PARTITIONS[name])
-        placed = rows.hint("rebalance", *parts).withColumns(late or {})
+        dealt = deal_in_order(rows, *parts, TIMES[name]) if name in MEASUREMENT_TABLES else rows.hint("rebalance", *parts)
+        placed = dealt.withColumns(late or {})
         placed.write.mode(mode).option("partitionOverwriteMode", "dynamic").option("compression", "zstd").partitionBy(*parts).parquet(f"{self.root}/{name}")
 
     def _placed(self, name: str, rows: DataFrame) -> DataFrame:

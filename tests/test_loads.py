@@ -272,6 +272,19 @@ def test_a_longer_chunk_index_has_more_tasks_not_larger_ones(spark, sf0001, monk
     assert _largest_task(entries) < whole / 10
 
 
+def test_a_task_writes_few_measurements_however_many_share_a_month(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(sizing, "ROWS_PER_TASK", 100)
+    rows = spark.range(4000).selectExpr(
+        "id", "id as raw_import_id", "'s' as source_system", "cast(id % 40 as string) as source_series_id", "'day_ahead_price' as series_name",
+        "'DE-LU' as region", "'hour' as resolution", "'EUR/MWh' as unit", f"{CHUNK} + (id div 40) * {H} as observation_timestamp_ms",
+        "timestamp_millis(observation_timestamp_ms) as observation_timestamp", "cast(id as decimal(18,6)) as value")
+    store = _store(spark, tmp_path, measurements=rows)
+    store.adopt("measurements")
+    task = F.regexp_extract(F.input_file_name(), r"part-(\d+)", 1)
+    assert store.read("measurements").groupBy(task).count().agg(F.max("count")).first()[0] <= 400
+    assert sorted(int(r.id) for r in store.read("measurements").select("id").collect()) == list(range(4000))
+
+
 def test_resumed_load_equals_whole_one_with_overlapping_chunks_and_quarantines_once(spark, tmp_path, sf0001):
     t = Tables(spark, sf0001)
     # the same hours again under another chunk start, with other values
